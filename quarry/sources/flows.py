@@ -28,7 +28,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "emptyValue": ""}
+# On read, an unquoted empty field is handed over as the null marker and a
+# quoted empty field as the empty string.  The marker is a control-character
+# string that never occurs as a whole field, so only unquoted empty fields
+# become null.
+NULL_MARKER = "\u0001null\u0001"
+
+READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": NULL_MARKER,
+                "emptyValue": ""}
 
 
 def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:

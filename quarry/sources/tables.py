@@ -18,6 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern for a stored table that a streaming file source accepts.
+
+    A stream source needs a folder or a glob; the pattern matches the table
+    whether it is stored as a single file or as a folder of part files.
+    """
+    return f"{table_path(data_dir, name)}*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
