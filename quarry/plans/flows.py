@@ -167,23 +167,23 @@ WHERE export_time IS NOT NULL
   AND (epoch_us(export_time) - epoch_us(event_time)) / 1e6 > 600
 """
 
-_PACKET_LINES = """
+PACKET_LINES_SQL = """
 SELECT packet_id, received_at, sender, generate_subscripts(lines, 1) AS record_no,
        unnest(lines) AS record
 FROM (SELECT *, list_filter(string_split(replace(payload, chr(0), ''), chr(10)),
                             lambda l: l <> '') AS lines FROM flow_packets)
 """
 
-_PACKET_FIELDS = f"""
+PACKET_FIELDS_SQL = f"""
 SELECT *, CASE WHEN stripped = '' THEN 0 ELSE len(string_split(stripped, ',')) END AS field_count,
        string_split(stripped, ',') AS f
-FROM (SELECT *, regexp_replace(record, ',+$', '') AS stripped FROM ({_PACKET_LINES}))
+FROM (SELECT *, regexp_replace(record, ',+$', '') AS stripped FROM ({PACKET_LINES_SQL}))
 """
 
 PACKET_RECORDS_SQL = f"""
 SELECT packet_id, record_no::BIGINT AS record_no, record, field_count::BIGINT AS field_count,
        field_count = 29 AS is_valid
-FROM ({_PACKET_FIELDS})
+FROM ({PACKET_FIELDS_SQL})
 """
 
 PACKET_FLOWS_SQL = f"""
@@ -192,6 +192,6 @@ SELECT packet_id, record_no::BIGINT AS record_no, received_at,
        nullif(trim(f[10]), '') AS src, nullif(trim(f[11]), '') AS dst,
        CASE WHEN regexp_full_match(trim(f[16]), '[0-9]{{1,18}}') THEN CAST(trim(f[16]) AS BIGINT) END
          AS octets
-FROM ({_PACKET_FIELDS})
+FROM ({PACKET_FIELDS_SQL})
 WHERE field_count = 29 AND regexp_full_match(trim(f[4]), '[0-9]{{1,15}}')
 """

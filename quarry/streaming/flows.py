@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.functions.times import parse_export_time
 from quarry.operators import flows as FL
 from quarry.operators import packets as PK
+from quarry.plans.flows import PACKET_FIELDS_SQL, PACKET_FLOWS_SQL
 from quarry.session import make_dirs, work_path
 from quarry.sources.flows import (
     CSV_OPTIONS, FLOW_SCHEMA, read_flow_csv, read_flow_csv_stream,
@@ -35,7 +36,7 @@ from quarry.sources.tables import read_table, table_glob
 from quarry.streaming.schemas import PACKET_VALIDITY, PER_BATCH_STATS
 from quarry.streaming.runner import (
     batch_sink, epoch_minute, land_files, read_batches, read_result, replay_minutes,
-    publish_minutes, replay_session, run_complete, run_keyed_batches, stage_by_minute,
+    publish_minutes, replay_session, run_complete, run_complete_with_restart, run_keyed_batches, stage_by_minute,
 )
 
 log = logging.getLogger("quarry")
@@ -148,27 +149,8 @@ def restart_run(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
     work = work_path(spark, "window_avg_octets_restart")
     stream = _landed_flow_stream(spark, data_dir, work, landing_max_records,
                                  max_files_per_trigger=files_per_trigger)
-    agg = FL.window_avg_octets(stream)
-    out, checkpoint = f"{work}/result", f"{work}/checkpoint"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    first = (agg.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint)
-             .trigger(processingTime="1 second").start())
-    while first.lastProgress is None and first.exception() is None:
-        first.awaitTermination(0.2)
-    first.stop()
-    rows = sum(p["numInputRows"] for p in first.recentProgress)
-    second = (agg.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True).start())
-    second.awaitTermination()
-    if second.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {second.exception()}")
-    rows += sum(p["numInputRows"] for p in second.recentProgress)
-    return read_result(spark, out, agg), rows
+    return run_complete_with_restart(FL.window_avg_octets(stream), f"{work}/result",
+                                     f"{work}/checkpoint")
 
 
 def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 50) -> DataFrame:
@@ -195,12 +177,18 @@ def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 5
 # ---------------------------------------------------------------------------
 # Watermarked update / append modes, replayed one export minute per batch.
 
-def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str):
-    """Replay flow_records one export minute per micro-batch through ``build``
-    under a ten-minute watermark; returns every batch's output with its id."""
+def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output_mode: str,
+                          name: str = "flow_replay") -> DataFrame:
+    """Replay raw flow records one export minute per micro-batch through
+    ``build`` (a function of the typed flow stream) under a ten-minute
+    watermark, in ``output_mode``.  Returns every batch's output rows with
+    their ``batch`` id.
+
+    Batch m holds the records whose export time (``_c1``) falls in minute m;
+    records without a readable export time belong to no batch.
+    """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
-    records = read_table(spark, data_dir, "flow_records")
     minute = F.floor(F.unix_seconds(parse_export_time("_c1")) / 60).cast("bigint")
     stage_by_minute(records.withColumn("_minute", minute).where(F.col("_minute").isNotNull()),
                     "_minute", staging, fmt="csv", options=CSV_OPTIONS)
@@ -221,6 +209,18 @@ def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_m
     return read_batches(spark, out, agg.schema)
 
 
+def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str):
+    return replay_flow_aggregate(spark, read_table(spark, data_dir, "flow_records"), build,
+                                 output_mode, name)
+
+
+def final_update(batches: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The last value emitted for every key of an update-mode stream."""
+    latest = Window.partitionBy(key).orderBy(F.desc("batch"))
+    return (batches.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+            .select(*columns))
+
+
 def window_flow_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute flow counts emitted once final under a ten-minute watermark."""
     batches = _replay_flows(spark, data_dir, "window_flow_counts_append",
@@ -242,9 +242,7 @@ def window_avg_octets_update(spark: SparkSession, data_dir: str) -> DataFrame:
     watermark; the last value emitted for each window."""
     batches = _replay_flows(spark, data_dir, "window_avg_octets_update",
                             FL.window_avg_octets, "update")
-    latest = Window.partitionBy("window_start").orderBy(F.desc("batch"))
-    return (batches.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-            .select("window_start", "window_end", "avg_octets"))
+    return final_update(batches, "window_start", "window_start", "window_end", "avg_octets")
 
 
 # ---------------------------------------------------------------------------
@@ -316,3 +314,46 @@ __all__ = [
     "window_avg_octets_update", "window_flow_counts_append", "window_max_octets",
     "window_octet_stats",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the streaming jobs whose final result does not
+# depend on batch boundaries.  The complete-mode flow jobs equal their batch
+# counterparts in ``quarry.plans.flows``.
+
+_BATCH_START = "make_timestamp((epoch_ms(received_at) // 60000) * 60000000)"
+_EVENT_MINUTE = "(epoch_ms(event_time) // 60000) * 60000"
+
+# Landing changes no record: the folder reads back as the table itself.
+LAND_FLOW_FILES_SQL = "SELECT * FROM flow_records"
+
+PACKET_WINDOW_AVG_OCTETS_SQL = f"""
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       count(*)::BIGINT AS flows, avg(octets)::DOUBLE AS avg_octets, max(octets) AS max_octets
+FROM (SELECT {_EVENT_MINUTE} AS ws, octets FROM ({PACKET_FLOWS_SQL}))
+GROUP BY ws ORDER BY ws DESC
+"""
+
+PER_BATCH_OCTET_STATS_SQL = f"""
+SELECT {_BATCH_START} AS batch_start, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 60000) * 1000) AS window_end,
+       avg(octets)::DOUBLE AS avg_octets, max(octets) AS max_octets
+FROM (SELECT received_at, {_EVENT_MINUTE} AS ws, octets FROM ({PACKET_FLOWS_SQL}))
+GROUP BY 1, ws
+"""
+
+PACKET_VALIDITY_PER_BATCH_SQL = f"""
+WITH p AS (SELECT packet_id, {_BATCH_START} AS batch_start FROM flow_packets),
+     r AS (SELECT packet_id, field_count, f FROM ({PACKET_FIELDS_SQL})),
+     c AS (
+       SELECT p.batch_start, count(DISTINCT p.packet_id)::BIGINT AS packets,
+              count(r.packet_id)::BIGINT AS records,
+              count(*) FILTER (WHERE r.field_count <> 29)::BIGINT AS bad_field_count,
+              count(*) FILTER (WHERE r.field_count = 29
+                               AND NOT regexp_full_match(coalesce(trim(r.f[4]), ''), '[0-9]{{1,15}}'))
+                ::BIGINT AS bad_time
+       FROM p LEFT JOIN r ON p.packet_id = r.packet_id GROUP BY p.batch_start)
+SELECT batch_start, packets, records, bad_field_count, bad_time,
+       records - bad_field_count - bad_time AS valid
+FROM c
+"""

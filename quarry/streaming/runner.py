@@ -89,6 +89,36 @@ def run_complete(stream: DataFrame, out_path: str, checkpoint: str,
     return read_result(spark, out_path, stream)
 
 
+def run_complete_with_restart(stream: DataFrame, out_path: str,
+                              checkpoint: str) -> tuple[DataFrame, int]:
+    """Run a complete-mode stream, stop it after its first micro-batch, and
+    restart it from the checkpoint until the input is used up.
+
+    Returns the final table and the number of input rows both runs
+    processed; with exactly-once sources that equals the input size.
+    """
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out_path)
+
+    def start(trigger: dict) -> StreamingQuery:
+        return (stream.writeStream.outputMode("complete").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+    first = start({"processingTime": "1 second"})
+    while first.lastProgress is None and first.exception() is None and first.isActive:
+        first.awaitTermination(0.2)
+    first.stop()
+    _raise_if_failed(first)
+    rows = sum(p["numInputRows"] for p in first.recentProgress)
+    second = start({"availableNow": True})
+    second.awaitTermination()
+    _raise_if_failed(second)
+    rows += sum(p["numInputRows"] for p in second.recentProgress)
+    return read_result(spark, out_path, stream), rows
+
+
 def read_result(spark: SparkSession, out_path: str, like: DataFrame) -> DataFrame:
     """The stored result, or an empty frame with the stream's schema."""
     try:
