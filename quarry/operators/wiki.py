@@ -18,6 +18,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import count_occurrences
 from quarry.functions.times import parse_iso_utc, utc_month
@@ -29,6 +30,33 @@ def _page_col(prefix: str, name: str) -> Column:
     return F.col(f"{prefix}{name}")
 
 
+def _has(element: T.StructType, path: str) -> bool:
+    head, _, rest = path.partition(".")
+    if head not in element.names:
+        return False
+    if not rest:
+        return True
+    child = element[head].dataType
+    return isinstance(child, T.StructType) and rest in child.names
+
+
+def _field(r: Column, element: T.StructType, path: str, dtype: str) -> Column:
+    """A revision field, or a typed null when the read schema left it out."""
+    if not _has(element, path):
+        return F.lit(None).cast(dtype)
+    col = r
+    for part in path.split("."):
+        col = col[part]
+    return col
+
+
+def _revision_type(pages: DataFrame, prefix: str) -> T.StructType:
+    schema = pages.schema
+    if prefix:
+        schema = schema[prefix.rstrip(".")].dataType
+    return schema["revision"].dataType.elementType
+
+
 def flatten_revisions(pages: DataFrame, page_struct: str | None = None,
                       keep: Iterable[str] = ()) -> DataFrame:
     """One row per revision with typed columns.
@@ -38,8 +66,10 @@ def flatten_revisions(pages: DataFrame, page_struct: str | None = None,
     ``revision_ts`` is null unless the timestamp is exactly
     ``YYYY-MM-DDTHH:MM:SSZ`` and names a real instant; an empty text is null.
     With ``page_struct`` the page fields are read from that struct column.
+    Fields missing from a narrowed read schema come out as nulls.
     """
     prefix = f"{page_struct}." if page_struct else ""
+    element = _revision_type(pages, prefix)
     keep = list(keep)
     exploded = pages.select(
         *keep,
@@ -48,18 +78,20 @@ def flatten_revisions(pages: DataFrame, page_struct: str | None = None,
         F.explode(_page_col(prefix, "revision")).alias("r"),
     )
     r = F.col("r")
+    timestamp = _field(r, element, "timestamp", "string")
+    minor = _field(r, element, "minor", "string")
     return exploded.select(
         *keep,
         "page_id",
         "title",
-        r["id"].alias("revision_id"),
-        parse_iso_utc(r["timestamp"]).alias("revision_ts"),
-        r["timestamp"].alias("raw_timestamp"),
-        r["contributor"]["id"].alias("contributor_id"),
-        r["contributor"]["username"].alias("username"),
-        r["contributor"]["ip"].alias("ip"),
-        r["minor"].isNotNull().alias("is_minor"),
-        F.nullif(r["text"], F.lit("")).alias("text"),
+        _field(r, element, "id", "bigint").alias("revision_id"),
+        parse_iso_utc(timestamp).alias("revision_ts"),
+        timestamp.alias("raw_timestamp"),
+        _field(r, element, "contributor.id", "bigint").alias("contributor_id"),
+        _field(r, element, "contributor.username", "string").alias("username"),
+        _field(r, element, "contributor.ip", "string").alias("ip"),
+        minor.isNotNull().alias("is_minor"),
+        F.nullif(_field(r, element, "text", "string"), F.lit("")).alias("text"),
     )
 
 
@@ -85,14 +117,15 @@ def latest_revisions(pages: DataFrame, page_struct: str | None = None) -> DataFr
     is_minor, text``.
     """
     prefix = f"{page_struct}." if page_struct else ""
+    element = _revision_type(pages, prefix)
 
     def key(r: Column) -> Column:
         return F.struct(
-            parse_iso_utc(r["timestamp"]).alias("ts"),
-            r["id"].alias("rid"),
-            r["contributor"]["id"].alias("cid"),
-            r["minor"].isNotNull().alias("minor"),
-            F.nullif(r["text"], F.lit("")).alias("text"),
+            parse_iso_utc(_field(r, element, "timestamp", "string")).alias("ts"),
+            _field(r, element, "id", "bigint").alias("rid"),
+            _field(r, element, "contributor.id", "bigint").alias("cid"),
+            _field(r, element, "minor", "string").isNotNull().alias("minor"),
+            F.nullif(_field(r, element, "text", "string"), F.lit("")).alias("text"),
         )
 
     per_row = pages.select(

@@ -21,7 +21,7 @@ from quarry.plans.wiki import _export_repeat_revisions
 from quarry.session import work_path
 from quarry.sources.sinks import materialize, report_count, write_csv_single
 from quarry.sources.tables import read_table
-from quarry.sources.xml import parse_page_elements
+from quarry.sources.xml import page_schema, parse_page_elements
 
 MINOR_MARKER = "<minor />"
 # The three spellings of the minor-edit marker found in dumps.
@@ -32,13 +32,18 @@ def elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wiki_xml")
 
 
-def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``page_seq, xml, page, well_formed`` for every dump element."""
-    return parse_page_elements(elements(spark, data_dir))
+def parsed_pages(spark: SparkSession, data_dir: str, revision_fields=None) -> DataFrame:
+    """``page_seq, xml, page, well_formed`` for every dump element.
+
+    ``revision_fields`` limits the revision fields the parser materializes
+    (see ``quarry.sources.xml.page_schema``); well-formedness is judged on
+    the whole element either way.
+    """
+    return parse_page_elements(elements(spark, data_dir), schema=page_schema(revision_fields))
 
 
-def well_formed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_pages(spark, data_dir).where("well_formed")
+def well_formed_pages(spark: SparkSession, data_dir: str, revision_fields=None) -> DataFrame:
+    return parsed_pages(spark, data_dir, revision_fields).where("well_formed")
 
 
 def count_minor_lines(spark: SparkSession, data_dir: str, marker: str = MINOR_MARKER) -> DataFrame:
@@ -64,13 +69,13 @@ def _minor_in_page() -> F.Column:
 
 def count_minor_revisions_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minor revisions of the well-formed pages, every marker spelling."""
-    return well_formed_pages(spark, data_dir).agg(
+    return well_formed_pages(spark, data_dir, ("minor",)).agg(
         F.coalesce(F.sum(_minor_in_page()), F.lit(0)).cast("bigint").alias("n"))
 
 
 def minor_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ``<minor />`` line count beside the parsed minor count, one scan."""
-    parsed = parsed_pages(spark, data_dir)
+    parsed = parsed_pages(spark, data_dir, ("minor",))
     return parsed.agg(
         F.coalesce(F.sum(count_lines_containing("xml", MINOR_MARKER)), F.lit(0))
         .cast("bigint").alias("raw_lines"),
@@ -108,7 +113,8 @@ def few_link_pages_from_dump(spark: SparkSession, data_dir: str, max_links: int
     """Pages of the dump whose latest text has at most ``max_links`` links,
     exported as one CSV file."""
     work = work_path(spark, "few_link_pages_from_dump")
-    latest = WK.latest_revisions(well_formed_pages(spark, data_dir), page_struct="page")
+    fields = ("id", "timestamp", "contributor.id", "minor", "text")
+    latest = WK.latest_revisions(well_formed_pages(spark, data_dir, fields), page_struct="page")
     found = materialize(WK.pages_with_few_links(latest, max_links), f"{work}/rows")
     write_csv_single(found.orderBy("page_id"), export_path or f"{work}/csv")
     report_count(found, "dump pages with at most %d links" % max_links)
@@ -120,6 +126,7 @@ def repeat_contributor_revisions_from_dump(spark: SparkSession, data_dir: str,
                                            export_path: str | None = None) -> DataFrame:
     """Revisions of repeat contributors read from the dump, newest first per
     contributor, exported as one CSV file."""
-    revs = WK.flatten_revisions(well_formed_pages(spark, data_dir), page_struct="page")
+    fields = ("id", "timestamp", "contributor.id", "contributor.username")
+    revs = WK.flatten_revisions(well_formed_pages(spark, data_dir, fields), page_struct="page")
     return _export_repeat_revisions(spark, revs, min_revisions, export_path,
                                     "repeat_contributor_revisions_from_dump")

@@ -17,17 +17,26 @@ from quarry.session import work_path
 from quarry.sources.sinks import (
     materialize, report_count, write_csv, write_csv_single,
 )
-from quarry.sources.tables import read_table
+from quarry.sources.tables import table_path
+from quarry.sources.xml import page_schema
 
 log = logging.getLogger("quarry")
 
 
-def pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "wiki_pages")
+# Revision fields each kind of job reads; the scan skips all others.
+CONTRIBUTOR_FIELDS = ("id", "timestamp", "contributor.id", "contributor.username", "minor")
+LATEST_FIELDS = ("id", "timestamp", "contributor.id", "minor")
+LINK_FIELDS = LATEST_FIELDS + ("text",)
 
 
-def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WK.flatten_revisions(pages(spark, data_dir))
+def pages(spark: SparkSession, data_dir: str, revision_fields=None) -> DataFrame:
+    """The stored pages, reading only ``revision_fields`` of each revision."""
+    return (spark.read.schema(page_schema(revision_fields))
+            .parquet(table_path(data_dir, "wiki_pages")))
+
+
+def revisions(spark: SparkSession, data_dir: str, revision_fields=None) -> DataFrame:
+    return WK.flatten_revisions(pages(spark, data_dir, revision_fields))
 
 
 def flatten_revisions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -38,18 +47,18 @@ def flatten_revisions(spark: SparkSession, data_dir: str, table_path: str | None
 
 def count_minor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of revisions carrying the minor-edit marker (no title row)."""
-    return WK.minor_revision_count(pages(spark, data_dir))
+    return WK.minor_revision_count(pages(spark, data_dir, ("minor",)))
 
 
 def revision_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``http`` occurrences in every revision's text (null for no text)."""
-    return WK.with_link_count(revisions(spark, data_dir)).select(
+    return WK.with_link_count(revisions(spark, data_dir, ("id", "text"))).select(
         "page_id", "revision_id", "link_count")
 
 
 def latest_revision_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest revision of every page."""
-    return WK.latest_revisions(pages(spark, data_dir)).select(
+    return WK.latest_revisions(pages(spark, data_dir, LATEST_FIELDS)).select(
         "page_id", "title", "revision_id", "revision_ts", "contributor_id", "is_minor")
 
 
@@ -62,7 +71,8 @@ def pages_with_few_links(spark: SparkSession, data_dir: str, max_links: int = 5,
     """
     work = work_path(spark, "pages_with_few_links")
     found = materialize(
-        WK.pages_with_few_links(WK.latest_revisions(pages(spark, data_dir)), max_links),
+        WK.pages_with_few_links(WK.latest_revisions(pages(spark, data_dir, LINK_FIELDS)),
+                                max_links),
         f"{work}/rows")
     write_csv_single(found.orderBy("page_id"), export_path or f"{work}/csv")
     report_count(found, "pages with at most %d links" % max_links)
@@ -71,19 +81,20 @@ def pages_with_few_links(spark: SparkSession, data_dir: str, max_links: int = 5,
 
 def link_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages per link count of their latest revision."""
-    return WK.link_count_histogram(WK.latest_revisions(pages(spark, data_dir)))
+    return WK.link_count_histogram(WK.latest_revisions(pages(spark, data_dir, LINK_FIELDS)))
 
 
 def repeat_contributors(spark: SparkSession, data_dir: str, min_revisions: int = 2) -> DataFrame:
     """Contributors with at least ``min_revisions`` revisions."""
-    return WK.repeat_contributors(revisions(spark, data_dir), min_revisions)
+    return WK.repeat_contributors(revisions(spark, data_dir, ("contributor.id",)), min_revisions)
 
 
 def repeat_contributor_revisions(spark: SparkSession, data_dir: str, min_revisions: int = 2,
                                  export_path: str | None = None) -> DataFrame:
     """All revisions of repeat contributors, newest first per contributor,
     duplicates kept, exported as one CSV file in that order."""
-    return _export_repeat_revisions(spark, revisions(spark, data_dir), min_revisions,
+    return _export_repeat_revisions(spark, revisions(spark, data_dir, CONTRIBUTOR_FIELDS),
+                                    min_revisions,
                                     export_path, "repeat_contributor_revisions")
 
 
@@ -108,7 +119,8 @@ def repeat_contributor_timeline(spark: SparkSession, data_dir: str, min_revision
     """
     work = work_path(spark, "repeat_contributor_timeline")
     rows = (WK.revisions_of_repeat_contributors(
-        revisions(spark, data_dir).select("contributor_id", "revision_id", "revision_ts"),
+        revisions(spark, data_dir, CONTRIBUTOR_FIELDS)
+        .select("contributor_id", "revision_id", "revision_ts"),
         min_revisions).distinct())
     ordered = materialize(rows, f"{work}/rows").orderBy(*WK.contributor_history_order())
     write_csv(ordered, export_path or f"{work}/csv")
@@ -118,7 +130,7 @@ def repeat_contributor_timeline(spark: SparkSession, data_dir: str, min_revision
 
 def contributor_revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions, minor revisions and first/last edit per contributor."""
-    return WK.contributor_revision_counts(revisions(spark, data_dir))
+    return WK.contributor_revision_counts(revisions(spark, data_dir, CONTRIBUTOR_FIELDS))
 
 
 def top_contributors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -126,29 +138,29 @@ def top_contributors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     from pyspark.sql import functions as F
 
     from quarry.operators.ranking import top_k_ranked
-    counts = WK.contributor_counts(revisions(spark, data_dir))
+    counts = WK.contributor_counts(revisions(spark, data_dir, ("contributor.id",)))
     top = top_k_ranked(counts, k, [F.desc("n_revisions"), F.asc("contributor_id")])
     return top.select("rank", "contributor_id", "n_revisions")
 
 
 def anonymous_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymous revisions per editing address."""
-    return WK.anonymous_edit_counts(pages(spark, data_dir))
+    return WK.anonymous_edit_counts(pages(spark, data_dir, ("contributor.id", "contributor.ip")))
 
 
 def unparsable_revision_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions whose timestamp is missing or unreadable, for quarantine."""
-    return WK.unparsable_revision_times(revisions(spark, data_dir))
+    return WK.unparsable_revision_times(revisions(spark, data_dir, ("id", "timestamp")))
 
 
 def newest_revisions(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most recent distinct revisions across all pages."""
-    return WK.newest_revisions(revisions(spark, data_dir), k)
+    return WK.newest_revisions(revisions(spark, data_dir, ("id", "timestamp")), k)
 
 
 def revisions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions and minor revisions per UTC calendar month."""
-    return WK.revisions_per_month(revisions(spark, data_dir))
+    return WK.revisions_per_month(revisions(spark, data_dir, ("timestamp", "minor")))
 
 
 # ---------------------------------------------------------------------------

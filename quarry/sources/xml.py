@@ -42,6 +42,40 @@ PAGE = T.StructType([
     T.StructField("revision", T.ArrayType(REVISION)),
 ])
 
+ALL_REVISION_FIELDS = ("id", "timestamp", "contributor.id", "contributor.username",
+                       "contributor.ip", "minor", "text")
+
+
+def page_schema(revision_fields=None) -> T.StructType:
+    """The page schema keeping only some revision fields.
+
+    ``revision_fields`` names fields of a revision, with ``contributor.x``
+    for contributor children; None keeps them all.  Reading a stored table
+    with a narrow schema makes the Parquet scan skip the other leaf columns
+    (above all the revision text), which column pruning alone cannot do
+    through an exploded array.
+    """
+    if revision_fields is None:
+        return PAGE
+    wanted = set(revision_fields)
+    unknown = wanted - set(ALL_REVISION_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown revision fields: {sorted(unknown)}")
+    contributor = [f for f in CONTRIBUTOR.fields if f"contributor.{f.name}" in wanted]
+    fields = []
+    for f in REVISION.fields:
+        if f.name == "contributor":
+            if contributor:
+                fields.append(T.StructField("contributor", T.StructType(contributor)))
+        elif f.name in wanted:
+            fields.append(f)
+    return T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("revision", T.ArrayType(T.StructType(fields))),
+    ])
+
+
 PARSE_OPTIONS = {
     # Keep white space inside element text as written.
     "ignoreSurroundingSpaces": "false",
