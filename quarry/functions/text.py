@@ -43,9 +43,26 @@ def split_pieces(line: Column | str, tokenizer: str = "whitespace") -> Column:
     return F.split(_col(line), tokenizer_pattern(tokenizer), -1)
 
 
-def split_words(line: Column | str, tokenizer: str = "whitespace") -> Column:
-    """The non-empty words of a line as an array (null for a null line)."""
-    return F.filter(split_pieces(line, tokenizer), lambda piece: piece != F.lit(""))
+def split_words(line: Column | str, tokenizer: str = "whitespace",
+                empty: str = "drop") -> Column:
+    """The words of a line as an array (null for a null line).
+
+    ``empty`` says what happens to empty pieces: ``drop`` (default) removes
+    them all; ``keep`` keeps every piece, as SQL ``split`` does; ``java``
+    removes only trailing empty pieces, except that a line where the
+    separator never matches stays one piece, as Java's ``String.split`` does.
+    """
+    pieces = split_pieces(line, tokenizer)
+    if empty == "drop":
+        return F.filter(pieces, lambda piece: piece != F.lit(""))
+    if empty == "keep":
+        return pieces
+    if empty != "java":
+        raise ValueError(f"unknown empty mode {empty!r}; use 'drop', 'keep' or 'java'")
+    last_filled = F.array_position(
+        F.transform(F.reverse(pieces), lambda piece: piece != F.lit("")), True)
+    kept = F.when(last_filled == 0, F.lit(0)).otherwise(F.size(pieces) - last_filled + 1)
+    return F.when(F.size(pieces) == 1, pieces).otherwise(F.slice(pieces, 1, kept))
 
 
 def word_count(line: Column | str, tokenizer: str = "whitespace") -> Column:

@@ -25,15 +25,18 @@ def word_order() -> list:
 
 
 def tokenize(lines: DataFrame, tokenizer: str = "whitespace", line_col: str = "line",
-             keep: Iterable[str] = ()) -> DataFrame:
-    """One ``word`` row per word occurrence; null lines give none."""
-    return lines.select(*keep, F.explode(split_words(line_col, tokenizer)).alias("word"))
+             keep: Iterable[str] = (), empty: str = "drop") -> DataFrame:
+    """One ``word`` row per word occurrence; null lines give none.
+
+    ``empty`` chooses how empty pieces count (see ``split_words``).
+    """
+    return lines.select(*keep, F.explode(split_words(line_col, tokenizer, empty)).alias("word"))
 
 
 def word_counts(lines: DataFrame, tokenizer: str = "whitespace",
-                line_col: str = "line") -> DataFrame:
+                line_col: str = "line", empty: str = "drop") -> DataFrame:
     """Exact ``word, count`` over all lines, one row per distinct word."""
-    return (tokenize(lines, tokenizer, line_col)
+    return (tokenize(lines, tokenizer, line_col, empty=empty)
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -182,6 +185,15 @@ def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = 0.001,
     return top_k(merged, k, [F.desc("est_count"), F.asc("word")]).select("word", "est_count")
 
 
+WORD_LINE_STYLES = {"space": " ", "colon": " : ", "equals": "="}
+
+
+def format_word_lines(counts: DataFrame, style: str = "space") -> DataFrame:
+    """Counts as printable ``value`` lines: ``word n``, ``word : n`` or ``word=n``."""
+    sep = WORD_LINE_STYLES[style]
+    return counts.select(F.concat_ws(sep, "word", F.col("count").cast("string")).alias("value"))
+
+
 def word_count_table_sql(docs_table: str, tokenizer: str = "non_word") -> str:
     """SQL that counts every word of a one-column text table."""
     from quarry.functions.text import tokenizer_pattern

@@ -81,3 +81,17 @@ def external_text_table(spark: SparkSession, table: str, location: str,
     """
     spark.sql(f"CREATE TABLE {table} ({_check_ident(column)} STRING) "
               f"USING text LOCATION '{location}'")
+
+
+def save_word_counts(counts: DataFrame, table: str) -> None:
+    """Store a word-count DataFrame once as a Parquet catalog table, for
+    several later queries to read instead of recounting."""
+    counts.write.format("parquet").saveAsTable(table)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames (batch or streaming) registered as temporary
+    views under the given names."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(_check_ident(name))
+    return spark.sql(sql)

@@ -107,6 +107,21 @@ def parse_page_elements(elements: DataFrame, xml_col: str = "xml",
     )
 
 
+def read_xml_records(spark: SparkSession, path: str, row_tag: str = "page",
+                     schema: T.StructType | None = PAGE) -> DataFrame:
+    """XML files with Spark's built-in reader: one nested row per ``row_tag``.
+
+    With a declared schema (default: the page schema) nothing is inferred.
+    Suits general XML; for one huge dump file prefer ``read_dump_elements``,
+    which splits the file across tasks.
+    """
+    reader = (spark.read.format("xml").option("rowTag", row_tag)
+              .option("ignoreSurroundingSpaces", "false"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def read_dump_elements(spark: SparkSession, path: str, row_tag: str = "page") -> DataFrame:
     """Raw ``<row_tag>`` elements of XML dump files, one per row, as ``xml``.
 

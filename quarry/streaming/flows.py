@@ -35,8 +35,9 @@ from quarry.sources.flows import (
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming.schemas import PACKET_VALIDITY, PER_BATCH_STATS
 from quarry.streaming.runner import (
-    batch_sink, epoch_minute, land_files, read_batches, read_result, replay_minutes,
-    publish_minutes, replay_session, run_complete, run_complete_with_restart, run_keyed_batches, stage_by_minute,
+    batch_sink, epoch_minute, land_files, publish_minutes, read_batches, read_result,
+    replay_minutes, replay_session, run_complete, run_complete_with_restart, run_keyed_batches,
+    run_streams, stage_by_minute,
 )
 
 log = logging.getLogger("quarry")
@@ -121,10 +122,7 @@ def window_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         run_complete(avg_stream, f"{work}/avg", f"{work}/avg-checkpoint", start_only=True),
         run_complete(max_stream, f"{work}/max", f"{work}/max-checkpoint", start_only=True),
     ]
-    for query in queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {query.exception()}")
+    run_streams(*queries)
     avg = read_result(spark, f"{work}/avg", avg_stream)
     mx = read_result(spark, f"{work}/max", max_stream)
     return (avg.join(mx, "window")

@@ -139,6 +139,27 @@ def batch_sink(out_path: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
+def write_stream_result(stream: DataFrame, checkpoint: str, mode: str = "complete",
+                        sink: str = "console", num_rows: int = 50,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start a query printing (or sinking) its result table on every trigger,
+    untruncated and at most ``num_rows`` rows per print."""
+    writer = (stream.writeStream.outputMode(mode).format(sink)
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    if sink == "console":
+        writer = writer.option("truncate", "false").option("numRows", num_rows)
+    return writer.start()
+
+
+def run_streams(*queries: StreamingQuery) -> None:
+    """Wait for several running queries and fail if any of them failed."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        _raise_if_failed(query)
+
+
 def run_keyed_batches(stream: DataFrame, out_path: str, checkpoint: str,
                       transform: Callable[[DataFrame], DataFrame] | None = None,
                       output_mode: str = "append") -> None:

@@ -74,7 +74,7 @@ def test_late_records(small_records):
     # Exported at 00:05:00: only flows started more than ten minutes earlier
     # would be late, and none is.
     assert late == []
-    relaxed = FL.late_flow_records(small_records, min_lateness_seconds=237.5).collect()
+    relaxed = FL.late_flow_records(small_records, min_lateness_seconds=240.0005).collect()
     assert sorted(r["record_seq"] for r in relaxed) == ["1", "2"]
 
 

@@ -47,6 +47,19 @@ def test_empty_pieces_totals(spark, tokenizer, keep, drop):
     assert (got_keep, got_drop) == (keep, drop)
 
 
+@pytest.mark.parametrize("tokenizer,keep,java", [
+    ("whitespace", 5, 2),
+    ("non_word", 6, 2),
+    ("space", 7, 3),
+])
+def test_split_words_empty_modes(spark, tokenizer, keep, java):
+    values = [v for v in LINES if v is not None]
+    for mode, expected in (("keep", keep), ("java", java)):
+        pieces = _one(spark, values, split_words("v", tokenizer, mode))
+        assert sum(p.count("") for p in pieces) == expected
+    assert _one(spark, ["a b  "], split_words("v", "space", "java")) == [["a", "b"]]
+
+
 def test_empty_pieces_example(spark):
     assert _one(spark, [" a b "], empty_pieces("v", "whitespace", "keep")) == [2]
     assert _one(spark, [" a b "], empty_pieces("v", "whitespace", "drop_trailing")) == [1]
