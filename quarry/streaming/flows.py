@@ -175,21 +175,69 @@ def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 5
 # ---------------------------------------------------------------------------
 # Watermarked update / append modes, replayed one export minute per batch.
 
+def quiet_minute_groups(flows: DataFrame, minute_col: str, size: str, slide: str | None,
+                        delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Map every arrival minute to the first minute of its replay batch.
+
+    Replaying minute by minute, the rows of minute i are judged against the
+    watermark W(i) left by the minutes before it.  Replaying minutes a..i as
+    one micro-batch judges them against W(a) <= W(i) instead, which changes
+    nothing unless some row of minute i has a window ending in (W(a), W(i)].
+    So a minute joins the running batch when its latest window end at or
+    before W(i) is also at or before W(a); otherwise it starts a new batch.
+    The result is exactly that of the minute-by-minute replay.
+
+    Works on one summary row per minute: the per-minute maxima, the running
+    watermark and the latest late window end come from Spark aggregations;
+    only the per-minute table (bounded by the length of the replayed period,
+    not by the data volume) reaches the driver.
+    """
+    spark = flows.sparkSession
+    per_minute = flows.groupBy(minute_col).agg(F.max("event_time").alias("_max"))
+    before = Window.orderBy(minute_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_minute.select(
+        minute_col, (F.max("_max").over(before) - F.expr(f"INTERVAL {delay}")).alias("_wm"))
+    ends = (flows.select(minute_col, FL.window_col(size, slide).end.alias("_end"))
+            .join(marks, minute_col)
+            .where(F.col("_end") <= F.col("_wm"))
+            .groupBy(minute_col).agg(F.max("_end").alias("_late")))
+    summary = marks.join(ends, minute_col, "left").orderBy(minute_col).collect()
+    groups = []
+    start = start_wm = None
+    for row in summary:
+        minute, wm, late = row[minute_col], row["_wm"], row["_late"]
+        quiet = late is None or (start_wm is not None and late <= start_wm)
+        if start is None or not quiet:
+            start, start_wm = minute, wm
+        groups.append((minute, start))
+    return spark.createDataFrame(groups, f"{minute_col} bigint, _batch bigint")
+
+
 def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output_mode: str,
-                          name: str = "flow_replay") -> DataFrame:
+                          name: str = "flow_replay", size: str = FL.MINUTE,
+                          slide: str | None = None, merge_quiet_minutes: bool = True) -> DataFrame:
     """Replay raw flow records one export minute per micro-batch through
     ``build`` (a function of the typed flow stream) under a ten-minute
     watermark, in ``output_mode``.  Returns every batch's output rows with
     their ``batch`` id.
 
     Batch m holds the records whose export time (``_c1``) falls in minute m;
-    records without a readable export time belong to no batch.
+    records without a readable export time belong to no batch.  ``size`` and
+    ``slide`` describe the windows ``build`` aggregates over; with
+    ``merge_quiet_minutes`` consecutive minutes that the watermark cannot
+    tell apart share one micro-batch (see ``quiet_minute_groups``), which
+    gives the same output with far fewer micro-batches.
     """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
     minute = F.floor(F.unix_seconds(parse_export_time("_c1")) / 60).cast("bigint")
-    stage_by_minute(records.withColumn("_minute", minute).where(F.col("_minute").isNotNull()),
-                    "_minute", staging, fmt="csv", options=CSV_OPTIONS)
+    timed = records.withColumn("_minute", minute).where(F.col("_minute").isNotNull())
+    if merge_quiet_minutes:
+        groups = quiet_minute_groups(FL.typed_flows(timed, keep=["_minute"]), "_minute",
+                                     size, slide)
+        timed = (timed.join(groups, "_minute").drop("_minute")
+                 .withColumnRenamed("_batch", "_minute"))
+    stage_by_minute(timed, "_minute", staging, fmt="csv", options=CSV_OPTIONS)
     make_dirs(spark, watched)
     session = replay_session(spark)
     stream = (FL.typed_flows(read_flow_csv_stream(session, watched))
@@ -201,15 +249,16 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
              .trigger(processingTime="0 seconds").start())
     try:
         n = replay_minutes(spark, staging, "_minute", watched, query)
-        log.info("%s: replayed %d export minutes", name, n)
+        log.info("%s: replayed %d micro-batches", name, n)
     finally:
         query.stop()
     return read_batches(spark, out, agg.schema)
 
 
-def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str):
+def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str,
+                  size: str = FL.MINUTE, slide: str | None = None):
     return replay_flow_aggregate(spark, read_table(spark, data_dir, "flow_records"), build,
-                                 output_mode, name)
+                                 output_mode, name, size, slide)
 
 
 def final_update(batches: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -230,7 +279,8 @@ def repeated_pairs_append(spark: SparkSession, data_dir: str, min_count: int = 2
     """Directed pairs repeated in sliding two-minute windows, emitted once
     final under a ten-minute watermark."""
     batches = _replay_flows(spark, data_dir, "repeated_pairs_append",
-                            lambda s: FL.window_pair_counts(s), "append")
+                            lambda s: FL.window_pair_counts(s), "append",
+                            FL.TWO_MINUTES, FL.MINUTE)
     return (batches.where(F.col("flows") >= min_count)
             .select("window_start", "window_end", "src", "dst"))
 
@@ -247,9 +297,9 @@ def window_avg_octets_update(spark: SparkSession, data_dir: str) -> DataFrame:
 # Datagrams.
 
 def _landed_packet_stream(spark: SparkSession, data_dir: str, work: str,
-                          per_minute: bool) -> DataFrame:
+                          per_minute: bool, minutes_per_batch: int = 1) -> DataFrame:
     """flow_packets as a stream.  With ``per_minute`` every receive minute is
-    one file and one micro-batch."""
+    one file, and each micro-batch takes ``minutes_per_batch`` whole minutes."""
     packets = read_table(spark, data_dir, "flow_packets")
     watched = f"{work}/watched"
     if per_minute:
@@ -257,8 +307,8 @@ def _landed_packet_stream(spark: SparkSession, data_dir: str, work: str,
         stage_by_minute(packets.withColumn("_minute", epoch_minute("received_at")),
                         "_minute", staging)
         publish_minutes(spark, staging, "_minute", watched)
-        return (spark.readStream.schema(packets.schema).option("maxFilesPerTrigger", 1)
-                .parquet(watched))
+        return (spark.readStream.schema(packets.schema)
+                .option("maxFilesPerTrigger", minutes_per_batch).parquet(watched))
     land_files(spark, table_glob(data_dir, "flow_packets"), packets.schema, watched,
                f"{work}/landing-checkpoint")
     return spark.readStream.schema(packets.schema).parquet(watched)
@@ -282,11 +332,22 @@ def _per_batch_stats(batch: DataFrame) -> DataFrame:
                     F.col("window.end").alias("window_end"), "avg_octets", "max_octets"))
 
 
-def per_batch_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+PER_BATCH_REPLAY_MINUTES = 30
+
+
+def per_batch_octet_stats(spark: SparkSession, data_dir: str,
+                          minutes_per_batch: int = PER_BATCH_REPLAY_MINUTES) -> DataFrame:
     """Mean and maximum octets per minute window within each one-minute
-    receive batch; no state between batches."""
+    receive batch; no state between batches.
+
+    Rows are keyed by their receive minute (``batch_start``) and no state
+    carries between micro-batches, so replaying stored packets with several
+    whole minutes per micro-batch gives exactly the rows of one-minute
+    batches; ``minutes_per_batch=1`` replays minute by minute.  A live
+    deployment triggers every 60 seconds instead.
+    """
     work = work_path(spark, "per_batch_octet_stats")
-    stream = _landed_packet_stream(spark, data_dir, work, True)
+    stream = _landed_packet_stream(spark, data_dir, work, True, minutes_per_batch)
     run_keyed_batches(stream, f"{work}/batches", f"{work}/checkpoint", _per_batch_stats)
     return read_batches(spark, f"{work}/batches", PER_BATCH_STATS).drop("batch")
 
@@ -295,11 +356,13 @@ def _batch_validity(batch: DataFrame) -> DataFrame:
     return PK.packet_validity(PK.with_batch_start(batch))
 
 
-def packet_validity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def packet_validity_per_batch(spark: SparkSession, data_dir: str,
+                              minutes_per_batch: int = PER_BATCH_REPLAY_MINUTES) -> DataFrame:
     """Per one-minute receive batch: packets, records, wrong field counts,
-    unreadable start times and valid records."""
+    unreadable start times and valid records.  Replayed like
+    ``per_batch_octet_stats``."""
     work = work_path(spark, "packet_validity_per_batch")
-    stream = _landed_packet_stream(spark, data_dir, work, True)
+    stream = _landed_packet_stream(spark, data_dir, work, True, minutes_per_batch)
     run_keyed_batches(stream, f"{work}/batches", f"{work}/checkpoint", _batch_validity)
     return (read_batches(spark, f"{work}/batches", PACKET_VALIDITY)
             .select("batch_start", "packets", "records", "bad_field_count", "bad_time", "valid"))

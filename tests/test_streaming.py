@@ -131,6 +131,22 @@ def test_append_replay_matches_simulation(spark, sf_dir):
     assert got == want
 
 
+def test_per_batch_grouping_does_not_change_rows(spark, sf_dir, tmp_path):
+    # A few receive minutes of the real packets, replayed one minute and
+    # several minutes per micro-batch.
+    packets = spark.read.parquet(f"{sf_dir}/flow_packets.parquet")
+    first = packets.agg(F.min("received_at")).first()[0]
+    small = packets.where(F.col("received_at") < first + datetime.timedelta(minutes=8))
+    folder = tmp_path / "few_minutes"
+    small.write.parquet(str(folder / "flow_packets.parquet"))
+    one = rows(S.per_batch_octet_stats(spark, str(folder), minutes_per_batch=1))
+    many = rows(S.per_batch_octet_stats(spark, str(folder), minutes_per_batch=5))
+    assert one and sorted(one) == sorted(many)
+    one = rows(S.packet_validity_per_batch(spark, str(folder), minutes_per_batch=1))
+    many = rows(S.packet_validity_per_batch(spark, str(folder), minutes_per_batch=5))
+    assert one and sorted(one) == sorted(many)
+
+
 def test_per_batch_jobs(spark, sf_dir):
     assert_same_rows(rows(S.packet_validity_per_batch(spark, sf_dir)),
                      sql_rows(sf_dir, S.PACKET_VALIDITY_PER_BATCH_SQL))
@@ -141,4 +157,11 @@ def test_per_batch_jobs(spark, sf_dir):
 def test_checkpoint_dir_is_read_from_session(spark):
     from quarry.session import checkpoint_root
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
-    assert F is not None
+
+
+def test_merged_replay_equals_minute_replay(spark):
+    records = _late_records(spark)
+    merged = S.replay_flow_aggregate(spark, records, FL.window_flow_counts, "append")
+    plain = S.replay_flow_aggregate(spark, records, FL.window_flow_counts, "append",
+                                    merge_quiet_minutes=False)
+    assert sorted(rows(merged.drop("batch"))) == sorted(rows(plain.drop("batch")))
