@@ -131,3 +131,18 @@ def late_flow_records(records: DataFrame, min_lateness_seconds: float = 600) ->
             .select("record_seq", "event_time", "export_time",
                     lateness.alias("lateness_seconds"))
             .where(F.col("lateness_seconds") > min_lateness_seconds))
+
+
+def source_hour_octets(flows: DataFrame) -> DataFrame:
+    """Flows and total readable octets per source address and UTC hour.
+
+    The hour is an epoch-aligned one-hour window.  A hot source (a NAT
+    address) is summed map-side before the shuffle on (hour, source).
+    Octets are summed as DECIMAL(38,0): single values reach 18 digits, so a
+    BIGINT sum could overflow.
+    """
+    agg = (flows.where(F.col("src").isNotNull())
+           .groupBy(F.window("event_time", "1 hour").alias("window"), "src")
+           .agg(F.count(F.lit(1)).alias("flows"),
+                F.sum(F.col("octets").cast("decimal(38,0)")).alias("octets")))
+    return agg.select(F.col("window.start").alias("hour_start"), "src", "flows", "octets")

@@ -239,3 +239,23 @@ def revisions_per_month(revisions: DataFrame) -> DataFrame:
             .groupBy(utc_month("revision_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("revisions"),
                  F.count_if(F.col("is_minor")).alias("minor_revisions")))
+
+
+# Host part of an http or https link: letters, digits, dots and hyphens
+# after the scheme.
+LINK_HOST_PATTERN = "https?://([A-Za-z0-9.-]+)"
+
+
+def link_hosts(revisions: DataFrame) -> DataFrame:
+    """Links and linking pages per host named in revision texts.
+
+    ``host`` is lower-cased.  Counted per (host, page) first, so a host
+    linked from everywhere is reduced map-side before the second shuffle.
+    """
+    hosts = revisions.select(
+        "page_id",
+        F.explode(F.regexp_extract_all(F.col("text"), F.lit(LINK_HOST_PATTERN), 1)).alias("h"))
+    per_page = (hosts.select("page_id", F.lower("h").alias("host"))
+                .groupBy("host", "page_id").agg(F.count(F.lit(1)).alias("_n")))
+    return per_page.groupBy("host").agg(F.sum("_n").cast("bigint").alias("links"),
+                                        F.count(F.lit(1)).alias("pages"))

@@ -85,6 +85,11 @@ def packet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return PK.packet_flows(packets(spark, data_dir))
 
 
+def source_hour_octets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows and octets per source address and UTC hour."""
+    return FL.source_hour_octets(flows(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -195,3 +200,9 @@ SELECT packet_id, record_no::BIGINT AS record_no, received_at,
 FROM ({PACKET_FIELDS_SQL})
 WHERE field_count = 29 AND regexp_full_match(trim(f[4]), '[0-9]{{1,15}}')
 """
+
+SOURCE_HOUR_OCTETS_SQL = f"""
+SELECT make_timestamp((ms // 3600000) * 3600000000) AS hour_start, src,
+       count(*)::BIGINT AS flows, sum(octets)::DECIMAL(38,0) AS octets
+FROM ({FLOWS_SQL}) WHERE src IS NOT NULL GROUP BY 1, src
+"""

@@ -163,6 +163,11 @@ def revisions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return WK.revisions_per_month(revisions(spark, data_dir, ("timestamp", "minor")))
 
 
+def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and distinct linking pages per host in all revision texts."""
+    return WK.link_hosts(revisions(spark, data_dir, ("id", "text")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over a view named wiki_pages.
 
@@ -265,3 +270,10 @@ SELECT CAST(date_trunc('month', revision_ts) AS DATE) AS month,
        count(*) FILTER (WHERE is_minor)::BIGINT AS minor_revisions
 FROM ({_REVS}) WHERE revision_ts IS NOT NULL GROUP BY 1
 """
+
+LINK_HOSTS_SQL = f"""
+SELECT host, count(*)::BIGINT AS links, count(DISTINCT page_id)::BIGINT AS pages
+FROM (SELECT page_id, lower(unnest(regexp_extract_all(text, 'https?://([A-Za-z0-9.-]+)', 1))) AS host
+      FROM ({_REVS}) WHERE text IS NOT NULL)
+GROUP BY host
+"""

@@ -23,6 +23,7 @@ EXACT = [
      P.WINDOW_MAX_OCTETS_LEXICOGRAPHIC_SQL),
     ("packet_records", P.packet_records, P.PACKET_RECORDS_SQL),
     ("packet_flows", P.packet_flows, P.PACKET_FLOWS_SQL),
+    ("source_hour_octets", P.source_hour_octets, P.SOURCE_HOUR_OCTETS_SQL),
 ]
 
 

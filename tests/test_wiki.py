@@ -33,6 +33,7 @@ EXACT = [
     ("unparsable_revision_times", P.unparsable_revision_times, P.UNPARSABLE_REVISION_TIMES_SQL),
     ("newest_revisions", P.newest_revisions, P.NEWEST_REVISIONS_SQL),
     ("revisions_per_month", P.revisions_per_month, P.REVISIONS_PER_MONTH_SQL),
+    ("link_hosts", P.link_hosts, P.LINK_HOSTS_SQL),
 ]
 
 
@@ -109,3 +110,12 @@ def test_latest_revision_prefers_readable_time(spark, small_pages):
 def test_repeat_contributors_plan_has_no_python(spark, sf_dir):
     plan = P.repeat_contributor_revisions(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_link_hosts_small(spark):
+    revs = spark.createDataFrame(
+        [(1, "see http://Example.org/a and https://example.org/b"), (2, "https://x.example.net"),
+         (2, "HTTP://caps.example/ ignored"), (3, None)], "page_id bigint, text string")
+    from quarry.operators.wiki import link_hosts
+    got = sorted(tuple(r) for r in link_hosts(revs).collect())
+    assert got == [("example.org", 2, 1), ("x.example.net", 1, 1)]
