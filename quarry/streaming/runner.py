@@ -210,10 +210,17 @@ def replay_session(spark: SparkSession) -> SparkSession:
     that allows several stateful operators would judge them against the
     watermark of the batch before).  Replay queries have one stateful
     operator.
+
+    The state is spread over at most as many partitions as the cluster has
+    cores: a replay starts a fresh checkpoint, every micro-batch visits every
+    state partition, and more partitions than cores only add tasks.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    cores = spark.sparkContext.defaultParallelism
+    if int(session.conf.get("spark.sql.shuffle.partitions")) > cores:
+        session.conf.set("spark.sql.shuffle.partitions", str(cores))
     return session
 
 

@@ -165,3 +165,10 @@ def test_merged_replay_equals_minute_replay(spark):
     plain = S.replay_flow_aggregate(spark, records, FL.window_flow_counts, "append",
                                     merge_quiet_minutes=False)
     assert sorted(rows(merged.drop("batch"))) == sorted(rows(plain.drop("batch")))
+
+
+def test_console_preview_prints_and_returns_table(spark, sf_dir, capfd):
+    result = rows(S.stream_console_preview(spark, sf_dir, num_rows=5))
+    assert_same_rows(result, sql_rows(sf_dir, PF.WINDOW_AVG_OCTETS_SQL))
+    printed = capfd.readouterr().out
+    assert "window_start" in printed and "only showing top 5 rows" in printed
