@@ -44,9 +44,16 @@ def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flow_csv_stream(spark: SparkSession, path: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Flow CSV files arriving in a folder, as a streaming DataFrame."""
+                         max_files_per_trigger: int | None = None,
+                         recursive: bool = False) -> DataFrame:
+    """Flow CSV files arriving in a folder, as a streaming DataFrame.
+
+    With ``recursive`` files in sub-folders count too, so a whole folder of
+    files can be published at once with one rename.
+    """
     reader = spark.readStream.schema(FLOW_SCHEMA).options(**READ_OPTIONS)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)

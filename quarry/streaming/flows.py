@@ -36,9 +36,9 @@ from quarry.sources.flows import (
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming.schemas import PACKET_VALIDITY, PER_BATCH_STATS
 from quarry.streaming.runner import (
-    batch_sink, epoch_minute, land_files, publish_minutes, read_batches, read_result,
-    replay_minutes, replay_session, run_complete, run_complete_with_restart, run_keyed_batches,
-    run_streams, stage_by_minute,
+    batch_sink, epoch_minute, land_files, read_batches, read_result, replay_minutes,
+    STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart, run_streams,
+    stage_by_minute,
 )
 
 log = logging.getLogger("quarry")
@@ -226,7 +226,8 @@ def quiet_minute_groups(flows: DataFrame, minute_col: str, size: str, slide: str
 
 def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output_mode: str,
                           name: str = "flow_replay", size: str = FL.MINUTE,
-                          slide: str | None = None, merge_quiet_minutes: bool = True) -> DataFrame:
+                          slide: str | None = None, merge_quiet_minutes: bool = True,
+                          rows_per_file: int = STAGED_ROWS_PER_FILE) -> DataFrame:
     """Replay raw flow records one export minute per micro-batch through
     ``build`` (a function of the typed flow stream) under a ten-minute
     watermark, in ``output_mode``.  Returns every batch's output rows with
@@ -248,10 +249,11 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
                                      size, slide)
         timed = (timed.join(groups, "_minute").drop("_minute")
                  .withColumnRenamed("_batch", "_minute"))
-    stage_by_minute(timed, "_minute", staging, fmt="csv", options=CSV_OPTIONS)
+    stage_by_minute(timed, "_minute", staging, fmt="csv", options=CSV_OPTIONS,
+                    rows_per_file=rows_per_file)
     make_dirs(spark, watched)
     session = replay_session(spark)
-    stream = (FL.typed_flows(read_flow_csv_stream(session, watched))
+    stream = (FL.typed_flows(read_flow_csv_stream(session, watched, recursive=True))
               .withWatermark("event_time", WATERMARK_DELAY))
     agg = build(stream)
     out = f"{work}/batches"
@@ -307,29 +309,45 @@ def window_avg_octets_update(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Datagrams.
 
-def _landed_packet_stream(spark: SparkSession, data_dir: str, work: str,
-                          per_minute: bool, minutes_per_batch: int = 1) -> DataFrame:
-    """flow_packets as a stream.  With ``per_minute`` every receive minute is
-    one file, and each micro-batch takes ``minutes_per_batch`` whole minutes."""
+def _landed_packet_stream(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """flow_packets landed into a watched folder, as a stream."""
     packets = read_table(spark, data_dir, "flow_packets")
     watched = f"{work}/watched"
-    if per_minute:
-        staging = f"{work}/staging"
-        stage_by_minute(packets.withColumn("_minute", epoch_minute("received_at")),
-                        "_minute", staging)
-        publish_minutes(spark, staging, "_minute", watched)
-        return (spark.readStream.schema(packets.schema)
-                .option("maxFilesPerTrigger", minutes_per_batch).parquet(watched))
     land_files(spark, table_glob(data_dir, "flow_packets"), packets.schema, watched,
                f"{work}/landing-checkpoint")
     return spark.readStream.schema(packets.schema).parquet(watched)
 
 
+def replay_packet_batches(spark: SparkSession, data_dir: str, name: str,
+                          transform, schema, minutes_per_batch: int) -> DataFrame:
+    """Replay flow_packets by receive minute through a stateless per-batch
+    ``transform``; every micro-batch holds ``minutes_per_batch`` whole
+    minutes and stores its rows under its batch id."""
+    work = work_path(spark, name)
+    staging, watched = f"{work}/staging", f"{work}/watched"
+    packets = read_table(spark, data_dir, "flow_packets")
+    stage_by_minute(packets.withColumn("_minute", epoch_minute("received_at")), "_minute",
+                    staging)
+    make_dirs(spark, watched)
+    session = replay_session(spark)
+    stream = (session.readStream.schema(packets.schema)
+              .option("recursiveFileLookup", "true").parquet(watched))
+    out = f"{work}/batches"
+    query = (stream.writeStream.foreachBatch(batch_sink(out, transform))
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(processingTime="0 seconds").start())
+    try:
+        replay_minutes(spark, staging, "_minute", watched, query, minutes_per_batch)
+    finally:
+        query.stop()
+    return read_batches(spark, out, schema)
+
+
 def packet_window_avg_octets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows, mean and maximum octets per minute over all datagrams, as one
     running complete-mode result."""
     work = work_path(spark, "packet_window_avg_octets")
-    flows = PK.record_flows(PK.packet_records(_landed_packet_stream(spark, data_dir, work, False)))
+    flows = PK.record_flows(PK.packet_records(_landed_packet_stream(spark, data_dir, work)))
     result = run_complete(FL.window_octet_stats(flows), f"{work}/result", f"{work}/checkpoint")
     return result.orderBy(F.desc("window_start"))
 
@@ -357,10 +375,8 @@ def per_batch_octet_stats(spark: SparkSession, data_dir: str,
     batches; ``minutes_per_batch=1`` replays minute by minute.  A live
     deployment triggers every 60 seconds instead.
     """
-    work = work_path(spark, "per_batch_octet_stats")
-    stream = _landed_packet_stream(spark, data_dir, work, True, minutes_per_batch)
-    run_keyed_batches(stream, f"{work}/batches", f"{work}/checkpoint", _per_batch_stats)
-    return read_batches(spark, f"{work}/batches", PER_BATCH_STATS).drop("batch")
+    return replay_packet_batches(spark, data_dir, "per_batch_octet_stats", _per_batch_stats,
+                                 PER_BATCH_STATS, minutes_per_batch).drop("batch")
 
 
 def _batch_validity(batch: DataFrame) -> DataFrame:
@@ -372,10 +388,8 @@ def packet_validity_per_batch(spark: SparkSession, data_dir: str,
     """Per one-minute receive batch: packets, records, wrong field counts,
     unreadable start times and valid records.  Replayed like
     ``per_batch_octet_stats``."""
-    work = work_path(spark, "packet_validity_per_batch")
-    stream = _landed_packet_stream(spark, data_dir, work, True, minutes_per_batch)
-    run_keyed_batches(stream, f"{work}/batches", f"{work}/checkpoint", _batch_validity)
-    return (read_batches(spark, f"{work}/batches", PACKET_VALIDITY)
+    return (replay_packet_batches(spark, data_dir, "packet_validity_per_batch", _batch_validity,
+                                  PACKET_VALIDITY, minutes_per_batch)
             .select("batch_start", "packets", "records", "bad_field_count", "bad_time", "valid"))
 
 

@@ -11,7 +11,7 @@
   duplicates its output.
 - ``stage_by_minute`` and ``replay_minutes``: replay stored records through
   a long-running query one arrival minute per micro-batch, the way they
-  arrived.  Each minute's files are published into the watched folder with
+  arrived.  Each minute's folder is published into the watched folder with
   one atomic rename and processed before the next minute is published.
 
 All checkpoints and outputs live under the shared folder from
@@ -181,17 +181,28 @@ def read_batches(spark: SparkSession, out_path: str, schema: T.StructType) -> Da
             [], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
 
 
+STAGED_ROWS_PER_FILE = 1_000_000
+
+
 def stage_by_minute(df: DataFrame, minute_col: str, staging: str, fmt: str = "parquet",
-                    options: dict[str, str] | None = None) -> None:
+                    options: dict[str, str] | None = None,
+                    rows_per_file: int = STAGED_ROWS_PER_FILE) -> None:
     """Write ``df`` into one sub-folder per arrival minute (one job, parallel).
 
     ``minute_col`` holds the arrival minute as epoch minutes; it is dropped
-    from the files and kept only in the folder name.  Repartitioning by the
-    minute puts each minute in exactly one task, so each minute is exactly
-    one file.
+    from the files and kept only in the folder name.  A minute is written by
+    ``ceil(rows / rows_per_file)`` tasks, spread by a hash of the row, so one
+    very busy minute is not written by a single task; the per-minute counts
+    are one row per minute.
     """
-    (df.repartition(minute_col).write.mode("overwrite").format(fmt)
-     .options(**(options or {})).partitionBy(minute_col).save(staging))
+    counts = df.groupBy(minute_col).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("bigint").alias("_buckets"))
+    salted = (df.join(counts, minute_col)
+              .withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.col("_buckets")))
+              .drop("_buckets"))
+    (salted.repartition(minute_col, "_part").drop("_part")
+     .write.mode("overwrite").format(fmt).options(**(options or {}))
+     .partitionBy(minute_col).save(staging))
 
 
 def staged_minutes(spark: SparkSession, staging: str, minute_col: str) -> list[tuple[int, str]]:
@@ -205,7 +216,7 @@ def replay_session(spark: SparkSession) -> SparkSession:
     """A session for replay queries: same cluster, its own SQL settings.
 
     No-data micro-batches are switched off so every micro-batch is one
-    arrival minute, and late rows are judged against the watermark computed
+    published step, and late rows are judged against the watermark computed
     after the previous batch, the same one that evicts state (the setting
     that allows several stateful operators would judge them against the
     watermark of the batch before).  Replay queries have one stateful
@@ -213,63 +224,47 @@ def replay_session(spark: SparkSession) -> SparkSession:
 
     The state is spread over at most as many partitions as the cluster has
     cores: a replay starts a fresh checkpoint, every micro-batch visits every
-    state partition, and more partitions than cores only add tasks.
+    state partition, and more partitions than cores only add tasks.  The
+    watched folder's minute sub-folders are listed on the driver rather than
+    by a listing job on every micro-batch.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     cores = spark.sparkContext.defaultParallelism
     if int(session.conf.get("spark.sql.shuffle.partitions")) > cores:
         session.conf.set("spark.sql.shuffle.partitions", str(cores))
     return session
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return [n for n in list_dir_names(spark, folder) if not n.startswith((".", "_"))]
-
-
 def replay_minutes(spark: SparkSession, staging: str, minute_col: str, watched: str,
-                   query: StreamingQuery) -> int:
-    """Publish staged minutes into ``watched`` in time order, one micro-batch each.
-
-    Every staged minute is a single file (see ``stage_by_minute``); it is
-    moved into the flat watched folder with one atomic rename and processed
-    before the next minute is published.  A final empty file triggers one
-    more batch, so windows closed by the last watermark are emitted and
-    their state released.  Returns the number of minutes replayed.  The query
-    must be reading ``watched`` and already running.
+                   query: StreamingQuery, minutes_per_step: int = 1) -> int:
+    """Publish staged minutes into ``watched`` in time order and process them.
+
+    Each minute folder appears with one atomic rename; after every
+    ``minutes_per_step`` minutes the query processes what is available, so a
+    step is one micro-batch of whole minutes.  A final empty file triggers
+    one more batch, so windows closed by the last watermark are emitted and
+    their state released.  The query must read ``watched`` with
+    ``recursiveFileLookup`` and be running.  Returns the number of minutes.
     """
     make_dirs(spark, watched)
     minutes = staged_minutes(spark, staging, minute_col)
-    for minute, name in minutes:
-        files = _data_files(spark, f"{staging}/{name}")
-        if len(files) != 1:
-            raise RuntimeError(f"expected one staged file for minute {minute}, got {files}")
-        rename_path(spark, f"{staging}/{name}/{files[0]}", f"{watched}/minute-{minute:012d}")
-        query.processAllAvailable()
-        _raise_if_failed(query)
-    create_empty_file(spark, f"{staging}/flush")
-    rename_path(spark, f"{staging}/flush", f"{watched}/minute-999999999999")
+    for i, (minute, name) in enumerate(minutes, start=1):
+        rename_path(spark, f"{staging}/{name}", f"{watched}/minute-{minute:012d}")
+        if i % minutes_per_step == 0 or i == len(minutes):
+            query.processAllAvailable()
+            _raise_if_failed(query)
+    flush = f"{staging}/flush"
+    make_dirs(spark, flush)
+    create_empty_file(spark, f"{flush}/part-flush")
+    rename_path(spark, flush, f"{watched}/minute-999999999999")
     query.processAllAvailable()
     _raise_if_failed(query)
     return len(minutes)
 
 
-def publish_minutes(spark: SparkSession, staging: str, minute_col: str, watched: str) -> int:
-    """Move every staged minute file into the flat ``watched`` folder at once.
-
-    For stateless per-batch jobs, where the order of the batches does not
-    matter: a stream reading ``watched`` with ``maxFilesPerTrigger=1`` then
-    processes exactly one minute per micro-batch.
-    """
-    make_dirs(spark, watched)
-    minutes = staged_minutes(spark, staging, minute_col)
-    for minute, name in minutes:
-        for i, file in enumerate(_data_files(spark, f"{staging}/{name}")):
-            rename_path(spark, f"{staging}/{name}/{file}", f"{watched}/minute-{minute:012d}-{i}")
-    return len(minutes)
-
-
 def create_empty_file(spark: SparkSession, path: str) -> None:
     fs, jpath = _jvm_fs(spark, path)
     fs.create(jpath, False).close()

@@ -165,6 +165,26 @@ def test_merged_replay_equals_minute_replay(spark):
     plain = S.replay_flow_aggregate(spark, records, FL.window_flow_counts, "append",
                                     merge_quiet_minutes=False)
     assert sorted(rows(merged.drop("batch"))) == sorted(rows(plain.drop("batch")))
+    # Busy minutes split over several staged files replay the same way.
+    split = S.replay_flow_aggregate(spark, records, FL.window_flow_counts, "append",
+                                    merge_quiet_minutes=False, rows_per_file=1)
+    assert sorted(rows(split.drop("batch"))) == sorted(rows(plain.drop("batch")))
+
+
+def test_stage_by_minute_splits_busy_minutes(spark, tmp_path):
+    from quarry.streaming.runner import stage_by_minute, staged_minutes
+    df = spark.createDataFrame([(i, i % 2) for i in range(40)], "v bigint, m bigint")
+    staging = str(tmp_path / "staged")
+    # Tiny buckets would be merged back by adaptive coalescing; large ones are not.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stage_by_minute(df, "m", staging, rows_per_file=5)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [m for m, _ in staged_minutes(spark, staging, "m")] == [0, 1]
+    files = [f for f in os.listdir(tmp_path / "staged" / "m=0") if f.startswith("part-")]
+    assert len(files) > 1
+    assert spark.read.parquet(staging).count() == 40
 
 
 def test_console_preview_prints_and_returns_table(spark, sf_dir, capfd):
