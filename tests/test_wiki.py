@@ -119,3 +119,15 @@ def test_link_hosts_small(spark):
     from quarry.operators.wiki import link_hosts
     got = sorted(tuple(r) for r in link_hosts(revs).collect())
     assert got == [("example.org", 2, 1), ("x.example.net", 1, 1)]
+
+
+def test_newest_revisions_with_heavy_duplication(spark):
+    import datetime as dt
+    base = dt.datetime(2020, 1, 1)
+    # Made-up revisions: the newest triple is stored 50 times, the rest once.
+    data = [(1, 100, base + dt.timedelta(days=30))] * 50
+    data += [(i, i, base + dt.timedelta(days=i % 29)) for i in range(2, 40)]
+    revs = spark.createDataFrame(data, "page_id bigint, revision_id bigint, revision_ts timestamp")
+    got = [tuple(r) for r in WK.newest_revisions(revs, k=5, oversample=2).collect()]
+    expected = sorted(set(data), key=lambda r: (r[2], r[1], r[0]), reverse=True)[:5]
+    assert got == expected
