@@ -72,7 +72,8 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,27 +82,21 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Atomically publish ``src`` under the name ``dst`` (same file system)."""
-    fs, jsrc = _jvm_fs(spark, src)
-    _, jdst = _jvm_fs(spark, dst)
+    fs, jsrc = hadoop_fs(spark, src)
+    _, jdst = hadoop_fs(spark, dst)
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     fs.mkdirs(jpath)
 
 
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (no data is read)."""
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
-    fs, jpath = _jvm_fs(spark, path)
-    fs.delete(jpath, True)

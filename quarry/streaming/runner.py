@@ -2,7 +2,7 @@
 
 - ``land_files``: a streaming copy of a stored table into a watched folder.
   The file sink commits every file through its ``_spark_metadata`` log, so
-  readers of the folder (batch or stream) only ever see complete files, and
+  Spark readers of the folder (batch or stream) only see committed files, and
   a restart from the checkpoint lands no record twice.
 - ``run_complete``: run an aggregating stream in complete mode and keep the
   final result table.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.session import _jvm_fs, list_dir_names, make_dirs, rename_path
+from quarry.session import hadoop_fs, list_dir_names, make_dirs, rename_path
 
 
 def land_files(spark: SparkSession, source_path: str, schema: T.StructType, folder: str,
@@ -266,7 +266,7 @@ def replay_minutes(spark: SparkSession, staging: str, minute_col: str, watched:
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     fs.create(jpath, False).close()
 
 
