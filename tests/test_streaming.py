@@ -94,41 +94,91 @@ def test_watermark_modes(spark):
     assert emitted == [datetime.datetime(1970, 1, 1, 0, m) for m in (0, 20)]
 
 
-def _simulate(records_rows, windows_of, min_count=1):
-    """The watermark rules applied row by row, batch by batch."""
-    batches = {}
-    for export, start in records_rows:
-        batches.setdefault(export, []).append(start)
+def _simulate(batches, windows_of, key_of):
+    """The watermark rules applied row by row, batch by batch.
+
+    ``batches`` maps export minute to (start_ms, src, dst, octets) rows.
+    Returns the undropped rows per (window start, window end, *key) and the
+    watermark after the last batch.
+    """
     watermark, max_seen, state = None, None, {}
     for minute in sorted(batches):
-        for t in batches[minute]:
-            for window in windows_of(t):
-                if watermark is not None and window[1] <= watermark:
+        for row in batches[minute]:
+            key = key_of(row)
+            if key is None:
+                continue
+            for start, end in windows_of(row[0]):
+                if watermark is not None and end <= watermark:
                     continue
-                state[window] = state.get(window, 0) + 1
-        top = max(batches[minute])
+                state.setdefault((start, end) + key, []).append(row)
+        top = max(r[0] for r in batches[minute])
         max_seen = top if max_seen is None else max(max_seen, top)
         watermark = max_seen - 600_000
     return state, watermark
 
 
-def test_append_replay_matches_simulation(spark, sf_dir):
+def _field(value, digits):
+    t = (value or "").strip(" ")
+    return int(t) if t.isascii() and t.isdigit() and len(t) <= digits else None
+
+
+def _address(value):
+    t = (value or "").strip(" ")
+    return t or None
+
+
+def _batches(sf_dir):
     import duckdb
     src = duckdb.connect().execute(
-        f"SELECT _c1, _c3 FROM '{sf_dir}/flow_records.parquet'").fetchall()
-    parsed = []
-    for export, start in src:
-        t = (start or "").strip(" ")
-        if t.isdigit() and len(t) <= 15 and t.isascii():
-            minute = int(datetime.datetime.strptime(export, "%Y-%m-%d %H:%M:%S")
-                         .replace(tzinfo=datetime.timezone.utc).timestamp()) // 60
-            parsed.append((minute, int(t)))
-    state, watermark = _simulate(parsed, lambda t: [(t // 60000 * 60000, t // 60000 * 60000 + 60000)])
-    epoch = datetime.datetime(1970, 1, 1)
-    want = sorted((epoch + datetime.timedelta(milliseconds=s), n)
-                  for (s, e), n in state.items() if e <= watermark)
-    got = sorted((r[0], r[2]) for r in rows(S.window_flow_counts_append(spark, sf_dir)))
-    assert got == want
+        f"SELECT _c1, _c3, _c9, _c10, _c15 FROM '{sf_dir}/flow_records.parquet'").fetchall()
+    batches = {}
+    for export, start, src_addr, dst_addr, octets in src:
+        ms = _field(start, 15)
+        if ms is None:
+            continue
+        minute = int(datetime.datetime.strptime(export, "%Y-%m-%d %H:%M:%S")
+                     .replace(tzinfo=datetime.timezone.utc).timestamp()) // 60
+        batches.setdefault(minute, []).append(
+            (ms, _address(src_addr), _address(dst_addr), _field(octets, 18)))
+    return batches
+
+
+def _ts(ms):
+    return datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=ms)
+
+
+def _tumbling(t):
+    return [(t // 60000 * 60000, t // 60000 * 60000 + 60000)]
+
+
+def _sliding(t):
+    s = t // 60000 * 60000
+    return [(s, s + 120000), (s - 60000, s + 60000)]
+
+
+def test_append_counts_match_simulation(spark, sf_dir):
+    state, watermark = _simulate(_batches(sf_dir), _tumbling, lambda r: ())
+    want = sorted((_ts(s), _ts(e), len(v)) for (s, e), v in state.items() if e <= watermark)
+    assert sorted(rows(S.window_flow_counts_append(spark, sf_dir))) == want
+
+
+def test_update_average_matches_simulation(spark, sf_dir):
+    state, _ = _simulate(_batches(sf_dir), _tumbling, lambda r: ())
+
+    def mean(values):
+        known = [r[3] for r in values if r[3] is not None]
+        return round(sum(known) / len(known), 6) if known else None
+
+    want = sorted((_ts(s), _ts(e), mean(v)) for (s, e), v in state.items())
+    assert sorted(rows(S.window_avg_octets_update(spark, sf_dir))) == want
+
+
+def test_repeated_pairs_append_match_simulation(spark, sf_dir):
+    state, watermark = _simulate(_batches(sf_dir), _sliding,
+                                 lambda r: (r[1], r[2]) if r[1] and r[2] else None)
+    want = sorted((_ts(s), _ts(e), a, b) for (s, e, a, b), v in state.items()
+                  if e <= watermark and len(v) >= 2)
+    assert sorted(rows(S.repeated_pairs_append(spark, sf_dir))) == want
 
 
 def test_per_batch_grouping_does_not_change_rows(spark, sf_dir, tmp_path):
