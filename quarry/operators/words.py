@@ -185,6 +185,28 @@ def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = 0.001,
     return top_k(merged, k, [F.desc("est_count"), F.asc("word")]).select("word", "est_count")
 
 
+def word_pair_counts(lines: DataFrame, tokenizer: str = "whitespace",
+                     line_col: str = "line") -> DataFrame:
+    """``first, second, count`` for every pair of adjacent words in a line.
+
+    Pairs never span two lines.  Built with array functions per line, then
+    counted like single words, with map-side partial aggregation.
+    """
+    words = split_words(line_col, tokenizer)
+    pairs = F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                         F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))))
+    exploded = lines.select(F.explode(pairs).alias("p"))
+    return (exploded.select(F.col("p").getField("0").alias("first"),
+                            F.col("p").getField("1").alias("second"))
+            .groupBy("first", "second").agg(F.count(F.lit(1)).alias("count")))
+
+
+def top_word_pairs(pair_counts: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent adjacent pairs: count descending, then first
+    and second word ascending."""
+    return top_k(pair_counts, k, [F.desc("count"), F.asc("first"), F.asc("second")])
+
+
 WORD_LINE_STYLES = {"space": " ", "colon": " : ", "equals": "="}
 
 

@@ -106,6 +106,11 @@ def word_lookup(spark: SparkSession, data_dir: str,
     return W.word_lookup(spark.read.parquet(path), words)
 
 
+def top_word_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent pairs of adjacent white-space words in a line."""
+    return W.top_word_pairs(W.word_pair_counts(corpus(spark, data_dir).select("line")), k)
+
+
 def _stored_count_report(spark: SparkSession, data_dir: str, k: int,
                          longer_than: int | None) -> DataFrame:
     work = work_path(spark, "word_table")
@@ -266,3 +271,14 @@ EMPTY_TOKEN_COUNTS_SQL = " UNION ALL ".join([
     _empty_token_sql("non_word", f"regexp_split_to_array(line, {_NW})"),
     _empty_token_sql("space", "string_split(line, ' ')"),
 ])
+
+TOP_WORD_PAIRS_SQL = f"""
+WITH w AS (
+  SELECT list_filter(regexp_split_to_array(line, {_WS}), lambda x: x <> '') AS ws
+  FROM corpus_lines WHERE line IS NOT NULL
+), p AS (
+  SELECT unnest(list_zip(ws[1:len(ws) - 1], ws[2:len(ws)])) AS pair FROM w WHERE len(ws) >= 2
+)
+SELECT pair[1] AS first, pair[2] AS second, count(*)::BIGINT AS count
+FROM p GROUP BY 1, 2 ORDER BY count DESC, first, second LIMIT 100
+"""

@@ -26,6 +26,7 @@ EXACT = [
     ("word_lookup", P.word_lookup, P.WORD_LOOKUP_SQL),
     ("top_words_from_table", P.top_words_from_table, P.TOP_WORDS_NON_WORD_SQL),
     ("top_long_words", P.top_long_words, P.TOP_LONG_WORDS_SQL),
+    ("top_word_pairs", P.top_word_pairs, P.TOP_WORD_PAIRS_SQL),
 ]
 
 
@@ -147,3 +148,9 @@ def test_plan_prunes_and_pushes(spark, sf_dir):
     text = counts._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in text and "PythonUDF" not in text
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_word_pairs_stay_inside_lines(spark):
+    lines = spark.createDataFrame([("a b c",), ("c a",), ("",), (None,), ("solo",)], "line string")
+    got = sorted(tuple(r) for r in W.word_pair_counts(lines).collect())
+    assert got == [("a", "b", 1), ("b", "c", 1), ("c", "a", 1)]
