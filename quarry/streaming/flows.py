@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,15 @@ def land_flow_files(spark: SparkSession, data_dir: str,
     return read_flow_csv(spark, f"{work}/landing")
 
 
+_LANDING_LOCKS: dict[str, threading.Lock] = {}
+_LANDING_LOCKS_GUARD = threading.Lock()
+
+
+def _landing_lock(folder: str) -> threading.Lock:
+    with _LANDING_LOCKS_GUARD:
+        return _LANDING_LOCKS.setdefault(folder, threading.Lock())
+
+
 def shared_landing(spark: SparkSession, data_dir: str, table: str, max_records: int) -> str:
     """The landing folder shared by every stream over one source table.
 
@@ -84,7 +94,11 @@ def _landed_flow_stream(spark: SparkSession, data_dir: str, work: str,
                         max_records: int = LANDING_MAX_RECORDS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     landing = shared_landing(spark, data_dir, "flow_records", max_records)
-    land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint", max_records)
+    # Jobs started from several threads take turns: one landing query per
+    # checkpoint may run at a time.
+    with _landing_lock(landing):
+        land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint",
+                          max_records)
     raw = read_flow_csv_stream(spark, f"{landing}/files", max_files_per_trigger)
     return FL.typed_flows(raw)
 
