@@ -146,3 +146,32 @@ def source_hour_octets(flows: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("flows"),
                 F.sum(F.col("octets").cast("decimal(38,0)")).alias("octets")))
     return agg.select(F.col("window.start").alias("hour_start"), "src", "flows", "octets")
+
+
+def late_flow_share(records: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Per export minute, how many records a watermark would drop.
+
+    Records arrive by export minute (``_c1``); the watermark in force for
+    minute m is the greatest start time of the earlier minutes minus
+    ``delay_seconds``.  A record counts as dropped when its one-minute window
+    ends at or before that watermark.  Columns: ``export_minute, records,
+    dropped, dropped_share``.  The running maximum runs over one row per
+    minute; the per-minute table is joined back to the records.
+    """
+    from pyspark.sql import Window
+
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds(parse_export_time("_c1")) / 60) * 60)
+    timed = (typed_flows(records, keep=["_c1"]).withColumn("export_minute", minute)
+             .where(F.col("export_minute").isNotNull()))
+    per_minute = timed.groupBy("export_minute").agg(F.max("event_time").alias("_max"))
+    before = Window.orderBy("export_minute").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_minute.select(
+        "export_minute",
+        (F.max("_max").over(before) - F.make_dt_interval(secs=F.lit(delay_seconds)))
+        .alias("_wm"))
+    ends = timed.select("export_minute", window_col().end.alias("_end"))
+    dropped = F.coalesce(F.col("_end") <= F.col("_wm"), F.lit(False))
+    return (ends.join(marks, "export_minute")
+            .groupBy("export_minute")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(dropped).alias("dropped"))
+            .withColumn("dropped_share", F.col("dropped") / F.col("records")))

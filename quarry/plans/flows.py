@@ -85,6 +85,11 @@ def packet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return PK.packet_flows(packets(spark, data_dir))
 
 
+def late_flow_share_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per export minute and how many a ten-minute watermark drops."""
+    return FL.late_flow_share(records(spark, data_dir))
+
+
 def source_hour_octets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows and octets per source address and UTC hour."""
     return FL.source_hour_octets(flows(spark, data_dir))
@@ -206,3 +211,21 @@ SELECT make_timestamp((ms // 3600000) * 3600000000) AS hour_start, src,
        count(*)::BIGINT AS flows, sum(octets)::DECIMAL(38,0) AS octets
 FROM ({FLOWS_SQL}) WHERE src IS NOT NULL GROUP BY 1, src
 """
+
+LATE_FLOW_SHARE_PER_MINUTE_SQL = f"""
+WITH t AS (
+  SELECT *, make_timestamp((epoch_ms(strptime(_c1, '%Y-%m-%d %H:%M:%S')) // 60000) * 60000000)
+              AS export_minute
+  FROM ({FLOWS_SQL})
+), m AS (
+  SELECT export_minute,
+         max(max(event_time)) OVER (ORDER BY export_minute
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 600 SECOND AS wm
+  FROM t GROUP BY export_minute
+)
+SELECT t.export_minute, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE {_W1} + INTERVAL 60 SECOND <= m.wm)::BIGINT AS dropped,
+       (count(*) FILTER (WHERE {_W1} + INTERVAL 60 SECOND <= m.wm))::DOUBLE / count(*) AS dropped_share
+FROM t JOIN m USING (export_minute) GROUP BY t.export_minute
+"""

@@ -24,6 +24,8 @@ EXACT = [
     ("packet_records", P.packet_records, P.PACKET_RECORDS_SQL),
     ("packet_flows", P.packet_flows, P.PACKET_FLOWS_SQL),
     ("source_hour_octets", P.source_hour_octets, P.SOURCE_HOUR_OCTETS_SQL),
+    ("late_flow_share_per_minute", P.late_flow_share_per_minute,
+     P.LATE_FLOW_SHARE_PER_MINUTE_SQL),
 ]
 
 

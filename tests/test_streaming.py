@@ -80,6 +80,13 @@ def _late_records(spark):
     return spark.createDataFrame(data, FLOW_SCHEMA)
 
 
+def test_late_share_matches_watermark_rule(spark):
+    shares = {r[0].minute: (r[1], r[2]) for r in rows(FL.late_flow_share(_late_records(spark)))}
+    # Only the flow at 30 s, exported in minute 21 after one at 1200 s, falls
+    # behind the watermark (1200 s - 600 s).
+    assert shares == {0: (2, 0), 20: (1, 0), 21: (1, 1), 40: (1, 0)}
+
+
 def test_watermark_modes(spark):
     records = _late_records(spark)
     complete = {r[0]: r[2] for r in rows(FL.window_flow_counts(FL.typed_flows(records)))}
