@@ -283,3 +283,55 @@ def link_hosts(revisions: DataFrame) -> DataFrame:
                 .groupBy("host", "page_id").agg(F.count(F.lit(1)).alias("_n")))
     return per_page.groupBy("host").agg(F.sum("_n").cast("bigint").alias("links"),
                                         F.count(F.lit(1)).alias("pages"))
+
+
+SESSION_GAP_SECONDS = 3600
+
+
+def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Editing sessions of registered contributors.
+
+    A session is a maximal run of a contributor's revisions (readable times
+    only, repeats included) in which each revision follows the previous one
+    by at most ``gap_seconds``.  Columns: ``contributor_id, session_start,
+    session_end, revisions``.
+
+    A window over a contributor's whole history would put a prolific account
+    (a bot can own an eighth of all edits) into one task.  Instead sessions
+    are first found inside (contributor, time bucket) groups of
+    ``gap_seconds`` width, then stitched across buckets using one summary row
+    per non-empty bucket: a bucket whose first revision follows the previous
+    bucket's last one closely enough continues that session.
+    """
+    from pyspark.sql import Window
+
+    secs = F.unix_micros("revision_ts") / F.lit(1_000_000)
+    rev = (registered(revisions).where(F.col("revision_ts").isNotNull())
+           .select("contributor_id", "revision_ts", "revision_id",
+                   F.floor(secs / gap_seconds).cast("bigint").alias("bucket")))
+    in_bucket = Window.partitionBy("contributor_id", "bucket").orderBy("revision_ts", "revision_id")
+    gap = F.unix_micros("revision_ts") - F.unix_micros(F.lag("revision_ts").over(in_bucket))
+    starts = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    local = rev.withColumn("local", F.sum(starts).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # One row per non-empty (contributor, bucket): bounded by the dump's time
+    # span in hours, not by the number of revisions.
+    buckets = local.groupBy("contributor_id", "bucket").agg(
+        F.min("revision_ts").alias("first_ts"), F.max("revision_ts").alias("last_ts"),
+        F.max("local").alias("n_local"))
+    across = Window.partitionBy("contributor_id").orderBy("bucket")
+    prev_last = F.lag("last_ts").over(across)
+    cont = F.when(prev_last.isNotNull()
+                  & (F.unix_micros("first_ts") - F.unix_micros(prev_last)
+                     <= gap_seconds * 1_000_000), 1).otherwise(0)
+    buckets = buckets.withColumn("cont", cont).withColumn("started", F.col("n_local") - F.col("cont"))
+    offsets = buckets.withColumn("offset", F.coalesce(F.sum("started").over(
+        across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    sessions = (local.join(offsets.select("contributor_id", "bucket", "offset", "cont"),
+                           ["contributor_id", "bucket"])
+                .withColumn("session", F.col("offset") + F.col("local") - F.col("cont")))
+    return (sessions.groupBy("contributor_id", "session")
+            .agg(F.min("revision_ts").alias("session_start"),
+                 F.max("revision_ts").alias("session_end"),
+                 F.count(F.lit(1)).alias("revisions"))
+            .select("contributor_id", "session_start", "session_end", "revisions"))

@@ -163,6 +163,12 @@ def revisions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return WK.revisions_per_month(revisions(spark, data_dir, ("timestamp", "minor")))
 
 
+def contributor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editing sessions (revisions at most an hour apart) per contributor."""
+    return WK.contributor_sessions(
+        revisions(spark, data_dir, ("id", "timestamp", "contributor.id")))
+
+
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and distinct linking pages per host in all revision texts."""
     return WK.link_hosts(revisions(spark, data_dir, ("id", "text")))
@@ -277,3 +283,22 @@ FROM (SELECT page_id, lower(unnest(regexp_extract_all(text, 'https?://([A-Za-z0-
       FROM ({_REVS}) WHERE text IS NOT NULL)
 GROUP BY host
 """
+
+CONTRIBUTOR_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT contributor_id, revision_ts FROM ({_REVS})
+  WHERE contributor_id IS NOT NULL AND revision_ts IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN lag(revision_ts) OVER w IS NULL
+                   OR epoch_us(revision_ts) - epoch_us(lag(revision_ts) OVER w) > 3600000000
+                 THEN 1 ELSE 0 END AS starts
+  FROM r WINDOW w AS (PARTITION BY contributor_id ORDER BY revision_ts)
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY contributor_id ORDER BY revision_ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM g
+)
+SELECT contributor_id, min(revision_ts) AS session_start, max(revision_ts) AS session_end,
+       count(*)::BIGINT AS revisions
+FROM s GROUP BY contributor_id, session
+"""

@@ -34,6 +34,7 @@ EXACT = [
     ("newest_revisions", P.newest_revisions, P.NEWEST_REVISIONS_SQL),
     ("revisions_per_month", P.revisions_per_month, P.REVISIONS_PER_MONTH_SQL),
     ("link_hosts", P.link_hosts, P.LINK_HOSTS_SQL),
+    ("contributor_sessions", P.contributor_sessions, P.CONTRIBUTOR_SESSIONS_SQL),
 ]
 
 
@@ -131,3 +132,20 @@ def test_newest_revisions_with_heavy_duplication(spark):
     got = [tuple(r) for r in WK.newest_revisions(revs, k=5, oversample=2).collect()]
     expected = sorted(set(data), key=lambda r: (r[2], r[1], r[0]), reverse=True)[:5]
     assert got == expected
+
+
+def test_sessions_cross_hour_buckets(spark):
+    import datetime as dt
+    day = dt.datetime(2020, 1, 1)
+
+    def at(h, m, sec=0):
+        return day + dt.timedelta(hours=h, minutes=m, seconds=sec)
+
+    # Made-up edits of contributor 1; contributor 2 edits once; one edit has no time.
+    data = [(1, 1, at(0, 50)), (1, 2, at(1, 30)), (1, 3, at(3, 0)), (1, 4, at(3, 59, 59)),
+            (1, 5, at(4, 59, 59)), (1, 6, at(6, 30)), (2, 7, at(1, 0)), (1, 8, None),
+            (None, 9, at(2, 0))]
+    revs = spark.createDataFrame(data, "contributor_id bigint, revision_id bigint, revision_ts timestamp")
+    got = sorted(tuple(r) for r in WK.contributor_sessions(revs).collect())
+    assert got == [(1, at(0, 50), at(1, 30), 2), (1, at(3, 0), at(4, 59, 59), 3),
+                   (1, at(6, 30), at(6, 30), 1), (2, at(1, 0), at(1, 0), 1)]
