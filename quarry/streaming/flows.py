@@ -90,7 +90,7 @@ def shared_landing(spark: SparkSession, data_dir: str, table: str, max_records:
     return f"{checkpoint_root(spark)}/quarry/landing/{table}-{key}"
 
 
-def _landed_flow_stream(spark: SparkSession, data_dir: str, work: str,
+def _landed_flow_stream(spark: SparkSession, data_dir: str,
                         max_records: int = LANDING_MAX_RECORDS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     landing = shared_landing(spark, data_dir, "flow_records", max_records)
@@ -108,7 +108,7 @@ def _landed_flow_stream(spark: SparkSession, data_dir: str, work: str,
 
 def _complete(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     work = work_path(spark, name)
-    stream = _landed_flow_stream(spark, data_dir, work)
+    stream = _landed_flow_stream(spark, data_dir)
     return run_complete(build(stream), f"{work}/result", f"{work}/checkpoint")
 
 
@@ -138,7 +138,7 @@ def window_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     the job waits for both and joins their final tables on the window.
     """
     work = work_path(spark, "window_octet_stats")
-    stream = _landed_flow_stream(spark, data_dir, work)
+    stream = _landed_flow_stream(spark, data_dir)
     avg_stream = stream.groupBy(FL.window_col().alias("window")).agg(
         F.count(F.lit(1)).alias("flows"), F.avg("octets").alias("avg_octets"))
     max_stream = stream.groupBy(FL.window_col().alias("window")).agg(
@@ -170,7 +170,7 @@ def restart_run(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
     """Run, stop after one batch, restart; returns the result and the number
     of input rows the two runs processed together."""
     work = work_path(spark, "window_avg_octets_restart")
-    stream = _landed_flow_stream(spark, data_dir, work, landing_max_records,
+    stream = _landed_flow_stream(spark, data_dir, landing_max_records,
                                  max_files_per_trigger=files_per_trigger)
     return run_complete_with_restart(FL.window_avg_octets(stream), f"{work}/result",
                                      f"{work}/checkpoint")
@@ -180,15 +180,19 @@ def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 5
     """Print each trigger's per-minute average table, newest windows first,
     untruncated and at most ``num_rows`` rows; returns the final table."""
     work = work_path(spark, "stream_console_preview")
-    stream = _landed_flow_stream(spark, data_dir, work, max_files_per_trigger=1)
+    stream = _landed_flow_stream(spark, data_dir, max_files_per_trigger=1)
     agg = FL.window_avg_octets(stream)
     out = f"{work}/result"
 
     def show_and_store(batch: DataFrame, batch_id: int) -> None:
-        stored = batch.orderBy(F.desc("window_start"))
-        print(f"-------- batch {batch_id} --------")
-        stored.show(num_rows, truncate=False)
-        batch.write.mode("overwrite").parquet(out)
+        # Two actions on one micro-batch: keep it instead of computing twice.
+        batch.persist()
+        try:
+            print(f"-------- batch {batch_id} --------")
+            batch.orderBy(F.desc("window_start")).show(num_rows, truncate=False)
+            batch.write.mode("overwrite").parquet(out)
+        finally:
+            batch.unpersist()
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(show_and_store)
              .option("checkpointLocation", f"{work}/checkpoint")
