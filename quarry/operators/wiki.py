@@ -225,7 +225,11 @@ def unparsable_revision_times(revisions: DataFrame) -> DataFrame:
             .select("page_id", "revision_id", "raw_timestamp"))
 
 
-def newest_revisions(revisions: DataFrame, k: int = 100, oversample: int = 10) -> DataFrame:
+NEWEST_MAX_CUT = 1_000_000
+
+
+def newest_revisions(revisions: DataFrame, k: int = 100, oversample: int = 10,
+                     max_cut: int = NEWEST_MAX_CUT) -> DataFrame:
     """The ``k`` newest distinct (page, revision, time) triples.
 
     Deduplicating every triple would shuffle all revisions.  Instead the
@@ -233,13 +237,17 @@ def newest_revisions(revisions: DataFrame, k: int = 100, oversample: int = 10) -
     top-k; only rows at or above the last of them are deduplicated.  If those
     hold at least ``k`` distinct triples the answer is among them (every
     triple below the cut ranks after all of them); otherwise the cut is
-    widened tenfold and the step repeated.
+    widened tenfold and the step repeated.  The cut rows go to the driver,
+    so past ``max_cut`` rows the job deduplicates everything instead (still
+    exact, fully distributed).
     """
     triples = (revisions.where(F.col("revision_ts").isNotNull())
                .select("page_id", "revision_id", "revision_ts"))
     order = [F.desc("revision_ts"), F.desc("revision_id"), F.desc("page_id")]
     depth = k * oversample
     while True:
+        if depth > max_cut:
+            return triples.distinct().orderBy(*order).limit(k)
         cut = triples.orderBy(*order).limit(depth).collect()
         if len(cut) < depth:
             kept = triples  # fewer rows than the cut: all of them take part

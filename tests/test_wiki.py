@@ -132,6 +132,8 @@ def test_newest_revisions_with_heavy_duplication(spark):
     got = [tuple(r) for r in WK.newest_revisions(revs, k=5, oversample=2).collect()]
     expected = sorted(set(data), key=lambda r: (r[2], r[1], r[0]), reverse=True)[:5]
     assert got == expected
+    capped = [tuple(r) for r in WK.newest_revisions(revs, k=5, oversample=2, max_cut=5).collect()]
+    assert capped == expected
 
 
 def test_sessions_cross_hour_buckets(spark):
