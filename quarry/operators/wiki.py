@@ -77,13 +77,14 @@ def flatten_revisions(pages: DataFrame, page_struct: str | None = None,
         _page_col(prefix, "title").alias("title"),
         F.explode(_page_col(prefix, "revision")).alias("r"),
     )
-    r = F.col("r")
+    return exploded.select(*keep, "page_id", "title", *revision_columns(F.col("r"), element))
+
+
+def revision_columns(r: Column, element: T.StructType) -> list[Column]:
+    """Typed columns of one revision struct ``r`` whose type is ``element``."""
     timestamp = _field(r, element, "timestamp", "string")
     minor = _field(r, element, "minor", "string")
-    return exploded.select(
-        *keep,
-        "page_id",
-        "title",
+    return [
         _field(r, element, "id", "bigint").alias("revision_id"),
         parse_iso_utc(timestamp).alias("revision_ts"),
         timestamp.alias("raw_timestamp"),
@@ -92,7 +93,7 @@ def flatten_revisions(pages: DataFrame, page_struct: str | None = None,
         _field(r, element, "contributor.ip", "string").alias("ip"),
         minor.isNotNull().alias("is_minor"),
         F.nullif(_field(r, element, "text", "string"), F.lit("")).alias("text"),
-    )
+    ]
 
 
 FLAT_COLUMNS = ["page_id", "title", "revision_id", "revision_ts", "contributor_id",

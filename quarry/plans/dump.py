@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import count_lines_containing
 from quarry.operators import wiki as WK
 from quarry.plans.wiki import _export_repeat_revisions
-from quarry.session import work_path
+from quarry.session import list_dir_names, work_path
 from quarry.sources.sinks import materialize, report_count, write_csv_single
 from quarry.sources.tables import read_table
 from quarry.sources.xml import page_schema, parse_page_elements
@@ -91,21 +92,49 @@ def parse_wiki_dump(spark: SparkSession, data_dir: str, table_path: str | None =
                     quarantine_path: str | None = None) -> DataFrame:
     """Flat revisions of every well-formed page, stored as a table.
 
-    Malformed elements are written to a quarantine table with their
-    ``page_seq`` and raw text.  Both come from a single parse: the parsed
-    pages are stored once and split from there.
+    One parse and one write: the revisions of well-formed pages and the raw
+    text of malformed elements (with their ``page_seq``) are written together,
+    partitioned by ``well_formed``; the flat table and the quarantine are the
+    two partitions, read back by partition pruning.  With ``table_path`` or
+    ``quarantine_path`` the two parts are also copied there.
     """
     work = work_path(spark, "parse_wiki_dump")
-    # Keep the raw text only for malformed elements, which are few.
-    parsed = materialize(
-        parsed_pages(spark, data_dir).withColumn(
-            "xml", F.when(~F.col("well_formed"), F.col("xml"))),
-        f"{work}/parsed")
-    (parsed.where(~F.col("well_formed")).select("page_seq", "xml")
-     .write.mode("overwrite").parquet(quarantine_path or f"{work}/quarantine"))
-    flat = WK.flatten_revisions(parsed.where("well_formed"), page_struct="page",
-                                keep=["page_seq"]).select(*DUMP_REVISION_COLUMNS)
-    return materialize(flat, table_path or f"{work}/revisions")
+    parsed = parsed_pages(spark, data_dir)
+    element = WK._revision_type(parsed, "page.")
+    r = F.col("r")
+    rows = (parsed.select(
+        "page_seq", "well_formed",
+        F.when(~F.col("well_formed"), F.col("xml")).alias("xml"),
+        F.col("page.id").alias("page_id"), F.col("page.title").alias("title"),
+        F.explode_outer("page.revision").alias("r"))
+        .where(~F.col("well_formed") | r.isNotNull())
+        .select("page_seq", "well_formed", "xml", "page_id", "title",
+                *WK.revision_columns(r, element)))
+    stored = f"{work}/parsed"
+    rows.write.mode("overwrite").partitionBy("well_formed").parquet(stored)
+    flat = _partition(spark, stored, True, rows.schema).select(*DUMP_REVISION_COLUMNS)
+    quarantine = _partition(spark, stored, False, rows.schema).select("page_seq", "xml")
+    if quarantine_path:
+        quarantine.write.mode("overwrite").parquet(quarantine_path)
+    if table_path:
+        flat.write.mode("overwrite").parquet(table_path)
+        return spark.read.parquet(table_path)
+    return flat
+
+
+def _partition(spark: SparkSession, stored: str, well_formed: bool, schema) -> DataFrame:
+    """One ``well_formed`` partition of the stored parse (empty if none)."""
+    folder = f"{stored}/well_formed={str(well_formed).lower()}"
+    data_schema = T.StructType([f for f in schema.fields if f.name != "well_formed"])
+    if not list_dir_names(spark, folder):
+        return spark.createDataFrame([], data_schema)
+    return spark.read.schema(data_schema).parquet(folder)
+
+
+def dump_quarantine(spark: SparkSession, parsed_dump_path: str) -> DataFrame:
+    """The malformed elements stored by ``parse_wiki_dump`` under its work
+    folder (``.../parsed``): ``page_seq, xml``."""
+    return spark.read.parquet(f"{parsed_dump_path}/well_formed=false").select("page_seq", "xml")
 
 
 def few_link_pages_from_dump(spark: SparkSession, data_dir: str, max_links: int = 5,

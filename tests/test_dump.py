@@ -128,3 +128,13 @@ def test_dump_file_splits_across_tasks(spark, sf_dir, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     from_table = P.well_formed_pages(spark, sf_dir).select("page").collect()
     assert sorted(map(str, from_file)) == sorted(map(str, from_table))
+
+
+def test_parse_wiki_dump_outputs(spark, sf_dir, tmp_path):
+    _, flat, bad = brute_force(sf_dir)
+    table, quarantine = str(tmp_path / "revisions"), str(tmp_path / "quarantine")
+    P.parse_wiki_dump(spark, sf_dir, table_path=table, quarantine_path=quarantine)
+    assert_same_rows(rows(spark.read.parquet(table)), flat)
+    held = spark.read.parquet(quarantine).collect()
+    assert sorted(r["page_seq"] for r in held) == sorted(bad)
+    assert all(r["xml"].lstrip().startswith("<page") for r in held)
