@@ -214,9 +214,9 @@ FROM ({FLOWS_SQL}) WHERE src IS NOT NULL GROUP BY 1, src
 
 LATE_FLOW_SHARE_PER_MINUTE_SQL = f"""
 WITH t AS (
-  SELECT *, make_timestamp((epoch_ms(strptime(_c1, '%Y-%m-%d %H:%M:%S')) // 60000) * 60000000)
+  SELECT *, make_timestamp((epoch_ms(try_strptime(_c1, '%Y-%m-%d %H:%M:%S')) // 60000) * 60000000)
               AS export_minute
-  FROM ({FLOWS_SQL})
+  FROM ({FLOWS_SQL}) WHERE try_strptime(_c1, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 ), m AS (
   SELECT export_minute,
          max(max(event_time)) OVER (ORDER BY export_minute
