@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import count_occurrences
 from quarry.functions.times import parse_iso_utc, utc_month
+from quarry.sources.sinks import materialize
 
 LINK_NEEDLE = "http"
 
@@ -297,7 +298,8 @@ def link_hosts(revisions: DataFrame) -> DataFrame:
 SESSION_GAP_SECONDS = 3600
 
 
-def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                         work_dir: str | None = None) -> DataFrame:
     """Editing sessions of registered contributors.
 
     A session is a maximal run of a contributor's revisions (readable times
@@ -311,9 +313,10 @@ def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SE
     ``gap_seconds`` width, then stitched across buckets using one summary row
     per non-empty bucket: a bucket whose first revision follows the previous
     bucket's last one closely enough continues that session.
-    """
-    from pyspark.sql import Window
 
+    With ``work_dir`` the per-bucket numbering is stored once there, since
+    both the stitching and the final grouping read it.
+    """
     secs = F.unix_micros("revision_ts") / F.lit(1_000_000)
     rev = (registered(revisions).where(F.col("revision_ts").isNotNull())
            .select("contributor_id", "revision_ts", "revision_id",
@@ -323,6 +326,8 @@ def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SE
     starts = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
     local = rev.withColumn("local", F.sum(starts).over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if work_dir is not None:
+        local = materialize(local, f"{work_dir}/local")
     # One row per non-empty (contributor, bucket): bounded by the dump's time
     # span in hours, not by the number of revisions.
     buckets = local.groupBy("contributor_id", "bucket").agg(

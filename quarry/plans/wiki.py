@@ -166,7 +166,8 @@ def revisions_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def contributor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editing sessions (revisions at most an hour apart) per contributor."""
     return WK.contributor_sessions(
-        revisions(spark, data_dir, ("id", "timestamp", "contributor.id")))
+        revisions(spark, data_dir, ("id", "timestamp", "contributor.id")),
+        work_dir=work_path(spark, "contributor_sessions"))
 
 
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
