@@ -14,6 +14,8 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,17 +128,22 @@ def read_dump_elements(spark: SparkSession, path: str, row_tag: str = "page") ->
     """Raw ``<row_tag>`` elements of XML dump files, one per row, as ``xml``.
 
     The files are read as text records ending in ``</row_tag>``; text splits
-    let every task take its own byte range of one large file.  The row tag
-    must not be nested and must not occur inside CDATA or comments (entity
-    escaped text, as in wiki dumps, is fine).
+    let every task take its own byte range of one large file.  A record may
+    also hold the start of an element that was cut off before its end tag;
+    each ``<row_tag>`` start becomes a row of its own, so the cut-off part is
+    kept as a malformed element and the complete one after it survives.  The
+    row tag must be written without attributes, must not be nested and must
+    not occur inside CDATA or comments (entity-escaped text, as in wiki dumps,
+    is fine).
     """
-    close = f"</{row_tag}>"
-    chunks = spark.read.option("lineSep", close).text(path)
-    start = F.locate(f"<{row_tag}>", F.col("value"))
-    start_attr = F.locate(f"<{row_tag} ", F.col("value"))
-    first = F.when((start > 0) & ((start_attr == 0) | (start < start_attr)), start) \
-        .otherwise(start_attr)
-    return (chunks
-            .select(first.alias("_start"), F.col("value"))
-            .where(F.col("_start") > 0)
-            .select(F.concat(F.expr("substr(value, _start)"), F.lit(close)).alias("xml")))
+    open_tag, close_tag = f"<{row_tag}>", f"</{row_tag}>"
+    chunks = spark.read.option("lineSep", close_tag).text(path)
+    pieces = F.split(F.col("value"), re.escape(open_tag), -1)
+    # The first piece is whatever precedes the first start tag (the dump's
+    # header, or white space between elements).
+    starts = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    last = F.size(starts) - 1
+    elements = F.transform(starts, lambda body, i: F.when(
+        i == last, F.concat(F.lit(open_tag), body, F.lit(close_tag)))
+        .otherwise(F.concat(F.lit(open_tag), body)))
+    return chunks.select(F.explode(elements).alias("xml"))

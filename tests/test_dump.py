@@ -138,3 +138,18 @@ def test_parse_wiki_dump_outputs(spark, sf_dir, tmp_path):
     held = spark.read.parquet(quarantine).collect()
     assert sorted(r["page_seq"] for r in held) == sorted(bad)
     assert all(r["xml"].lstrip().startswith("<page") for r in held)
+
+
+def test_dump_reader_keeps_page_after_a_torn_one(spark, tmp_path):
+    # Made-up dump: the second page is cut off before its end tag.
+    text = ("<mediawiki><siteinfo><sitename>x</sitename></siteinfo>\n"
+            "<page><title>A</title><id>1</id><revision><id>11</id></revision></page>\n"
+            "<page><title>B</title><id>2</id><revision><id>12</id>\n"
+            "<page><title>C</title><id>3</id><revision><id>13</id></revision></page>\n"
+            "</mediawiki>\n")
+    path = tmp_path / "torn.xml"
+    path.write_text(text, encoding="utf-8")
+    parsed = parse_page_elements(read_dump_elements(spark, str(path))).collect()
+    good = sorted(r["page"]["id"] for r in parsed if r["well_formed"])
+    assert good == [1, 3]
+    assert sum(1 for r in parsed if not r["well_formed"]) == 1
