@@ -110,13 +110,20 @@ def parse_page_elements(elements: DataFrame, xml_col: str = "xml",
 
 
 def read_xml_records(spark: SparkSession, path: str, row_tag: str = "page",
-                     schema: T.StructType | None = PAGE) -> DataFrame:
-    """XML files with Spark's built-in reader: one nested row per ``row_tag``.
-
-    With a declared schema (default: the page schema) nothing is inferred.
-    Suits general XML; for one huge dump file prefer ``read_dump_elements``,
-    which splits the file across tasks.
+                     schema: T.StructType | None = PAGE, split: bool = False) -> DataFrame:
+    """XML files as one nested row per ``row_tag`` element.
+
+    By default Spark's built-in reader; with a declared schema (default: the
+    page schema) nothing is inferred.  With ``split`` the files are cut into
+    elements by ``read_dump_elements`` first, so one huge file is parsed by
+    many tasks, and malformed elements come out as null rows instead of
+    spoiling the rest; this needs a declared schema.
     """
+    if split:
+        if schema is None:
+            raise ValueError("split reading needs a declared schema")
+        parsed = parse_page_elements(read_dump_elements(spark, path, row_tag), schema=schema)
+        return parsed.where("well_formed").select("page.*")
     reader = (spark.read.format("xml").option("rowTag", row_tag)
               .option("ignoreSurroundingSpaces", "false"))
     if schema is not None:

@@ -49,6 +49,8 @@ def test_native_reader_agrees_with_element_parse(spark, tmp_path):
     assert by_element[1] == ("A", 11, True, "  two  http links http ", 7)
     assert by_element[2][3] is None and by_element[2][4] is None
     assert by_element[3] == ("C & D", 13, True, "<minor />", None)
+    split = _pages(read_xml_records(spark, str(path), split=True).collect())
+    assert split == by_element
 
 
 def test_sql_over_views_and_stored_counts(spark, tmp_path):
