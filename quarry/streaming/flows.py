@@ -24,6 +24,7 @@ import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quarry.functions.times import parse_export_time
@@ -420,6 +421,24 @@ __all__ = [
 ]
 
 
+def start_live_packet_batches(spark: SparkSession, watched: str, schema, out_path: str,
+                              checkpoint: str, transform=None,
+                              interval: str = "60 seconds") -> StreamingQuery:
+    """Start the live form of the per-batch datagram jobs.
+
+    Watches ``watched`` for datagram files (Parquet, ``schema``) and runs
+    ``transform`` (default: per-window octet statistics) on every
+    ``interval`` processing-time micro-batch, with no state between batches;
+    each batch's rows go to ``out_path/batch=<id>``.  Returns the running
+    query; the caller stops it.
+    """
+    stream = spark.readStream.schema(schema).parquet(watched)
+    return (stream.writeStream
+            .foreachBatch(batch_sink(out_path, transform or _per_batch_stats))
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the streaming jobs whose final result does not
 # depend on batch boundaries.  The complete-mode flow jobs equal their batch

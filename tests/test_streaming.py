@@ -249,3 +249,22 @@ def test_console_preview_prints_and_returns_table(spark, sf_dir, capfd):
     assert_same_rows(result, sql_rows(sf_dir, PF.WINDOW_AVG_OCTETS_SQL))
     printed = capfd.readouterr().out
     assert "window_start" in printed and "only showing top 5 rows" in printed
+
+
+def test_live_packet_batches(spark, sf_dir, tmp_path):
+    packets = spark.read.parquet(f"{sf_dir}/flow_packets.parquet")
+    first = packets.agg(F.min("received_at")).first()[0]
+    few = packets.where(F.col("received_at") < first + datetime.timedelta(minutes=5))
+    watched = str(tmp_path / "watched")
+    few.write.parquet(watched)
+    out = str(tmp_path / "out")
+    query = S.start_live_packet_batches(spark, watched, packets.schema, out,
+                                        str(tmp_path / "checkpoint"), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    live = rows(spark.read.parquet(out).drop("batch"))
+    folder = tmp_path / "table"
+    few.write.parquet(str(folder / "flow_packets.parquet"))
+    assert sorted(live) == sorted(rows(S.per_batch_octet_stats(spark, str(folder))))
