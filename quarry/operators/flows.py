@@ -44,6 +44,17 @@ def invalid_flow_records(records: DataFrame) -> DataFrame:
             .select(F.col("_c0").alias("record_seq"), F.col("_c3").alias("raw_start")))
 
 
+def mean_octets(col: str = "octets") -> Column:
+    """Mean of the readable octets, null when there are none.
+
+    The sum is exact (DECIMAL(38,0)) before the division: single values reach
+    18 digits, where a running double sum would drop low-order digits.
+    """
+    known = F.count(col)
+    total = F.sum(F.col(col).cast("decimal(38,0)")).cast("double")
+    return F.when(known > 0, total / known.cast("double"))
+
+
 def _flatten(df: DataFrame, *rest: str) -> DataFrame:
     return df.select(F.col("window.start").alias("window_start"),
                      F.col("window.end").alias("window_end"), *rest)
@@ -63,7 +74,7 @@ def window_flow_counts(flows: DataFrame, size: str = MINUTE, slide: str | None =
 def window_avg_octets(flows: DataFrame, size: str = MINUTE, slide: str | None = None) -> DataFrame:
     """Mean of the readable octets per window (null when none are readable)."""
     agg = flows.groupBy(window_col(size, slide).alias("window")).agg(
-        F.avg("octets").alias("avg_octets"))
+        mean_octets().alias("avg_octets"))
     return _flatten(agg, "avg_octets")
 
 
@@ -84,7 +95,7 @@ def window_octet_stats(flows: DataFrame, size: str = MINUTE, slide: str | None =
     """Flows, mean and maximum octets per window in one aggregation."""
     agg = flows.groupBy(window_col(size, slide).alias("window")).agg(
         F.count(F.lit(1)).alias("flows"),
-        F.avg("octets").alias("avg_octets"),
+        mean_octets().alias("avg_octets"),
         F.max("octets").alias("max_octets"))
     return _flatten(agg, "flows", "avg_octets", "max_octets")
 

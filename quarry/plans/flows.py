@@ -178,7 +178,8 @@ WHERE export_time IS NOT NULL
 """
 
 PACKET_LINES_SQL = """
-SELECT packet_id, received_at, sender, generate_subscripts(lines, 1) AS record_no,
+SELECT packet_id, received_at::TIMESTAMP AS received_at, sender,
+       generate_subscripts(lines, 1) AS record_no,
        unnest(lines) AS record
 FROM (SELECT *, list_filter(string_split(replace(payload, chr(0), ''), chr(10)),
                             lambda l: l <> '') AS lines FROM flow_packets)

@@ -141,7 +141,7 @@ def window_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_path(spark, "window_octet_stats")
     stream = _landed_flow_stream(spark, data_dir)
     avg_stream = stream.groupBy(FL.window_col().alias("window")).agg(
-        F.count(F.lit(1)).alias("flows"), F.avg("octets").alias("avg_octets"))
+        F.count(F.lit(1)).alias("flows"), FL.mean_octets().alias("avg_octets"))
     max_stream = stream.groupBy(FL.window_col().alias("window")).agg(
         F.max("octets").alias("max_octets"))
     queries = [
@@ -375,7 +375,7 @@ def _per_batch_stats(batch: DataFrame) -> DataFrame:
     flows = PK.record_flows(PK.packet_records(PK.with_batch_start(batch), keep=["batch_start"]),
                             keep=["batch_start"])
     return (flows.groupBy("batch_start", FL.window_col().alias("window"))
-            .agg(F.avg("octets").alias("avg_octets"), F.max("octets").alias("max_octets"))
+            .agg(FL.mean_octets().alias("avg_octets"), F.max("octets").alias("max_octets"))
             .select("batch_start", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "avg_octets", "max_octets"))
 
