@@ -299,7 +299,8 @@ SESSION_GAP_SECONDS = 3600
 
 
 def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                         work_dir: str | None = None) -> DataFrame:
+                         work_dir: str | None = None,
+                         bucket_seconds: int | None = None) -> DataFrame:
     """Editing sessions of registered contributors.
 
     A session is a maximal run of a contributor's revisions (readable times
@@ -314,13 +315,16 @@ def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SE
     per non-empty bucket: a bucket whose first revision follows the previous
     bucket's last one closely enough continues that session.
 
-    With ``work_dir`` the per-bucket numbering is stored once there, since
-    both the stitching and the final grouping read it.
+    Buckets are ``bucket_seconds`` wide (default: the gap); any width gives
+    the same sessions, and narrower buckets split an account that edits
+    heavily within one hour over more tasks.  With ``work_dir`` the
+    per-bucket numbering is stored once there, since both the stitching and
+    the final grouping read it.
     """
     secs = F.unix_micros("revision_ts") / F.lit(1_000_000)
     rev = (registered(revisions).where(F.col("revision_ts").isNotNull())
            .select("contributor_id", "revision_ts", "revision_id",
-                   F.floor(secs / gap_seconds).cast("bigint").alias("bucket")))
+                   F.floor(secs / (bucket_seconds or gap_seconds)).cast("bigint").alias("bucket")))
     in_bucket = Window.partitionBy("contributor_id", "bucket").orderBy("revision_ts", "revision_id")
     gap = F.unix_micros("revision_ts") - F.unix_micros(F.lag("revision_ts").over(in_bucket))
     starts = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)

@@ -151,3 +151,10 @@ def test_sessions_cross_hour_buckets(spark):
     got = sorted(tuple(r) for r in WK.contributor_sessions(revs).collect())
     assert got == [(1, at(0, 50), at(1, 30), 2), (1, at(3, 0), at(4, 59, 59), 3),
                    (1, at(6, 30), at(6, 30), 1), (2, at(1, 0), at(1, 0), 1)]
+
+
+def test_session_bucket_width_does_not_matter(spark, sf_dir):
+    revs = P.revisions(spark, sf_dir, ("id", "timestamp", "contributor.id"))
+    hourly = rows(WK.contributor_sessions(revs))
+    assert_same_rows(rows(WK.contributor_sessions(revs, bucket_seconds=60)), hourly)
+    assert_same_rows(rows(WK.contributor_sessions(revs, bucket_seconds=86_400)), hourly)
