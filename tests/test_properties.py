@@ -64,3 +64,20 @@ def test_empty_pieces_match_python(spark, values):
 def test_link_count_matches_python(spark, values):
     for value, row in zip(values, _collect(spark, values, [count_occurrences("v", "http")])):
         assert row[0] == (value.count("http") if value else None)
+
+
+RECORD_ALPHABET = ",a1 \r\x00\n"
+records = st.lists(st.text(alphabet=RECORD_ALPHABET, max_size=25), min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(records)
+def test_fields_and_lines_match_python(spark, values):
+    from pyspark.sql import functions as F
+
+    from quarry.functions import payload_lines, split_fields
+    got = _collect(spark, values, [F.size(split_fields("v")), payload_lines("v")])
+    for value, row in zip(values, got):
+        stripped = value.rstrip(",")
+        assert row[0] == (len(stripped.split(",")) if stripped else 0)
+        assert row[1] == [line for line in value.replace("\x00", "").split("\n") if line]

@@ -154,3 +154,14 @@ def test_word_pairs_stay_inside_lines(spark):
     lines = spark.createDataFrame([("a b c",), ("c a",), ("",), (None,), ("solo",)], "line string")
     got = sorted(tuple(r) for r in W.word_pair_counts(lines).collect())
     assert got == [("a", "b", 1), ("b", "c", 1), ("c", "a", 1)]
+
+
+def test_salted_top_k_per_group_equals_plain(spark):
+    from quarry.operators.ranking import top_k_per_group
+    counts = spark.createDataFrame(
+        [(f"f{i % 3}", f"w{i % 41}", (i * 7) % 11) for i in range(600)],
+        "source_file string, word string, count bigint").dropDuplicates(["source_file", "word"])
+    order = W.word_order()
+    salted = rows(top_k_per_group(counts, ["source_file"], 5, order, salt_col="word", buckets=7))
+    plain = rows(top_k_per_group(counts, ["source_file"], 5, order))
+    assert sorted(salted) == sorted(plain)
