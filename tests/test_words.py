@@ -103,7 +103,7 @@ def test_lookup_layout_is_clustered(spark, sf_dir, tmp_path):
     from quarry.sources.sinks import write_word_lookup
     path = str(tmp_path / "lookup")
     write_word_lookup(W.word_counts(P.corpus(spark, sf_dir).select("line")), path, partitions=4)
-    parts = spark.read.parquet(path).select("word", F.spark_partition_id().alias("p"))
+    parts = spark.read.parquet(path).select("word", F.input_file_name().alias("p"))
     # Every word appears in exactly one file and files cover disjoint ranges.
     ranges = parts.groupBy("p").agg(F.min("word").alias("lo"), F.max("word").alias("hi")).collect()
     spans = sorted((r["lo"], r["hi"]) for r in ranges)
