@@ -83,3 +83,12 @@ def test_console_stream_output(spark, tmp_path):
     progress = query.lastProgress
     assert "Console" in progress["sink"]["description"]
     assert sum(p["numInputRows"] for p in query.recentProgress) == 1
+
+
+def test_command_line_runner(spark, sf_dir, tmp_path):
+    from quarry.__main__ import main
+    out = str(tmp_path / "top3")
+    main(["plans.words.top_words", sf_dir, "--param", "k=3", "--param", "tokenizer=non_word",
+          "--out", out])
+    got = [tuple(r) for r in spark.read.parquet(out).orderBy("count", ascending=False).collect()]
+    assert len(got) == 3 and got[0][0] == "the"
