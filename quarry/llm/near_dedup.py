@@ -1,10 +1,9 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 Documents with equal shingle sets become one class first.  The signatures of
-the classes are then sorted in several orders.  Neighbours with a long common
-prefix are candidates; after those are joined, classes that share a prefix but
-not yet a component are compared as well, at a depth that grows where a region
-is crowded.  Every link is confirmed on the full shingle sets.
+the classes are then sorted in several orders, where neighbours with a long
+common prefix are candidates.  Those that look alike form families, and within
+a family every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import column, stored, text_or_empty
@@ -27,8 +26,10 @@ TREES = 16
 #: Hashes of a signature that an order sorts by, two bytes each.
 LONGEST_PREFIX = 8
 SKETCH = [f"s{i}" for i in range(HASHES // 8)]
-#: Broadcast a list of ids up to this long (16 MB); join by shuffling beyond.
-BROADCAST_IDS = 1_000_000
+#: Documents that each one is compared with in each order, at most.
+FOLLOWERS = 8
+#: Broadcast a list of ids up to this long (about 25 MB); join by shuffling beyond.
+BROADCAST_ROWS = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
 _BYTES = _RANDOM.integers(1, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,100 +103,126 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, n bigint, key binary, labels binary, " + ", ".join(f"{s} bigint" for s in SKETCH))
 
 
-def _neighbours(forest: DataFrame, depth: int, least: int) -> DataFrame:
-    """Pairs that stand side by side in an order, share a prefix and look alike."""
+def _kin(forest: DataFrame, depth: int, least: int) -> DataFrame:
+    """Pairs of documents near each other in an order that look alike.
+
+    Each document meets those that follow it while they share ``depth`` hashes,
+    nearest first, and is paired with the first that looks alike.  Neighbours
+    have the longest prefixes in common, so the depth adapts to the region: it
+    grows by itself where many documents crowd.
+    """
     ordered = forest.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        ids, prefix, sketch = np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, len(SKETCH)), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = batch.column(1).to_numpy()
-            prefix = np.array([int.from_bytes(x.as_py()[:2 * depth]) for x in batch.column(2)], np.uint64) * np.uint64(TREES) + batch.column(0).to_numpy().astype(np.uint64)
-            sketch = np.stack([batch.column(3 + i).to_numpy() for i in range(len(SKETCH))], 1)
-            if last is not None:
-                ids, prefix, sketch = np.r_[last[0], ids], np.r_[last[1], prefix], np.r_[last[2], sketch]
-            alike = (sketch[1:].view(np.uint8) == sketch[:-1].view(np.uint8)).sum(1) >= least
-            at = np.flatnonzero(alike & (prefix[1:] == prefix[:-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[at], ids[at + 1])), pa.array(np.maximum(ids[at], ids[at + 1]))], names=["a", "b"])
-            last = ids[-1:], prefix[-1:], sketch[-1:]
+            start = np.array([int.from_bytes(x.as_py()[:2 * depth]) for x in batch.column(2)], np.uint64)
+            # Documents that still wait for more followers come along.
+            old = len(ids)
+            ids = np.r_[ids, batch.column(1).to_numpy()]
+            prefix = np.r_[prefix, start * np.uint64(TREES) + batch.column(0).to_numpy().astype(np.uint64)]
+            sketch = np.r_[sketch, np.stack([batch.column(3 + i).to_numpy() for i in range(len(SKETCH))], 1)]
+            paired, pairs = np.zeros(len(ids), bool), []
+            for step in range(1, min(FOLLOWERS, len(ids) - 1) + 1):
+                at = np.flatnonzero((prefix[step:] == prefix[:-step]) & ~paired[:-step])
+                at = at[at + step >= old]
+                at = at[(sketch[at].view(np.uint8) == sketch[at + step].view(np.uint8)).sum(1) >= least]
+                paired[at] = True
+                pairs.append(np.stack([ids[at], ids[at + step]]))
+            found = np.concatenate([np.empty((2, 0), np.int64), *pairs], 1)
+            yield pa.RecordBatch.from_arrays([pa.array(found.min(0)), pa.array(found.max(0))], names=["a", "b"])
+            ids, prefix, sketch = ids[-FOLLOWERS:], prefix[-FOLLOWERS:], sketch[-FOLLOWERS:]
 
     return ordered.select("tree", "id", "label", *SKETCH).mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _alike(left: str, right: str, least: int) -> Column:
-    """Whether two sketches agree in ``least`` bytes or more."""
-    def differing(x: Column) -> Column:
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+class _Links:
+    """Confirmed links of a few documents, as many as it takes to connect them."""
+
+    def __init__(self, ids: np.ndarray):
+        self.leader = {x: x for x in ids.tolist()}
+        self.pairs: list[tuple[int, int]] = []
+
+    def top(self, x: int) -> int:
+        while self.leader[x] != x:
+            self.leader[x] = x = self.leader[self.leader[x]]
+        return x
 
-    lanes = [differing(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in SKETCH]
-    return reduce(lambda a, b: a + b, lanes) <= HASHES - least
+    def add(self, x: int, y: int) -> None:
+        a, b = self.top(x), self.top(y)
+        if a != b:
+            self.leader[max(a, b)] = min(a, b)
+            self.pairs.append((x, y))
 
 
-def _strangers(forest: DataFrame, found: DataFrame, depth: int, least: int, crowd: int) -> DataFrame:
-    """Pairs of a region that the links so far leave in different components.
+def confirmed_links(left: list[np.ndarray], left_ids: np.ndarray, right: list[np.ndarray], right_ids: np.ndarray,
+                    percent: int) -> list[tuple[int, int]]:
+    """Links between two lists of full shingle sets, without redundant ones.
 
-    Within each region only members outside its largest component meet the
-    others, so a large group of copies doesn't meet itself.  A region with more
-    than ``crowd`` such members is split by the next hash, down to the longest
-    prefix, where all of them are compared however many they are.
+    Counts each set's common elements with all sets of the other list at once,
+    through an index from elements to the sets that hold them.
     """
-    members = (forest.join(found.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    members, pairs = stored(members, "forest"), None
-    for length in range(depth, LONGEST_PREFIX + 1):
-        region = members.withColumn("region", F.xxhash64("tree", F.substring("label", 1, 2 * length)))
-        sizes = region.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed = stored(sizes.groupBy("region").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                                   (F.sum("n") - F.max("n")).alias("others")).where("others > 0"), "regions")
-        crowded = F.lit(False) if length == LONGEST_PREFIX else F.col("others") > crowd
-        rows = region.join(mixed.where(~crowded), "region").select("region", "id", "component", "main", *SKETCH)
-        left, right = rows.where("component != main").alias("l"), rows.alias("r")
-        met = left.join(right, (F.col("l.region") == F.col("r.region")) & (F.col("l.component") != F.col("r.component"))
-                        & ((F.col("r.component") == F.col("r.main")) | (F.col("l.id") < F.col("r.id"))) & _alike("l", "r", least))
-        met = met.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
-        pairs = met if pairs is None else pairs.unionByName(met)
-        dense = mixed.where(crowded)
-        if dense.isEmpty():
-            break
-        members = region.join(dense.select("region"), "region", "left_semi").drop("region")
-    return pairs.distinct()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    links = _Links(np.r_[left_ids, right_ids])
+    sizes = np.array([len(x) for x in right])
+    values, owners = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    for x, own in zip(left, left_ids.tolist()):
+        first, last = np.searchsorted(values, x, "left"), np.searchsorted(values, x, "right")
+        n = last - first
+        held = owners[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        both = np.bincount(held, minlength=len(right))
+        for j in np.flatnonzero(100 * both >= percent * (len(x) + sizes - both)).tolist():
+            links.add(own, int(right_ids[j]))
+    return links.pairs
+
+
+def _links_within(families: DataFrame, texts: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+    """Confirmed links inside each family, found block against block.
+
+    ``families`` holds (id, family, n).  A family's documents are dealt into
+    blocks of about ``block_shingles``; every two blocks meet in one row, so a
+    large family spreads over many tasks and its pairs are never listed.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    dealt = stored(families.join(sizes, "family")
+                   .select("id", "family", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")), "families")
+    wanted = F.broadcast(dealt) if dealt.count() <= BROADCAST_ROWS else dealt
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingler(t.as_py()).tobytes() for t in part.column(1)], pa.binary())], names=["id", "shingles"])
-
-    sets = stored(texts.join(ids, "id", "left_semi").mapInArrow(shingled, "id bigint, shingles binary").dropDuplicates(["id"]), "shingles")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                sets = pa.array([shingler(t.as_py()).tobytes() for t in part.column(4)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], sets], names=["id", "family", "blocks", "block", "shingles"])
+
+    # Of rows that repeat an id, the classes know only the id: all texts count.
+    sets = (texts.join(wanted, "id").select("id", "family", "blocks", "block", "text")
+            .mapInArrow(shingled, "id bigint, family bigint, blocks int, block int, shingles binary"))
+    blocks = stored(sets.where(F.octet_length("shingles") > 0).groupBy("family", "blocks", "block")
+                    .agg(F.collect_list("id").alias("ids"), F.collect_list("shingles").alias("sets")), "family-blocks")
+    others = blocks.where("block + 1 < blocks").select("family", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)).alias("block"),
+                                                       F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
+    meetings = (blocks.select("ids", "sets", F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
+                .unionByName(blocks.join(others, ["family", "block"]).select("ids", "sets", "other_ids", "other_sets")))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            pairs = []
+            for ids, sets, other_ids, other_sets in zip(*batch.columns):
+                left, right = ([np.frombuffer(s.as_buffer(), np.uint64) for s in x.values] for x in (sets, other_sets))
+                pairs += confirmed_links(left, ids.values.to_numpy(), right, other_ids.values.to_numpy(), percent)
+            a, b = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
-    return stored(full.mapInArrow(compare, "a bigint, b bigint"), "confirmed")
+    return meetings.mapInArrow(link, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-                    depth: int = 3, crowd: int = 200) -> DataFrame:
+                    depth: int = 3, block_shingles: int = 200_000) -> DataFrame:
     """The group of near-duplicates that every row of ``docs`` belongs to.
 
     Two documents are linked if their sets of ``words``-word shingles have at
@@ -212,27 +239,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     texts = docs.select(column(id_col).cast("bigint").alias("id"), text_or_empty(text_col).alias("text"))
     sketches = stored(_sketches(texts, words), "sketches")
     classes = (sketches.where("id IS NOT NULL AND key IS NOT NULL").groupBy("key")
-               .agg(F.min(F.struct("id", "labels", *SKETCH)).alias("c")).select("key", "c.*"))
+               .agg(F.min(F.struct("id", "n", "labels", *SKETCH)).alias("c")).select("key", "c.*"))
     classes = stored(classes, "classes")
     twice = F.concat("labels", "labels")
     forest = (classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
               .select("tree", "id", twice.substr(F.col("tree") * (2 * HASHES // TREES) + 1, F.lit(2 * LONGEST_PREFIX)).alias("label"), *SKETCH))
-    # Four standard errors below the threshold; the full sets decide.
+    # Four standard errors below the threshold: nothing is decided here.
     share = percent / 100
     least = int(HASHES * (share - 4 * (share * (1 - share) / HASHES) ** 0.5))
-    first = stored(_neighbours(forest, depth, least), "neighbours")
-    found = stored(connected_components(_confirmed(first, texts, words, percent)), "components")
-    second = stored(_strangers(forest, found, depth, least, crowd), "strangers")
-    more = _confirmed(second, texts, words, percent)
-    ends = found.withColumnRenamed("component", "c")
-    merged = connected_components(
-        more.join(ends.withColumnRenamed("node", "a").withColumnRenamed("c", "x"), "a", "left")
-        .join(ends.withColumnRenamed("node", "b").withColumnRenamed("c", "y"), "b", "left")
-        .select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
-    moved = merged.select(F.col("node").alias("c"), F.col("component").alias("joined"))
-    groups = (classes.select("key", F.col("id").alias("node")).join(found, "node", "left")
-              .select("key", F.coalesce("component", "node").alias("c")).join(moved, "c", "left")
-              .select("key", F.coalesce("joined", "c").alias("component_id")))
+    kin = connected_components(_kin(forest, depth, least)).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    links = _links_within(kin.join(classes.select("id", "n"), "id"), texts, words, percent, block_shingles)
+    groups = (classes.select("key", "id").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+              .select("key", F.coalesce("component", "id").alias("component_id")))
     component = F.coalesce("component_id", "id")
     return (sketches.select("id", "n", "key").join(groups, "key", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
