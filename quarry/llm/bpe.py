@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,15 +56,23 @@ class Codec:
         spec = json.loads(vocabulary)
         byte_of = _byte_characters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
-                 if token not in self.special}
-        self._fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._exact = Tokenizer.from_str(vocabulary)
-        self._exact.no_truncation()
-        self._exact.no_padding()
-        self._bytes = {i: token for token, i in ranks.items()} | {i: t.encode() for t, i in self.special.items()}
+        self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()
+                       if token not in self.special} | {i: t.encode() for t, i in self.special.items()}
+        self._vocabulary = vocabulary
         self._marks = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
 
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        ranks = {token: i for i, token in self._bytes.items() if i not in self.special.values()}
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _exact(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if _RARE.search(text) or self._marks.search(text):
             return self._exact.encode(text, add_special_tokens=False).ids
@@ -128,7 +137,7 @@ def join_chunks(left: str, left_ids: list[int], right: str, right_ids: list[int]
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers chunks up to ``cache_chars``."""
 
-    def __init__(self, encode: Callable[[str], list[int]], mean_words: int = 128, cache_chars: int = 16_000_000):
+    def __init__(self, encode: Callable[[str], list[int]], mean_words: int = 128, cache_chars: int = 4_000_000):
         self.encode, self.mean_words, self.cache_chars = encode, mean_words, cache_chars
         self.known: dict[str, list[int]] = {}
         self.held = 0
