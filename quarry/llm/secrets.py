@@ -8,7 +8,9 @@ here is built-in Spark functions; no text leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import column, stored, text_or_empty
@@ -25,6 +27,10 @@ HEX = r"[0-9a-f]{16,}"
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9_]{8,}"
 
+#: Characters that the models know, and the weight, in samples, of how common each is.
+ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
+BACK_OFF = 8.0
+
 _SPANS = "CAST(array() AS array<struct<start:int,rank:int,end:int,value:string>>)"
 
 
@@ -60,15 +66,22 @@ def _steps(strings: DataFrame, *keep: str) -> DataFrame:
 def markov_ratios(samples: DataFrame) -> DataFrame:
     """Log-likelihood ratio of each character step: (here, next, ratio).
 
-    ``samples`` holds ``value`` and whether it is ``random``.  Steps count half
-    more than seen, so that new ones stay possible.  The table is bounded by the
-    square of the alphabet; steps that no sample has are missing and count as 0.
+    ``samples`` holds ``value`` and whether it is ``random``.  Each model mixes
+    what follows a character with how common the next one is at all, so steps
+    that no sample has are judged too.  The table is the square of the alphabet.
     """
     counts = _steps(samples, "random").groupBy("here", "next").agg(
         F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o"))
-    totals = counts.groupBy("here").agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
-    chance = lambda n, total: (F.col(n) + 0.5) / (F.col(total) + 0.5 * 64)
-    return counts.join(totals, "here").select("here", "next", (F.ln(chance("r", "all_r")) - F.ln(chance("o", "all_o"))).alias("ratio"))
+    letters = F.array(*map(F.lit, ALPHABET))
+    steps = (samples.sparkSession.range(1).select(F.explode(letters).alias("here"))
+             .select("here", F.explode(letters).alias("next")).join(counts, ["here", "next"], "left").fillna(0, ["r", "o"]))
+
+    def chance(n: str) -> Column:
+        total = lambda *by: F.sum(n).over(Window.partitionBy(*by))
+        common = (total("next") + 0.5) / (total(F.lit(0)) + 0.5 * len(ALPHABET))
+        return (F.col(n) + BACK_OFF * common) / (total("here") + BACK_OFF)
+
+    return steps.select("here", "next", (F.ln(chance("r")) - F.ln(chance("o"))).alias("ratio"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 2_000,
@@ -83,7 +96,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     The models learn random strings from the values that the three patterns find
     in the whole corpus, and ordinary ones from the words of ``sample_docs``
-    documents, chosen by a hash of the id.  Without any secrets to learn from,
+    documents, chosen by a hash of the id; words with two or more digits may be
+    secrets themselves and teach nothing.  Without any secrets to learn from,
     nothing is called random.  Null texts count as empty; each input row gives
     one row, repeated ids included.
     """
@@ -100,7 +114,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .orderBy(F.xxhash64("id")).limit(sample_docs))
     words = (docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(F.broadcast(sample), "id")
              .select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value"))
-             .where(~F.col("value").rlike(f"{HEX}|{ACCESS}|[0-9].*[0-9].*[0-9]")).withColumn("random", F.lit(False)))
+             .where(~F.col("value").rlike(f"{HEX}|{ACCESS}|[0-9].*[0-9]")).withColumn("random", F.lit(False)))
     ratios = stored(markov_ratios(secrets.unionByName(words)), "markov-ratios")
 
     apart = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
