@@ -67,7 +67,7 @@ def split_words(line: Column | str, tokenizer: str = "whitespace",
 
 def word_count(line: Column | str, tokenizer: str = "whitespace") -> Column:
     """Number of words in a line; null for a null line."""
-    return F.size(split_words(line, tokenizer))
+    return F.array_size(split_words(line, tokenizer))
 
 
 def empty_pieces(line: Column | str, tokenizer: str, mode: str) -> Column:

@@ -107,8 +107,14 @@ def addressed(flows: DataFrame) -> DataFrame:
 
 def window_pair_counts(flows: DataFrame, size: str = TWO_MINUTES,
                        slide: str | None = MINUTE) -> DataFrame:
-    """Flows per directed (src, dst) pair and window."""
-    agg = (addressed(flows)
+    """Flows per directed (src, dst) pair and window.
+
+    The filter also looks at the event time, which keeps it above a stream's
+    watermark: flows without an address still move the watermark on.
+    """
+    complete = F.when(F.col("event_time").isNotNull(),
+                      F.col("src").isNotNull() & F.col("dst").isNotNull())
+    agg = (flows.where(complete)
            .groupBy(window_col(size, slide).alias("window"), "src", "dst")
            .agg(F.count(F.lit(1)).alias("flows")))
     return _flatten(agg, "src", "dst", "flows")

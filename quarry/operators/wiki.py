@@ -103,7 +103,7 @@ FLAT_COLUMNS = ["page_id", "title", "revision_id", "revision_ts", "contributor_i
 
 def minor_revision_count(pages: DataFrame, revision_col: str = "revision") -> DataFrame:
     """``n``: revisions whose ``minor`` is present, over all page rows."""
-    per_row = F.size(F.filter(F.col(revision_col), lambda r: r["minor"].isNotNull()))
+    per_row = F.array_size(F.filter(F.col(revision_col), lambda r: r["minor"].isNotNull()))
     return pages.agg(F.coalesce(F.sum(per_row), F.lit(0)).cast("bigint").alias("n"))
 
 
@@ -227,44 +227,11 @@ def unparsable_revision_times(revisions: DataFrame) -> DataFrame:
             .select("page_id", "revision_id", "raw_timestamp"))
 
 
-NEWEST_MAX_CUT = 1_000_000
-
-
-def newest_revisions(revisions: DataFrame, k: int = 100, oversample: int = 10,
-                     max_cut: int = NEWEST_MAX_CUT) -> DataFrame:
-    """The ``k`` newest distinct (page, revision, time) triples.
-
-    Deduplicating every triple would shuffle all revisions.  Instead the
-    ``k * oversample`` newest rows are found with a bounded per-partition
-    top-k; only rows at or above the last of them are deduplicated.  If those
-    hold at least ``k`` distinct triples the answer is among them (every
-    triple below the cut ranks after all of them); otherwise the cut is
-    widened tenfold and the step repeated.  The cut rows go to the driver,
-    so past ``max_cut`` rows the job deduplicates everything instead (still
-    exact, fully distributed).
-    """
-    triples = (revisions.where(F.col("revision_ts").isNotNull())
-               .select("page_id", "revision_id", "revision_ts"))
-    order = [F.desc("revision_ts"), F.desc("revision_id"), F.desc("page_id")]
-    depth = k * oversample
-    while True:
-        if depth > max_cut:
-            return triples.distinct().orderBy(*order).limit(k)
-        cut = triples.orderBy(*order).limit(depth).collect()
-        if len(cut) < depth:
-            kept = triples  # fewer rows than the cut: all of them take part
-        else:
-            ts, rid, pid = cut[-1]["revision_ts"], cut[-1]["revision_id"], cut[-1]["page_id"]
-            at_or_above = ((F.col("revision_ts") > F.lit(ts))
-                           | ((F.col("revision_ts") == F.lit(ts))
-                              & ((F.col("revision_id") > F.lit(rid))
-                                 | ((F.col("revision_id") == F.lit(rid))
-                                    & (F.col("page_id") >= F.lit(pid))))))
-            kept = triples.where(at_or_above)
-        distinct = kept.distinct()
-        if len(cut) < depth or distinct.count() >= k:
-            return distinct.orderBy(*order).limit(k)
-        depth *= 10
+def newest_revisions(revisions: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` newest distinct (page, revision, time) triples."""
+    return (revisions.where(F.col("revision_ts").isNotNull())
+            .select("page_id", "revision_id", "revision_ts").distinct()
+            .orderBy(F.desc("revision_ts"), F.desc("revision_id"), F.desc("page_id")).limit(k))
 
 
 def revisions_per_month(revisions: DataFrame) -> DataFrame:

@@ -123,14 +123,14 @@ def empty_token_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def word_lookup(stored_counts: DataFrame, words: Iterable[str]) -> DataFrame:
     """Exact counts of the requested words (0 when absent), one row each.
 
-    The request list is small by nature (it is typed by a user), so it is the
-    broadcast side; the ``isin`` filter is pushed into the stored counts scan.
+    The ``isin`` filter is pushed into the stored counts scan, so what it finds
+    has at most one row for each requested word and is the broadcast side.
     """
     wanted = sorted(set(words))
     spark = stored_counts.sparkSession
     requested = spark.createDataFrame([(w,) for w in wanted], "word string")
     found = stored_counts.where(F.col("word").isin(wanted)).select("word", "count")
-    return (F.broadcast(requested).join(found, "word", "left")
+    return (requested.join(F.broadcast(found), "word", "left")
             .select("word", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
@@ -216,15 +216,6 @@ def format_word_lines(counts: DataFrame, style: str = "space") -> DataFrame:
     return counts.select(F.concat_ws(sep, "word", F.col("count").cast("string")).alias("value"))
 
 
-def word_count_table_sql(docs_table: str, tokenizer: str = "non_word") -> str:
-    """SQL that counts every word of a one-column text table."""
-    from quarry.functions.text import tokenizer_pattern
-    pattern = tokenizer_pattern(tokenizer).replace("\\", "\\\\")
-    return (f"SELECT word, count(*) AS count FROM ("
-            f"SELECT explode(split(line, '{pattern}')) AS word FROM {docs_table}) w "
-            f"WHERE word <> '' GROUP BY word")
-
-
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select("word", F.col("count").cast("bigint").alias("count"))
 
@@ -233,5 +224,5 @@ __all__ = [
     "approx_top_words", "approx_vocabulary_size", "empty_token_counts",
     "file_line_stats", "lines_containing", "read_counts", "repeated_line_texts",
     "sorted_vocabulary", "tokenize", "top_long_words", "top_words", "top_words_per_file",
-    "word_count_table_sql", "word_counts", "word_lookup",
+    "word_counts", "word_lookup",
 ]

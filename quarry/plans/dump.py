@@ -65,7 +65,7 @@ def minor_marker_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _minor_in_page() -> F.Column:
-    return F.size(F.filter(F.col("page.revision"), lambda r: r["minor"].isNotNull()))
+    return F.array_size(F.filter(F.col("page.revision"), lambda r: r["minor"].isNotNull()))
 
 
 def count_minor_revisions_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def few_link_pages_from_dump(spark: SparkSession, data_dir: str, max_links: int
     fields = ("id", "timestamp", "contributor.id", "minor", "text")
     latest = WK.latest_revisions(well_formed_pages(spark, data_dir, fields), page_struct="page")
     found = materialize(WK.pages_with_few_links(latest, max_links), f"{work}/rows")
-    write_csv_single(found.orderBy("page_id"), export_path or f"{work}/csv")
+    write_csv_single(found, export_path or f"{work}/csv", "page_id")
     report_count(found, "dump pages with at most %d links" % max_links)
     return found
 

@@ -74,7 +74,7 @@ def pages_with_few_links(spark: SparkSession, data_dir: str, max_links: int = 5,
         WK.pages_with_few_links(WK.latest_revisions(pages(spark, data_dir, LINK_FIELDS)),
                                 max_links),
         f"{work}/rows")
-    write_csv_single(found.orderBy("page_id"), export_path or f"{work}/csv")
+    write_csv_single(found, export_path or f"{work}/csv", "page_id")
     report_count(found, "pages with at most %d links" % max_links)
     return found
 
@@ -105,8 +105,8 @@ def _export_repeat_revisions(spark: SparkSession, revs: DataFrame, min_revisions
         revs.select("contributor_id", "revision_id", "username", "revision_ts"), min_revisions)
     stored = materialize(rows, f"{work}/rows")
     ordered = stored.orderBy(*WK.contributor_history_order())
-    write_csv_single(ordered.select("contributor_id", "revision_id", "username"),
-                     export_path or f"{work}/csv")
+    write_csv_single(stored, export_path or f"{work}/csv", *WK.contributor_history_order(),
+                     columns=["contributor_id", "revision_id", "username"])
     return ordered.select("contributor_id", "revision_id", "username")
 
 

@@ -18,7 +18,7 @@ from quarry.operators import words as W
 from quarry.session import work_path
 from quarry.sources.sinks import materialize, write_word_lookup
 from quarry.sources.tables import (
-    external_text_table, load_text_table, read_table, scratch_database,
+    external_text_table, load_text_table, read_table, save_word_counts, scratch_database,
 )
 
 DEFAULT_LOOKUP_WORDS = ("the", "The", "of", "quot", "amp", "no_such_word")
@@ -117,8 +117,7 @@ def _stored_count_report(spark: SparkSession, data_dir: str, k: int,
     lines = corpus(spark, data_dir).select("line")
     with scratch_database(spark, f"{work}/db") as db:
         load_text_table(spark, lines, f"{db}.docs")
-        spark.sql(f"CREATE TABLE {db}.word_count USING parquet AS "
-                  + W.word_count_table_sql(f"{db}.docs", "non_word"))
+        save_word_counts(W.word_counts(spark.table(f"{db}.docs"), "non_word"), f"{db}.word_count")
         counts = W.read_counts(spark, f"{db}.word_count")
         if longer_than is None:
             top = W.top_words(counts, k)
@@ -149,7 +148,7 @@ def top_words_external_table(spark: SparkSession, text_dir: str, k: int = 100) -
     work = work_path(spark, "external_table")
     with scratch_database(spark, f"{work}/db") as db:
         external_text_table(spark, f"{db}.docs", text_dir)
-        counts = spark.sql(W.word_count_table_sql(f"{db}.docs", "non_word"))
+        counts = W.word_counts(spark.table(f"{db}.docs"), "non_word")
         return materialize(W.top_words(counts, k), f"{work}/result")
 
 

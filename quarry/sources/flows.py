@@ -31,10 +31,10 @@ CSV_OPTIONS = {
 # On read, an unquoted empty field is handed over as the null marker and a
 # quoted empty field as the empty string.  The marker is a control-character
 # string that never occurs as a whole field, so only unquoted empty fields
-# become null.
+# become null.  Fields may hold line breaks, so a record may span lines.
 NULL_MARKER = "\u0001null\u0001"
 
-READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": NULL_MARKER,
+READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": NULL_MARKER, "multiLine": "true",
                 "emptyValue": ""}
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("quarry")
@@ -26,13 +26,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_csv_single(df: DataFrame, path: str) -> None:
-    """One CSV part file with a header, keeping the row order of ``df``.
+def write_csv_single(df: DataFrame, path: str, *order: Column | str,
+                     columns: list[str] | None = None) -> None:
+    """One CSV part file with a header, sorted by ``order``; all ``columns`` by default.
 
-    The sort (if any) runs distributed; only the final write is one task, as
-    a single output file requires.  Meant for report-sized results.
+    One task sorts and writes all rows, as a single file requires; the sort
+    spills to disk where memory runs short.  Meant for report-sized results.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order)
+    ordered.select(columns or df.columns).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

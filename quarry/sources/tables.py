@@ -21,10 +21,10 @@ def table_path(data_dir: str, name: str) -> str:
 def table_glob(data_dir: str, name: str) -> str:
     """A path pattern for a stored table that a streaming file source accepts.
 
-    A stream source needs a folder or a glob; the pattern matches the table
-    whether it is stored as a single file or as a folder of part files.
+    A stream source needs a folder or a glob; the pattern matches exactly the
+    table's path, be it a single file or a folder of part files.
     """
-    return f"{table_path(data_dir, name)}*"
+    return f"{table_path(data_dir, name)[:-1]}[t]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,9 +19,7 @@ Output modes:
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +29,7 @@ from quarry.functions.times import parse_export_time
 from quarry.operators import flows as FL
 from quarry.operators import packets as PK
 from quarry.plans.flows import PACKET_FIELDS_SQL, PACKET_FLOWS_SQL
-from quarry.session import checkpoint_root, make_dirs, work_path
+from quarry.session import make_dirs, work_path
 from quarry.sources.flows import (
     CSV_OPTIONS, FLOW_SCHEMA, read_flow_csv, read_flow_csv_stream,
 )
@@ -72,34 +70,12 @@ def land_flow_files(spark: SparkSession, data_dir: str,
     return read_flow_csv(spark, f"{work}/landing")
 
 
-_LANDING_LOCKS: dict[str, threading.Lock] = {}
-_LANDING_LOCKS_GUARD = threading.Lock()
-
-
-def _landing_lock(folder: str) -> threading.Lock:
-    with _LANDING_LOCKS_GUARD:
-        return _LANDING_LOCKS.setdefault(folder, threading.Lock())
-
-
-def shared_landing(spark: SparkSession, data_dir: str, table: str, max_records: int) -> str:
-    """The landing folder shared by every stream over one source table.
-
-    One landing (and its checkpoint) feeds all the streaming queries, as a
-    live ingestion would; landing again only adds input that arrived since.
-    """
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{table}|{max_records}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/quarry/landing/{table}-{key}"
-
-
 def _landed_flow_stream(spark: SparkSession, data_dir: str,
                         max_records: int = LANDING_MAX_RECORDS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    landing = shared_landing(spark, data_dir, "flow_records", max_records)
-    # Jobs started from several threads take turns: one landing query per
-    # checkpoint may run at a time.
-    with _landing_lock(landing):
-        land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint",
-                          max_records)
+    # A fresh landing for each run: the stored table may have been rewritten.
+    landing = work_path(spark, "landing")
+    land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint", max_records)
     raw = read_flow_csv_stream(spark, f"{landing}/files", max_files_per_trigger)
     return FL.typed_flows(raw)
 

@@ -119,12 +119,16 @@ def run_complete_with_restart(stream: DataFrame, out_path: str,
     return read_result(spark, out_path, stream), rows
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def read_result(spark: SparkSession, out_path: str, like: DataFrame) -> DataFrame:
     """The stored result, or an empty frame with the stream's schema."""
-    try:
-        return spark.read.parquet(out_path)
-    except Exception:  # no trigger ran: the input was empty
+    if not _exists(spark, out_path):  # no trigger ran: the input was empty
         return _empty_like(spark, like)
+    return spark.read.parquet(out_path)
 
 
 def batch_sink(out_path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -174,11 +178,10 @@ def run_keyed_batches(stream: DataFrame, out_path: str, checkpoint: str,
 
 def read_batches(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
     """All stored micro-batch outputs with their ``batch`` id column."""
-    try:
-        return spark.read.parquet(out_path)
-    except Exception:  # no batch has produced output yet
+    if not _exists(spark, out_path):  # no batch has produced output yet
         return spark.createDataFrame(
             [], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
+    return spark.read.parquet(out_path)
 
 
 STAGED_ROWS_PER_FILE = 1_000_000

@@ -268,3 +268,37 @@ def test_live_packet_batches(spark, sf_dir, tmp_path):
     folder = tmp_path / "table"
     few.write.parquet(str(folder / "flow_packets.parquet"))
     assert sorted(live) == sorted(rows(S.per_batch_octet_stats(spark, str(folder))))
+
+
+def _flow(seq, export, start, src, dst, octets, last="x"):
+    """A made-up flow record; ``export`` and ``start`` are minutes of one day."""
+    row = [None] * 30
+    row[0], row[1] = str(seq), f"2024-01-01 {export // 60:02d}:{export % 60:02d}:00"
+    row[3], row[9], row[10], row[15], row[29] = str(1704067200000 + start * 60_000), src, dst, octets, last
+    return tuple(row)
+
+
+def _store_flows(spark, folder, rows):
+    (spark.createDataFrame(rows, ", ".join(f"_c{i} string" for i in range(30))).coalesce(1)
+     .write.mode("overwrite").parquet(f"{folder}/flow_records.parquet"))
+
+
+def test_streams_answer_from_the_current_table(spark, tmp_path):
+    folder = str(tmp_path)
+    for octets in ("500", "900"):
+        _store_flows(spark, folder, [_flow(1, 5, 5, "a", "b", octets)])
+        # A copy beside the table is not part of it.
+        spark.read.parquet(f"{folder}/flow_records.parquet").write.mode("overwrite").parquet(f"{folder}/flow_records.parquet.old")
+        assert [r.max_octets for r in S.window_max_octets(spark, folder).collect()] == [int(octets)]
+
+
+def test_landing_keeps_line_breaks(spark, tmp_path):
+    rows = [_flow(i, 5, 5, "a", "b", "1", text) for i, text in enumerate(["x\ny", 'q"\\', "", "plain", None])]
+    _store_flows(spark, str(tmp_path), rows)
+    assert sorted(map(tuple, S.land_flow_files(spark, str(tmp_path)).collect()), key=lambda r: r[0]) == rows
+
+
+def test_flows_without_address_move_the_watermark(spark, tmp_path):
+    rows = [_flow(1, 1, 1, "a", "b", "1"), _flow(2, 1, 1, "a", "b", "1"), _flow(3, 30, 30, "a", None, "1"), _flow(4, 31, 31, "a", None, "1")]
+    _store_flows(spark, str(tmp_path), rows)
+    assert len(S.repeated_pairs_append(spark, str(tmp_path)).collect()) == 2

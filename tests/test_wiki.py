@@ -129,11 +129,9 @@ def test_newest_revisions_with_heavy_duplication(spark):
     data = [(1, 100, base + dt.timedelta(days=30))] * 50
     data += [(i, i, base + dt.timedelta(days=i % 29)) for i in range(2, 40)]
     revs = spark.createDataFrame(data, "page_id bigint, revision_id bigint, revision_ts timestamp")
-    got = [tuple(r) for r in WK.newest_revisions(revs, k=5, oversample=2).collect()]
+    got = [tuple(r) for r in WK.newest_revisions(revs, k=5).collect()]
     expected = sorted(set(data), key=lambda r: (r[2], r[1], r[0]), reverse=True)[:5]
     assert got == expected
-    capped = [tuple(r) for r in WK.newest_revisions(revs, k=5, oversample=2, max_cut=5).collect()]
-    assert capped == expected
 
 
 def test_sessions_cross_hour_buckets(spark):
