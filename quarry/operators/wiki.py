@@ -112,11 +112,12 @@ def latest_revisions(pages: DataFrame, page_struct: str | None = None) -> DataFr
 
     Latest means greatest strict timestamp, unreadable ones ranking lowest,
     ties broken by the greatest revision id.  The choice within a page row is
-    an array expression; copies of a page row then collapse in one shuffle on
+    an array expression, and so is the count of links in the chosen text: no
+    text leaves its row.  Copies of a page row then collapse in one shuffle on
     the page id with map-side partial aggregation.
 
     Columns: ``page_id, title, revision_id, revision_ts, contributor_id,
-    is_minor, text``.
+    is_minor, link_count`` (null without a text).
     """
     prefix = f"{page_struct}." if page_struct else ""
     element = _revision_type(pages, prefix)
@@ -130,10 +131,18 @@ def latest_revisions(pages: DataFrame, page_struct: str | None = None) -> DataFr
             F.nullif(_field(r, element, "text", "string"), F.lit("")).alias("text"),
         )
 
+    def summary(r: Column) -> Column:
+        return F.struct(r["ts"].alias("ts"), r["rid"].alias("rid"), r["cid"].alias("cid"),
+                        r["minor"].alias("minor"),
+                        count_occurrences(r["text"], LINK_NEEDLE).alias("links"))
+
+    # The one-element array lets ``summary`` use the chosen revision without
+    # choosing it again for every field.
+    latest = F.array(F.array_max(F.transform(_page_col(prefix, "revision"), key)))
     per_row = pages.select(
         _page_col(prefix, "id").alias("page_id"),
         F.struct(
-            F.array_max(F.transform(_page_col(prefix, "revision"), key)).alias("rev"),
+            F.transform(latest, summary)[0].alias("rev"),
             _page_col(prefix, "title").alias("title"),
         ).alias("best"),
     ).where(F.col("page_id").isNotNull())
@@ -145,7 +154,7 @@ def latest_revisions(pages: DataFrame, page_struct: str | None = None) -> DataFr
         F.col("best.rev.ts").alias("revision_ts"),
         F.col("best.rev.cid").alias("contributor_id"),
         F.col("best.rev.minor").alias("is_minor"),
-        F.col("best.rev.text").alias("text"),
+        F.col("best.rev.links").alias("link_count"),
     )
 
 
@@ -156,15 +165,13 @@ def with_link_count(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 def pages_with_few_links(latest: DataFrame, max_links: int = 5) -> DataFrame:
     """Pages whose latest text has at most ``max_links`` links (text required)."""
-    return (with_link_count(latest)
-            .where(F.col("link_count") <= max_links)
+    return (latest.where(F.col("link_count") <= max_links)
             .select("page_id", "title", "link_count"))
 
 
 def link_count_histogram(latest: DataFrame) -> DataFrame:
     """Number of pages per link count of their latest revision text."""
-    return (with_link_count(latest)
-            .where(F.col("link_count").isNotNull())
+    return (latest.where(F.col("link_count").isNotNull())
             .groupBy("link_count").agg(F.count(F.lit(1)).alias("pages")))
 
 
@@ -195,6 +202,23 @@ def revisions_of_repeat_contributors(revisions: DataFrame, min_revisions: int =
     return registered(revisions).join(ids, "contributor_id", "left_semi")
 
 
+def repeat_contributor_timeline(revisions: DataFrame, work_dir: str,
+                                min_revisions: int = 2) -> DataFrame:
+    """Distinct ``contributor_id, revision_id, revision_ts`` of contributors
+    with at least ``min_revisions`` revisions, repeats counted.
+
+    Repeats are counted away first, on the whole triple, so a very active
+    account is spread over all tasks.  The counts are stored once under
+    ``work_dir``; they tell who qualifies and hold the rows to return.
+    """
+    triple = ["contributor_id", "revision_id", "revision_ts"]
+    counted = materialize(registered(revisions).groupBy(*triple)
+                          .agg(F.count(F.lit(1)).alias("n")), f"{work_dir}/counted")
+    ids = (counted.groupBy("contributor_id").agg(F.sum("n").alias("n"))
+           .where(F.col("n") >= min_revisions).select("contributor_id"))
+    return counted.join(ids, "contributor_id", "left_semi").select(*triple)
+
+
 def contributor_history_order() -> list[Column]:
     """Contributor ascending, newest first (unreadable times last), then id."""
     return [F.asc("contributor_id"), F.desc_nulls_last("revision_ts"),

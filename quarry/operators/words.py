@@ -7,12 +7,11 @@ partition's words before the shuffle, so a handful of very frequent words
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.text import (
     TOKENIZERS, contains_literal, empty_pieces, is_blank, split_words, word_count,
@@ -58,10 +57,14 @@ def sorted_vocabulary(counts: DataFrame, work_dir: str) -> DataFrame:
 
 def top_words_per_file(lines: DataFrame, k: int = 10, tokenizer: str = "whitespace",
                        file_col: str = "source_file") -> DataFrame:
-    """The ``k`` most frequent words of every file, with their rank."""
+    """The ``k`` most frequent words of every file, with their rank.
+
+    Every task keeps only its own top ``k`` of a file before the ranking
+    shuffle, so one huge file does not burden the task that ranks it.
+    """
     counts = (tokenize(lines, tokenizer, keep=[file_col])
               .groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("count")))
-    top = top_k_per_group(counts, [file_col], k, word_order(), salt_col="word")
+    top = top_k_per_group(counts, [file_col], k, word_order())
     return top.select(file_col, "rank", "word", "count")
 
 
@@ -142,47 +145,18 @@ def approx_vocabulary_size(lines: DataFrame, tokenizer: str = "whitespace",
                  .alias("approx_distinct_words")))
 
 
-def _local_heavy_words(epsilon: float, compact_every: int = 1_000_000):
-    """Per-partition word counts, keeping words above ``epsilon`` of the total."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.Series] = []
-        pending = 0
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            vc = batch["word"].value_counts(sort=False)
-            parts.append(vc)
-            pending += len(vc)
-            if pending > compact_every and len(parts) > 1:
-                parts = [pd.concat(parts).groupby(level=0).sum()]
-                pending = len(parts[0])
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        kept = counts[counts > epsilon * total]
-        yield pd.DataFrame({"word": kept.index.astype(object),
-                            "est": kept.to_numpy(dtype="int64")})
-    return run
-
-
 def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = 0.001,
                      tokenizer: str = "whitespace") -> DataFrame:
     """Approximate top-k words whose counts are off by at most ``epsilon * N``.
 
-    Each partition counts its own words and forwards only those above
-    ``epsilon`` times its word total (a mergeable frequency summary).  A word loses at most ``epsilon * N_p`` in each partition,
-    so every estimate lies in ``[c - epsilon*N, c]``.  Only the heavy words
-    are shuffled, not the whole vocabulary.
+    A frequent-items sketch per partition, merged into one: only the sketches
+    are shuffled, not the vocabulary.  The error of a sketch that tracks ``m``
+    items stays below ``3 N / m``, so ``10 / epsilon`` items are enough.
     """
-    words = tokenize(lines, tokenizer)
-    schema = T.StructType([
-        T.StructField("word", T.StringType()),
-        T.StructField("est", T.LongType()),
-    ])
-    summaries = words.mapInPandas(_local_heavy_words(epsilon), schema)
-    merged = (summaries
-              .groupBy("word").agg(F.sum("est").cast("bigint").alias("est_count")))
-    return top_k(merged, k, [F.desc("est_count"), F.asc("word")]).select("word", "est_count")
+    tracked = max(k, math.ceil(10 / epsilon))
+    top = tokenize(lines, tokenizer).agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return (top.select(F.inline("top").alias("word", "est_count"))
+            .orderBy(F.desc("est_count"), F.asc("word")))
 
 
 def word_pair_counts(lines: DataFrame, tokenizer: str = "whitespace",

@@ -101,9 +101,11 @@ def repeat_contributor_revisions(spark: SparkSession, data_dir: str, min_revisio
 def _export_repeat_revisions(spark: SparkSession, revs: DataFrame, min_revisions: int,
                              export_path: str | None, name: str) -> DataFrame:
     work = work_path(spark, name)
-    rows = WK.revisions_of_repeat_contributors(
-        revs.select("contributor_id", "revision_id", "username", "revision_ts"), min_revisions)
-    stored = materialize(rows, f"{work}/rows")
+    # Read (or parse) the source once: the counts and the rows both come from here.
+    narrow = materialize(
+        WK.registered(revs).select("contributor_id", "revision_id", "username", "revision_ts"),
+        f"{work}/revisions")
+    stored = materialize(WK.revisions_of_repeat_contributors(narrow, min_revisions), f"{work}/rows")
     ordered = stored.orderBy(*WK.contributor_history_order())
     write_csv_single(stored, export_path or f"{work}/csv", *WK.contributor_history_order(),
                      columns=["contributor_id", "revision_id", "username"])
@@ -118,10 +120,8 @@ def repeat_contributor_timeline(spark: SparkSession, data_dir: str, min_revision
     removed.  Exported as multi-part CSV with headers and counted.
     """
     work = work_path(spark, "repeat_contributor_timeline")
-    rows = (WK.revisions_of_repeat_contributors(
-        revisions(spark, data_dir, CONTRIBUTOR_FIELDS)
-        .select("contributor_id", "revision_id", "revision_ts"),
-        min_revisions).distinct())
+    rows = WK.repeat_contributor_timeline(
+        revisions(spark, data_dir, ("id", "timestamp", "contributor.id")), work, min_revisions)
     ordered = materialize(rows, f"{work}/rows").orderBy(*WK.contributor_history_order())
     write_csv(ordered, export_path or f"{work}/csv")
     report_count(ordered, "repeat contributor timeline rows")

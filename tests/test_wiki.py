@@ -156,3 +156,21 @@ def test_session_bucket_width_does_not_matter(spark, sf_dir):
     hourly = rows(WK.contributor_sessions(revs))
     assert_same_rows(rows(WK.contributor_sessions(revs, bucket_seconds=60)), hourly)
     assert_same_rows(rows(WK.contributor_sessions(revs, bucket_seconds=86_400)), hourly)
+
+
+def test_links_are_counted_before_the_shuffle(spark, sf_dir):
+    links = P.link_count_histogram(spark, sf_dir)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    # The plan reads from the result down to the scan.
+    assert plan.rindex("Exchange") < plan.index("replace(")
+
+
+def test_timeline_counts_repeats_and_returns_them_once(spark, tmp_path):
+    revs = WK.flatten_revisions(spark.createDataFrame(
+        [(1, "A", [_rev(1, "2020-01-01T00:00:00Z", 7, "u7")])] * 2
+        + [(2, "B", [_rev(2, "2020-01-01T00:00:00Z", 8, "u8")])], PAGE))
+    found = WK.repeat_contributor_timeline(revs, str(tmp_path))
+    assert [(r.contributor_id, r.revision_id) for r in found.collect()] == [(7, 1)]
+    # Nothing is grouped after the join by contributor.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")
