@@ -13,8 +13,8 @@ Output modes:
   minute per micro-batch, in the order they were exported, so the watermark
   drops late rows exactly as a live run would; state for windows behind the
   watermark is released.
-- per batch: no state between micro-batches; each batch's rows are stored
-  under its batch id so retries do not duplicate.
+- per batch: no state between micro-batches; each stores its sums under its
+  batch id, so retries do not duplicate, and reading adds them up.
 """
 
 from __future__ import annotations
@@ -34,11 +34,11 @@ from quarry.sources.flows import (
     CSV_OPTIONS, FLOW_SCHEMA, read_flow_csv, read_flow_csv_stream,
 )
 from quarry.sources.tables import read_table, table_glob
-from quarry.streaming.schemas import PACKET_VALIDITY, PER_BATCH_STATS
+from quarry.streaming.schemas import OCTET_PARTS, PACKET_VALIDITY
 from quarry.streaming.runner import (
-    batch_sink, epoch_minute, land_files, read_batches, read_result, replay_minutes,
-    STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart, run_streams,
-    stage_by_minute,
+    batch_sink, land_files, read_batches, read_result, replay_minutes,
+    STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart,
+    run_keyed_batches, run_streams, stage_by_minute,
 )
 
 log = logging.getLogger("quarry")
@@ -51,10 +51,10 @@ LANDING_MAX_RECORDS = 10_000
 # Landing.
 
 def land_flow_records(spark: SparkSession, data_dir: str, folder: str, checkpoint: str,
-                      max_records: int = LANDING_MAX_RECORDS) -> None:
-    """Land ``flow_records`` as CSV files of at most ``max_records`` records."""
+                      max_records: int | None = None, files: int | None = None) -> None:
+    """Land ``flow_records`` as CSV files (see ``land_files`` for their sizes)."""
     land_files(spark, table_glob(data_dir, "flow_records"), FLOW_SCHEMA, folder, checkpoint,
-               fmt="csv", max_records=max_records, options=CSV_OPTIONS)
+               fmt="csv", max_records=max_records, options=CSV_OPTIONS, files=files)
 
 
 def land_flow_files(spark: SparkSession, data_dir: str,
@@ -70,14 +70,21 @@ def land_flow_files(spark: SparkSession, data_dir: str,
     return read_flow_csv(spark, f"{work}/landing")
 
 
-def _landed_flow_stream(spark: SparkSession, data_dir: str,
-                        max_records: int = LANDING_MAX_RECORDS,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    # A fresh landing for each run: the stored table may have been rewritten.
+def _landing(spark: SparkSession, data_dir: str, files: int | None = None) -> str:
+    """A fresh landing for each run: the stored table may have been rewritten."""
     landing = work_path(spark, "landing")
-    land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint", max_records)
-    raw = read_flow_csv_stream(spark, f"{landing}/files", max_files_per_trigger)
-    return FL.typed_flows(raw)
+    land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint", files=files)
+    return f"{landing}/files"
+
+
+def watch_flows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The flows of CSV exports arriving in ``folder``, as a stream that any
+    operator of ``quarry.operators.flows`` takes."""
+    return FL.typed_flows(read_flow_csv_stream(spark, folder, max_files_per_trigger))
+
+
+def _landed_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch_flows(spark, _landing(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -133,32 +140,33 @@ def window_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                     "flows", "avg_octets", "max_octets"))
 
 
-def window_avg_octets_restart(spark: SparkSession, data_dir: str,
-                              files_per_trigger: int = 1,
-                              landing_max_records: int = 2_000) -> DataFrame:
+#: Files that a table is landed in for a run that stops between two of them.
+RESTART_FILES = 8
+
+
+def window_avg_octets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute average stream stopped after its first batch and
     restarted from its checkpoint; ends as an uninterrupted run does."""
-    result, _ = restart_run(spark, data_dir, files_per_trigger, landing_max_records)
+    result, _ = restart_run(spark, data_dir)
     return result.orderBy(F.desc("window_start"))
 
 
-def restart_run(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
-                landing_max_records: int = 2_000) -> tuple[DataFrame, int]:
-    """Run, stop after one batch, restart; returns the result and the number
-    of input rows the two runs processed together."""
+def restart_run(spark: SparkSession, data_dir: str, files: int = RESTART_FILES) -> tuple[DataFrame, int]:
+    """Run, stop after one of ``files`` files, restart for all others; returns
+    the result and the number of input rows the two runs processed together."""
     work = work_path(spark, "window_avg_octets_restart")
-    stream = _landed_flow_stream(spark, data_dir, landing_max_records,
-                                 max_files_per_trigger=files_per_trigger)
-    return run_complete_with_restart(FL.window_avg_octets(stream), f"{work}/result",
-                                     f"{work}/checkpoint")
+    landing = _landing(spark, data_dir, files)
+    return run_complete_with_restart(
+        lambda max_files: FL.window_avg_octets(watch_flows(spark, landing, max_files)),
+        f"{work}/result", f"{work}/checkpoint")
 
 
-def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 50) -> DataFrame:
+def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 50,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Print each trigger's per-minute average table, newest windows first,
     untruncated and at most ``num_rows`` rows; returns the final table."""
     work = work_path(spark, "stream_console_preview")
-    stream = _landed_flow_stream(spark, data_dir, max_files_per_trigger=1)
-    agg = FL.window_avg_octets(stream)
+    agg = FL.window_avg_octets(watch_flows(spark, _landing(spark, data_dir), max_files_per_trigger))
     out = f"{work}/result"
 
     def show_and_store(batch: DataFrame, batch_id: int) -> None:
@@ -313,31 +321,6 @@ def _landed_packet_stream(spark: SparkSession, data_dir: str, work: str) -> Data
     return spark.readStream.schema(packets.schema).parquet(watched)
 
 
-def replay_packet_batches(spark: SparkSession, data_dir: str, name: str,
-                          transform, schema, minutes_per_batch: int) -> DataFrame:
-    """Replay flow_packets by receive minute through a stateless per-batch
-    ``transform``; every micro-batch holds ``minutes_per_batch`` whole
-    minutes and stores its rows under its batch id."""
-    work = work_path(spark, name)
-    staging, watched = f"{work}/staging", f"{work}/watched"
-    packets = read_table(spark, data_dir, "flow_packets")
-    stage_by_minute(packets.withColumn("_minute", epoch_minute("received_at")), "_minute",
-                    staging)
-    make_dirs(spark, watched)
-    session = replay_session(spark)
-    stream = (session.readStream.schema(packets.schema)
-              .option("recursiveFileLookup", "true").parquet(watched))
-    out = f"{work}/batches"
-    query = (stream.writeStream.foreachBatch(batch_sink(out, transform))
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(processingTime="0 seconds").start())
-    try:
-        replay_minutes(spark, staging, "_minute", watched, query, minutes_per_batch)
-    finally:
-        query.stop()
-    return read_batches(spark, out, schema)
-
-
 def packet_window_avg_octets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows, mean and maximum octets per minute over all datagrams, as one
     running complete-mode result."""
@@ -347,45 +330,64 @@ def packet_window_avg_octets(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.orderBy(F.desc("window_start"))
 
 
-def _per_batch_stats(batch: DataFrame) -> DataFrame:
+def _octet_parts(batch: DataFrame) -> DataFrame:
+    """What one micro-batch adds to the statistics of each receive minute and window."""
     flows = PK.record_flows(PK.packet_records(PK.with_batch_start(batch), keep=["batch_start"]),
                             keep=["batch_start"])
     return (flows.groupBy("batch_start", FL.window_col().alias("window"))
-            .agg(FL.mean_octets().alias("avg_octets"), F.max("octets").alias("max_octets"))
+            .agg(F.sum(F.col("octets").cast("decimal(38,0)")).alias("octets"),
+                 F.count("octets").alias("known"), F.max("octets").alias("max_octets"))
             .select("batch_start", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "avg_octets", "max_octets"))
+                    F.col("window.end").alias("window_end"), "octets", "known", "max_octets"))
+
+
+def read_octet_stats(spark: SparkSession, parts_path: str) -> DataFrame:
+    """Mean and maximum octets per receive minute and window, from what the
+    micro-batches stored: packets of one receive minute may come in several."""
+    known = F.sum("known")
+    return (read_batches(spark, parts_path, OCTET_PARTS)
+            .groupBy("batch_start", "window_start", "window_end")
+            .agg(F.when(known > 0, F.sum("octets").cast("double") / known.cast("double")).alias("avg_octets"),
+                 F.max("max_octets").alias("max_octets")))
 
 
-PER_BATCH_REPLAY_MINUTES = 30
+def _stored_packet_batches(spark: SparkSession, data_dir: str, name: str, transform) -> str:
+    """Run all stored datagrams through ``transform``; returns the folder of its rows."""
+    work = work_path(spark, name)
+    run_keyed_batches(_landed_packet_stream(spark, data_dir, work), f"{work}/batches",
+                      f"{work}/checkpoint", transform)
+    return f"{work}/batches"
 
 
-def per_batch_octet_stats(spark: SparkSession, data_dir: str,
-                          minutes_per_batch: int = PER_BATCH_REPLAY_MINUTES) -> DataFrame:
+def per_batch_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and maximum octets per minute window within each one-minute
-    receive batch; no state between batches.
+    receive batch.
 
-    Rows are keyed by their receive minute (``batch_start``) and no state
-    carries between micro-batches, so replaying stored packets with several
-    whole minutes per micro-batch gives exactly the rows of one-minute
-    batches; ``minutes_per_batch=1`` replays minute by minute.  A live
-    deployment triggers every 60 seconds instead.
+    A receive batch holds the packets of one minute of ``received_at``,
+    whenever they are processed: no state is carried between micro-batches,
+    each stores its sums under its own id, and reading adds them up.  So stored
+    packets need no pause of a minute between batches, as a live run makes
+    (``start_live_packet_batches``).
     """
-    return replay_packet_batches(spark, data_dir, "per_batch_octet_stats", _per_batch_stats,
-                                 PER_BATCH_STATS, minutes_per_batch).drop("batch")
+    return read_octet_stats(spark, _stored_packet_batches(spark, data_dir, "per_batch_octet_stats", _octet_parts))
 
 
-def _batch_validity(batch: DataFrame) -> DataFrame:
+def _validity_parts(batch: DataFrame) -> DataFrame:
     return PK.packet_validity(PK.with_batch_start(batch))
 
 
-def packet_validity_per_batch(spark: SparkSession, data_dir: str,
-                              minutes_per_batch: int = PER_BATCH_REPLAY_MINUTES) -> DataFrame:
+def read_packet_validity(spark: SparkSession, parts_path: str) -> DataFrame:
+    """The counts of ``packet_validity_per_batch`` from what the micro-batches stored."""
+    counts = ["packets", "records", "bad_field_count", "bad_time", "valid"]
+    return (read_batches(spark, parts_path, PACKET_VALIDITY).groupBy("batch_start")
+            .agg(*[F.sum(name).cast("bigint").alias(name) for name in counts]))
+
+
+def packet_validity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per one-minute receive batch: packets, records, wrong field counts,
-    unreadable start times and valid records.  Replayed like
+    unreadable start times and valid records.  Runs like
     ``per_batch_octet_stats``."""
-    return (replay_packet_batches(spark, data_dir, "packet_validity_per_batch", _batch_validity,
-                                  PACKET_VALIDITY, minutes_per_batch)
-            .select("batch_start", "packets", "records", "bad_field_count", "bad_time", "valid"))
+    return read_packet_validity(spark, _stored_packet_batches(spark, data_dir, "packet_validity_per_batch", _validity_parts))
 
 
 __all__ = [
@@ -403,14 +405,14 @@ def start_live_packet_batches(spark: SparkSession, watched: str, schema, out_pat
     """Start the live form of the per-batch datagram jobs.
 
     Watches ``watched`` for datagram files (Parquet, ``schema``) and runs
-    ``transform`` (default: per-window octet statistics) on every
+    ``transform`` (default: the sums that ``read_octet_stats`` reads) on every
     ``interval`` processing-time micro-batch, with no state between batches;
     each batch's rows go to ``out_path/batch=<id>``.  Returns the running
     query; the caller stops it.
     """
     stream = spark.readStream.schema(schema).parquet(watched)
     return (stream.writeStream
-            .foreachBatch(batch_sink(out_path, transform or _per_batch_stats))
+            .foreachBatch(batch_sink(out_path, transform or _octet_parts))
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
 

@@ -32,18 +32,18 @@ from quarry.session import hadoop_fs, list_dir_names, make_dirs, rename_path
 
 def land_files(spark: SparkSession, source_path: str, schema: T.StructType, folder: str,
                checkpoint: str, fmt: str = "parquet", max_records: int | None = None,
-               options: dict[str, str] | None = None,
-               max_files_per_trigger: int | None = None) -> None:
+               options: dict[str, str] | None = None, files: int | None = None) -> None:
     """Copy the Parquet files at ``source_path`` into ``folder`` as a stream.
 
-    Each output file holds at most ``max_records`` records.  Runs until all
-    currently available input is landed; calling it again with the same
-    checkpoint lands only input that arrived since.
+    Each output file holds at most ``max_records`` records.  With ``files``
+    the rows are dealt evenly over that many files, however few the source
+    has.  Runs until all currently available input is landed; calling it again
+    with the same checkpoint lands only input that arrived since.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source_path).writeStream.format(fmt)
+    source = spark.readStream.schema(schema).parquet(source_path)
+    if files:
+        source = source.repartition(files)
+    writer = (source.writeStream.format(fmt)
               .options(**(options or {}))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
@@ -89,34 +89,36 @@ def run_complete(stream: DataFrame, out_path: str, checkpoint: str,
     return read_result(spark, out_path, stream)
 
 
-def run_complete_with_restart(stream: DataFrame, out_path: str,
+def run_complete_with_restart(open_stream: Callable[[int | None], DataFrame], out_path: str,
                               checkpoint: str) -> tuple[DataFrame, int]:
     """Run a complete-mode stream, stop it after its first micro-batch, and
     restart it from the checkpoint until the input is used up.
 
+    ``open_stream`` takes the number of files for each micro-batch: one until
+    the stop, so that something is left to do, and no limit (None) afterwards.
     Returns the final table and the number of input rows both runs
     processed; with exactly-once sources that equals the input size.
     """
-    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    def start(trigger: dict) -> StreamingQuery:
+    def start(stream: DataFrame, trigger: dict) -> StreamingQuery:
         return (stream.writeStream.outputMode("complete").foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
-    first = start({"processingTime": "1 second"})
+    first = start(open_stream(1), {"processingTime": "1 second"})
     while first.lastProgress is None and first.exception() is None and first.isActive:
         first.awaitTermination(0.2)
     first.stop()
     _raise_if_failed(first)
     rows = sum(p["numInputRows"] for p in first.recentProgress)
-    second = start({"availableNow": True})
+    rest = open_stream(None)
+    second = start(rest, {"availableNow": True})
     second.awaitTermination()
     _raise_if_failed(second)
     rows += sum(p["numInputRows"] for p in second.recentProgress)
-    return read_result(spark, out_path, stream), rows
+    return read_result(rest.sparkSession, out_path, rest), rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -225,19 +227,17 @@ def replay_session(spark: SparkSession) -> SparkSession:
     watermark of the batch before).  Replay queries have one stateful
     operator.
 
-    The state is spread over at most as many partitions as the cluster has
-    cores: a replay starts a fresh checkpoint, every micro-batch visits every
-    state partition, and more partitions than cores only add tasks.  The
-    watched folder's minute sub-folders are listed on the driver rather than
-    by a listing job on every micro-batch.
+    Every micro-batch visits every state partition.  Where the application
+    names no number of shuffle partitions, the state gets one for each core.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
-    cores = spark.sparkContext.defaultParallelism
-    if int(session.conf.get("spark.sql.shuffle.partitions")) > cores:
-        session.conf.set("spark.sql.shuffle.partitions", str(cores))
+    partitions = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(partitions)
+    if chosen == "200" and not spark.sparkContext.getConf().contains(partitions):
+        chosen = str(spark.sparkContext.defaultParallelism)
+    session.conf.set(partitions, chosen)
     return session
 
 
@@ -271,7 +271,3 @@ def replay_minutes(spark: SparkSession, staging: str, minute_col: str, watched:
 def create_empty_file(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     fs.create(jpath, False).close()
-
-
-def epoch_minute(ts_col: str) -> F.Column:
-    return F.floor(F.unix_seconds(F.col(ts_col)) / 60).cast("bigint")

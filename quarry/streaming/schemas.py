@@ -2,11 +2,12 @@
 
 from pyspark.sql import types as T
 
-PER_BATCH_STATS = T.StructType([
+OCTET_PARTS = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
-    T.StructField("avg_octets", T.DoubleType()),
+    T.StructField("octets", T.DecimalType(38, 0)),
+    T.StructField("known", T.LongType()),
     T.StructField("max_octets", T.LongType()),
 ])
 

@@ -10,27 +10,35 @@ from quarry.sources.tables import read_table, table_glob
 from quarry.streaming.runner import land_files, run_complete_with_restart
 
 
-def word_counts_stream(spark: SparkSession, data_dir: str, batch_records: int = 1_000,
+#: Files that the corpus is landed in at least, so that it arrives in parts.
+LANDED_FILES = 8
+
+
+def word_counts_stream(spark: SparkSession, data_dir: str, batch_records: int = 1_000_000,
                        tokenizer: str = "whitespace") -> DataFrame:
     """White-space word counts as a checkpointed complete-mode stream.
 
-    The corpus lines are landed as files of at most ``batch_records`` rows
-    and read one file per micro-batch.  The query is stopped after its first
-    batch and restarted from its checkpoint; the final table equals the
-    batch word count, whatever the batch boundaries.
+    The corpus lines are landed as files of at most ``batch_records`` rows.
+    The query is stopped after its first file and restarted from its
+    checkpoint for all others; the final table equals the batch word count,
+    whatever the batch boundaries.
     """
     result, _ = word_counts_stream_run(spark, data_dir, batch_records, tokenizer)
     return result
 
 
-def word_counts_stream_run(spark: SparkSession, data_dir: str, batch_records: int = 1_000,
+def word_counts_stream_run(spark: SparkSession, data_dir: str, batch_records: int = 1_000_000,
                            tokenizer: str = "whitespace") -> tuple[DataFrame, int]:
     """``word_counts_stream`` plus the number of lines the runs processed."""
     work = work_path(spark, "word_counts_stream")
     schema = read_table(spark, data_dir, "corpus_lines").schema
     land_files(spark, table_glob(data_dir, "corpus_lines"), schema, f"{work}/landing",
-               f"{work}/landing-checkpoint", max_records=batch_records)
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-             .parquet(f"{work}/landing").select("line"))
-    return run_complete_with_restart(word_counts(lines, tokenizer), f"{work}/result",
-                                     f"{work}/checkpoint")
+               f"{work}/landing-checkpoint", max_records=batch_records, files=LANDED_FILES)
+
+    def open_stream(max_files: int | None) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return word_counts(reader.parquet(f"{work}/landing").select("line"), tokenizer)
+
+    return run_complete_with_restart(open_stream, f"{work}/result", f"{work}/checkpoint")

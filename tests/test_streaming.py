@@ -14,6 +14,7 @@ from quarry.plans import flows as PF
 from quarry.plans import words as PW
 from quarry.sources.flows import FLOW_SCHEMA
 from quarry.streaming import flows as S
+from quarry.streaming.runner import batch_sink, run_keyed_batches
 from quarry.streaming.words import word_counts_stream_run
 
 
@@ -188,20 +189,30 @@ def test_repeated_pairs_append_match_simulation(spark, sf_dir):
     assert sorted(rows(S.repeated_pairs_append(spark, sf_dir))) == want
 
 
-def test_per_batch_grouping_does_not_change_rows(spark, sf_dir, tmp_path):
-    # A few receive minutes of the real packets, replayed one minute and
-    # several minutes per micro-batch.
+def test_receive_minute_over_two_triggers_gives_one_row(spark, sf_dir, tmp_path):
+    # A few receive minutes of the stored packets, each split over two files
+    # that two micro-batches read.
     packets = spark.read.parquet(f"{sf_dir}/flow_packets.parquet")
     first = packets.agg(F.min("received_at")).first()[0]
-    small = packets.where(F.col("received_at") < first + datetime.timedelta(minutes=8))
-    folder = tmp_path / "few_minutes"
-    small.write.parquet(str(folder / "flow_packets.parquet"))
-    one = rows(S.per_batch_octet_stats(spark, str(folder), minutes_per_batch=1))
-    many = rows(S.per_batch_octet_stats(spark, str(folder), minutes_per_batch=5))
-    assert one and sorted(one) == sorted(many)
-    one = rows(S.packet_validity_per_batch(spark, str(folder), minutes_per_batch=1))
-    many = rows(S.packet_validity_per_batch(spark, str(folder), minutes_per_batch=5))
-    assert one and sorted(one) == sorted(many)
+    few = packets.where(F.col("received_at") < first + datetime.timedelta(minutes=8))
+    folder, watched = str(tmp_path / "table"), str(tmp_path / "watched")
+    few.write.parquet(f"{folder}/flow_packets.parquet")
+    few.repartition(2).write.parquet(watched)
+    stream = spark.readStream.schema(packets.schema).option("maxFilesPerTrigger", 1).parquet(watched)
+    for name, parts, read, job in [
+            ("octets", S._octet_parts, S.read_octet_stats, S.per_batch_octet_stats),
+            ("validity", S._validity_parts, S.read_packet_validity, S.packet_validity_per_batch)]:
+        out = str(tmp_path / name)
+        run_keyed_batches(stream, out, str(tmp_path / f"{name}-checkpoint"), parts)
+        assert sorted(os.listdir(out)) == ["batch=0", "batch=1"]
+        whole = rows(job(spark, folder))
+        assert whole
+        assert_same_rows(rows(read(spark, out)), whole)
+        # A retried batch replaces its own rows.
+        again = spark.read.parquet(f"{out}/batch=1").collect()
+        schema = spark.read.parquet(f"{out}/batch=1").schema
+        batch_sink(out)(spark.createDataFrame(again, schema), 1)
+        assert_same_rows(rows(read(spark, out)), whole)
 
 
 def test_per_batch_jobs(spark, sf_dir):
@@ -264,7 +275,7 @@ def test_live_packet_batches(spark, sf_dir, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    live = rows(spark.read.parquet(out).drop("batch"))
+    live = rows(S.read_octet_stats(spark, out))
     folder = tmp_path / "table"
     few.write.parquet(str(folder / "flow_packets.parquet"))
     assert sorted(live) == sorted(rows(S.per_batch_octet_stats(spark, str(folder))))
