@@ -22,7 +22,7 @@ from quarry.plans.wiki import _export_repeat_revisions
 from quarry.session import list_dir_names, work_path
 from quarry.sources.sinks import materialize, report_count, write_csv_single
 from quarry.sources.tables import read_table
-from quarry.sources.xml import page_schema, parse_page_elements
+from quarry.sources.xml import page_schema, parse_page_elements, read_dump_elements
 
 MINOR_MARKER = "<minor />"
 # The three spellings of the minor-edit marker found in dumps.
@@ -98,8 +98,20 @@ def parse_wiki_dump(spark: SparkSession, data_dir: str, table_path: str | None =
     two partitions, read back by partition pruning.  With ``table_path`` or
     ``quarantine_path`` the two parts are also copied there.
     """
+    return _store_parsed(spark, parsed_pages(spark, data_dir), table_path, quarantine_path)
+
+
+def parse_dump_files(spark: SparkSession, path: str, table_path: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """``parse_wiki_dump`` over plain XML dump files; one large file is split
+    over tasks.  ``page_seq`` grows with the position in the files, with gaps."""
+    found = read_dump_elements(spark, path).withColumn("page_seq", F.monotonically_increasing_id())
+    return _store_parsed(spark, parse_page_elements(found, schema=page_schema()), table_path, quarantine_path)
+
+
+def _store_parsed(spark: SparkSession, parsed: DataFrame, table_path: str | None,
+                  quarantine_path: str | None) -> DataFrame:
     work = work_path(spark, "parse_wiki_dump")
-    parsed = parsed_pages(spark, data_dir)
     element = WK._revision_type(parsed, "page.")
     r = F.col("r")
     rows = (parsed.select(

@@ -18,7 +18,7 @@ from quarry.operators import words as W
 from quarry.session import work_path
 from quarry.sources.sinks import materialize, write_word_lookup
 from quarry.sources.tables import (
-    external_text_table, load_text_table, read_table, save_word_counts, scratch_database,
+    external_text_table, load_text_table, read_lines, read_table, save_word_counts, scratch_database,
 )
 
 DEFAULT_LOOKUP_WORDS = ("the", "The", "of", "quot", "amp", "no_such_word")
@@ -35,6 +35,12 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100,
     return W.top_words(counts, k)
 
 
+def top_words_in_files(spark: SparkSession, path: str, k: int = 100,
+                       tokenizer: str = "whitespace") -> DataFrame:
+    """``top_words`` over plain text files: one file, a folder or a pattern."""
+    return W.top_words(W.word_counts(read_lines(spark, path), tokenizer), k)
+
+
 def top_words_space_split(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent words when lines split only at single spaces."""
     return top_words(spark, data_dir, k, tokenizer="space")

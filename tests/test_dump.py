@@ -153,3 +153,11 @@ def test_dump_reader_keeps_page_after_a_torn_one(spark, tmp_path):
     good = sorted(r["page"]["id"] for r in parsed if r["well_formed"])
     assert good == [1, 3]
     assert sum(1 for r in parsed if not r["well_formed"]) == 1
+
+
+def test_parsing_one_dump_file_equals_the_table_form(spark, sf_dir, tmp_path):
+    pages = P.well_formed_pages(spark, sf_dir).select("xml").collect()
+    path = tmp_path / "dump.xml"
+    path.write_text("<mediawiki>\n" + "\n".join(r.xml for r in pages) + "\n</mediawiki>\n", encoding="utf-8")
+    got = P.parse_dump_files(spark, str(path)).drop("page_seq")
+    assert_same_rows(rows(got), rows(P.parse_wiki_dump(spark, sf_dir).drop("page_seq")))

@@ -165,3 +165,9 @@ def test_salted_top_k_per_group_equals_plain(spark):
     salted = rows(top_k_per_group(counts, ["source_file"], 5, order, salt_col="word", buckets=7))
     plain = rows(top_k_per_group(counts, ["source_file"], 5, order))
     assert sorted(salted) == sorted(plain)
+
+
+def test_top_words_of_text_files_equal_the_table_form(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "text")
+    P.corpus(spark, sf_dir).where("line IS NOT NULL").select("line").write.text(path)
+    assert rows(P.top_words_in_files(spark, path)) == rows(P.top_words(spark, sf_dir))
