@@ -344,3 +344,32 @@ def contributor_sessions(revisions: DataFrame, gap_seconds: int = SESSION_GAP_SE
                  F.max("revision_ts").alias("session_end"),
                  F.count(F.lit(1)).alias("revisions"))
             .select("contributor_id", "session_start", "session_end", "revisions"))
+
+
+def compare_revisions(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Per page, how far two sets of flat revisions agree.
+
+    Revisions match by page id and revision id; rows without either are passed
+    over.  Counts revision ids that are ``missing`` (only on the left),
+    ``extra`` (only on the right), ``differing`` and ``matching``.  An id held
+    several times stands for the set of its distinct contents; null and the
+    empty string are the same.  Contents travel as digests, not as texts.
+    """
+    content = F.sha2(F.to_json(F.array(
+        *[F.coalesce(c.cast("string"), F.lit("")) for c in (
+            F.unix_micros("revision_ts"), F.col("contributor_id"), F.col("username"), F.col("ip"),
+            F.col("is_minor"), F.col("text"))])), 256)
+
+    def side(revisions: DataFrame, on_left: bool) -> DataFrame:
+        return (revisions.where(F.col("page_id").isNotNull() & F.col("revision_id").isNotNull())
+                .select("page_id", "revision_id", content.alias("content"),
+                        F.lit(on_left).alias("l"), F.lit(not on_left).alias("r")))
+
+    contents = (side(left, True).unionByName(side(right, False))
+                .groupBy("page_id", "revision_id", "content").agg(F.max("l").alias("l"), F.max("r").alias("r")))
+    ids = contents.groupBy("page_id", "revision_id").agg(
+        F.max("l").alias("l"), F.max("r").alias("r"), F.min(F.col("l") & F.col("r")).alias("same"))
+    return ids.groupBy("page_id").agg(
+        F.count_if("same").alias("matching"), F.count_if(~F.col("r")).alias("missing"),
+        F.count_if(~F.col("l")).alias("extra"),
+        F.count_if(F.col("l") & F.col("r") & ~F.col("same")).alias("differing"))

@@ -21,7 +21,7 @@ from quarry.operators import wiki as WK
 from quarry.plans.wiki import _export_repeat_revisions
 from quarry.session import list_dir_names, work_path
 from quarry.sources.sinks import materialize, report_count, write_csv_single
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 from quarry.sources.xml import page_schema, parse_page_elements, read_dump_elements
 
 MINOR_MARKER = "<minor />"
@@ -109,6 +109,19 @@ def parse_dump_files(spark: SparkSession, path: str, table_path: str | None = No
     return _store_parsed(spark, parse_page_elements(found, schema=page_schema()), table_path, quarantine_path)
 
 
+def dump_table_reconciliation(spark: SparkSession, data_dir: str,
+                              quarantine_path: str | None = None) -> DataFrame:
+    """Revisions of the raw dump against the stored page table, page by page:
+    how many match, are missing from the table, are extra there, or differ.
+
+    Checks a dump load.  Malformed elements go to the quarantine, as in
+    ``parse_wiki_dump``.
+    """
+    stored = spark.read.schema(page_schema()).parquet(table_path(data_dir, "wiki_stored_pages"))
+    return WK.compare_revisions(parse_wiki_dump(spark, data_dir, quarantine_path=quarantine_path),
+                                WK.flatten_revisions(stored))
+
+
 def _store_parsed(spark: SparkSession, parsed: DataFrame, table_path: str | None,
                   quarantine_path: str | None) -> DataFrame:
     work = work_path(spark, "parse_wiki_dump")

@@ -90,21 +90,31 @@ def page_schema_with_corrupt(schema: T.StructType = PAGE) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
+def _with_text_ids(kind: T.DataType) -> T.DataType:
+    """``kind`` with strings in place of numbers."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_text_ids(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_text_ids(kind.elementType))
+    return T.StringType()
+
+
 def parse_page_elements(elements: DataFrame, xml_col: str = "xml",
                         schema: T.StructType = PAGE) -> DataFrame:
     """Parse one ``<page>`` element per row.
 
     Adds ``page`` (the parsed struct, null when malformed) and ``well_formed``.
-    Every other input column is kept.
+    Every other input column is kept.  An id that is not a number is null and
+    leaves its page well-formed.
     """
-    parsed = F.from_xml(F.col(xml_col), page_schema_with_corrupt(schema), PARSE_OPTIONS)
+    parsed = F.from_xml(F.col(xml_col), page_schema_with_corrupt(_with_text_ids(schema)), PARSE_OPTIONS)
     keep = [c for c in elements.columns]
     out = elements.select(*keep, parsed.alias("_parsed"))
     well_formed = F.col(f"_parsed.{CORRUPT}").isNull() & F.col("_parsed").isNotNull()
     fields = [F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields]
     return out.select(
         *keep,
-        F.when(well_formed, F.struct(*fields)).alias("page"),
+        F.when(well_formed, F.struct(*fields)).try_cast(schema).alias("page"),
         well_formed.alias("well_formed"),
     )
 

@@ -161,3 +161,32 @@ def test_parsing_one_dump_file_equals_the_table_form(spark, sf_dir, tmp_path):
     path.write_text("<mediawiki>\n" + "\n".join(r.xml for r in pages) + "\n</mediawiki>\n", encoding="utf-8")
     got = P.parse_dump_files(spark, str(path)).drop("page_seq")
     assert_same_rows(rows(got), rows(P.parse_wiki_dump(spark, sf_dir).drop("page_seq")))
+
+
+def test_text_in_place_of_a_number_leaves_the_page_well_formed(spark):
+    xml = "<page><id>1</id><title>A</title><revision><id>2</id><contributor><id>abc</id></contributor></revision></page>"
+    row = parse_page_elements(spark.createDataFrame([(xml,)], "xml string")).first()
+    assert row.well_formed and row.page.id == 1
+    assert row.page.revision[0].id == 2 and row.page.revision[0].contributor.id is None
+
+
+def test_reconciliation_matches_sets_of_contents(spark, data_dir):
+    from quarry.operators import wiki as WK
+    from quarry.sources.xml import PAGE
+    stored = spark.read.schema(PAGE).parquet(f"{data_dir}/wiki_stored_pages.parquet")
+    sides = []
+    for df in (P.parse_wiki_dump(spark, data_dir), WK.flatten_revisions(stored)):
+        held = {}
+        for r in df.collect():
+            if r.page_id is not None and r.revision_id is not None:
+                held.setdefault((r.page_id, r.revision_id), set()).add(
+                    (r.revision_ts, r.contributor_id, r.username or "", r.ip or "", r.is_minor, r.text or ""))
+        sides.append(held)
+    left, right = sides
+    want = {}
+    for key in left.keys() | right.keys():
+        place = 1 if key not in right else 2 if key not in left else 0 if left[key] == right[key] else 3
+        want.setdefault(key[0], [0, 0, 0, 0])[place] += 1
+    got = {r[0]: list(r[1:]) for r in P.dump_table_reconciliation(spark, data_dir).collect()}
+    assert got == want
+    assert all(sum(v[i] for v in got.values()) for i in (0, 1, 2, 3)) or data_dir.endswith("odd")
