@@ -84,8 +84,7 @@ def markov_ratios(samples: DataFrame) -> DataFrame:
     return steps.select("here", "next", (F.ln(chance("r")) - F.ln(chance("o"))).alias("ratio"))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 2_000,
-                 least_ratio: float = 12.0) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float = 12.0) -> DataFrame:
     """Spans of secrets in every whole text of ``docs``.
 
     Returns the id column and ``spans``, sorted: start and end (code points, end
@@ -94,12 +93,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     digits) and ``random``: other strings of 20 or more characters whose
     log-likelihood ratio is at least ``least_ratio`` and that no other span touches.
 
-    The models learn random strings from the values that the three patterns find
-    in the whole corpus, and ordinary ones from the words of ``sample_docs``
-    documents, chosen by a hash of the id; words with two or more digits may be
-    secrets themselves and teach nothing.  Without any secrets to learn from,
-    nothing is called random.  Null texts count as empty; each input row gives
-    one row, repeated ids included.
+    Both models learn from the whole corpus: random strings from the values that
+    the three patterns find, ordinary ones from all words; words with two or more
+    digits may be secrets themselves and teach nothing.  Without any secrets to
+    learn from, nothing is called random.  Null texts count as empty; each input
+    row gives one row, repeated ids included.
     """
     text = F.col("text")
     base = F.concat(F.filter(_matches(text, ASSIGN, "assign"), lambda s: F.length(_secret_value(s["value"])) >= 12),
@@ -110,10 +108,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     secrets = scanned.select(F.explode("base").alias("s")).select(
         F.when(F.col("s.rank") == 0, _secret_value(F.col("s.value"))).otherwise(F.col("s.value")).alias("value"), F.lit(True).alias("random"))
-    sample = (docs.select(column(id_col).alias("id")).where("id IS NOT NULL").distinct()
-              .orderBy(F.xxhash64("id")).limit(sample_docs))
-    words = (docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(F.broadcast(sample), "id")
-             .select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value"))
+    words = (docs.select(F.explode(F.regexp_extract_all(text_or_empty(text_col), F.lit(WORD), F.lit(0))).alias("value"))
              .where(~F.col("value").rlike(f"{HEX}|{ACCESS}|[0-9].*[0-9]")).withColumn("random", F.lit(False)))
     ratios = stored(markov_ratios(secrets.unionByName(words)), "markov-ratios")
 

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -134,6 +135,17 @@ def test_markov_models_tell_random_strings(spark):
     assert len(found & set(range(100, 150))) >= 45 and not found & set(range(150, 210))
 
 
+def test_random_strings_stay_found_in_a_large_corpus(spark):
+    # Made-up digests, tokens and words, in 10,000 documents.
+    random = np.random.default_rng(2)
+    noise = ["".join(random.choice(list(string.ascii_letters + string.digits), 20)) for _ in range(60)]
+    texts = [" ".join([*random.choice(["session", "manager", "default", "connection", "handlers", "requests"], 10),
+                       f"token={noise[i % 10]}", random.bytes(20).hex()]) for i in range(50)]
+    rows = (spark.createDataFrame([(t,) for t in texts], "text string").crossJoin(spark.range(200)).select("text")
+            .union(spark.createDataFrame([(f"see {x} here",) for x in noise[10:]], "text string")).withColumn("doc_id", F.monotonically_increasing_id()))
+    assert secrets.find_secrets(rows).where("exists(spans, s -> s.kind = 'random')").count() >= 25
+
+
 def test_bpe_equals_the_library(docs, none):
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoded = bpe.encode_documents(docs.select("doc_id", "text", F.col("text").alias("TOKEN_IDS"), F.col("text").alias("given")), mean_words=2)
