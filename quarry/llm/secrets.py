@@ -23,9 +23,11 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # finds the same matches as dropping shorter ones afterwards.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-#: Strings that the models judge, and words that teach them ordinary spelling.
+#: Strings that the models judge, and those that may teach them ordinary spelling.
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
-WORD = r"[A-Za-z0-9_]{8,}"
+WORD = r"[A-Za-z0-9+/_=-]{8,}"
+#: Where small letters, capitals and digits change; a capital may begin a word.
+CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
 
 #: Characters that the models know, and the weight, in samples, of how common each is.
 ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
@@ -94,9 +96,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     log-likelihood ratio is at least ``least_ratio`` and that no other span touches.
 
     Both models learn from the whole corpus: random strings from the values that
-    the three patterns find, ordinary ones from all words; words with two or more
-    digits may be secrets themselves and teach nothing.  Without any secrets to
-    learn from, nothing is called random.  Null texts count as empty; each input
+    the three patterns find, ordinary ones from all other strings of 8 or more
+    characters, separator lines and times included.  Strings that change between
+    small letters, capitals and digits at more than every fifth character may be
+    secrets themselves and teach nothing.  Without any secrets to learn from,
+    nothing is called random.  Null texts count as empty; each input
     row gives one row, repeated ids included.
     """
     text = F.col("text")
@@ -108,8 +112,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     secrets = scanned.select(F.explode("base").alias("s")).select(
         F.when(F.col("s.rank") == 0, _secret_value(F.col("s.value"))).otherwise(F.col("s.value")).alias("value"), F.lit(True).alias("random"))
-    words = (docs.select(F.explode(F.regexp_extract_all(text_or_empty(text_col), F.lit(WORD), F.lit(0))).alias("value"))
-             .where(~F.col("value").rlike(f"{HEX}|{ACCESS}|[0-9].*[0-9]")).withColumn("random", F.lit(False)))
+    unnamed = F.when(text.rlike(ASSIGN), F.regexp_replace(text, ASSIGN, " ")).otherwise(text)
+    words = (docs.select(text_or_empty(text_col).alias("text"))
+             .select(F.explode(F.regexp_extract_all(unnamed, F.lit(WORD), F.lit(0))).alias("value"))
+             .where(~F.col("value").rlike(f"{HEX}|{ACCESS}") & (F.regexp_count("value", F.lit(CHANGE)) * 5 <= F.length("value")))
+             .withColumn("random", F.lit(False)))
     ratios = stored(markov_ratios(secrets.unionByName(words)), "markov-ratios")
 
     apart = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))

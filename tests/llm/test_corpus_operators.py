@@ -135,6 +135,17 @@ def test_markov_models_tell_random_strings(spark):
     assert len(found & set(range(100, 150))) >= 45 and not found & set(range(150, 210))
 
 
+def test_separators_and_times_are_no_secrets(spark):
+    # Made-up tokens, which teach the models random strings.
+    random = np.random.default_rng(3)
+    tokens = ["token=" + "".join(random.choice(list(string.ascii_letters + string.digits), 32)) for _ in range(100)]
+    clean = ["-" * 32, "=" * 20, "2024-01-15T10-30-00-000Z", "/usr/local/share/applications/menu"]
+    words = [" ".join(random.choice(["session", "manager", "default", "connection", "handlers", "requests"], 50)) for _ in range(100)]
+    rows = spark.createDataFrame(list(enumerate(tokens + words + clean)), "doc_id bigint, text string")
+    found = secrets.find_secrets(rows).where("exists(spans, s -> s.kind = 'random')")
+    assert not {r.doc_id for r in found.collect()} & set(range(200, 204))
+
+
 def test_random_strings_stay_found_in_a_large_corpus(spark):
     # Made-up digests, tokens and words, in 10,000 documents.
     random = np.random.default_rng(2)
