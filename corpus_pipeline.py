@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once; small sources come again to gain weight."""
+    """Every document at least once; other sources come again until the weights hold."""
     mixed = mixing.mix_sources(docs.withColumn("domain", source_domain()), min_epochs=1)
     return mixed.select(docs.columns)
 

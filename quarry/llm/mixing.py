@@ -52,18 +52,32 @@ def _share_out(children: DataFrame) -> DataFrame:
                     .alias("budget")))
 
 
+def _least_budget(tree: Sequence[DataFrame], min_epochs: int) -> DataFrame:
+    """The least budget whose shares give each leaf ``min_epochs`` passes: (parent, least), one row.
+
+    From the leaves up: the child that needs most for its weight sets the common
+    level, at which its siblings get their weight's worth or all they can hold.
+    """
+    needs = tree[-1].select("path", (F.col("tokens") * float(min_epochs)).alias("least"))
+    for nodes in reversed(tree):
+        level = F.max(F.coalesce("least", F.lit(0.0)) / F.col("weight")).over(Window.partitionBy("parent"))
+        needs = (nodes.join(needs, "path", "left").withColumn("level", level)
+                 .groupBy(F.col("parent").alias("path")).agg(F.sum(F.least("capacity", F.col("level") * F.col("weight"))).alias("least")))
+    return needs.withColumnRenamed("path", "parent")
+
+
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None, weights: Mapping[tuple, float],
-                 flatten: float, max_epochs: int) -> DataFrame:
+                 flatten: float, min_epochs: int, max_epochs: int) -> DataFrame:
     """Tokens that each leaf is to give: (path, tokens, budget).
 
     ``leaves`` holds the level columns and ``tokens``.  The tables here have a
     row for each node of the tree, not for each document.
     """
     total = F.sum("tokens").over(Window.partitionBy(F.lit(0))) if budget is None else F.lit(float(budget))
-    above = None
     named = {("/" + "/".join("-" if x is None else "=" + str(x).replace("/", "//") for x in path)): float(w)
              for path, w in weights.items()}
     table = F.create_map(*[F.lit(x) for pair in named.items() for x in pair]) if named else None
+    tree = []
     for depth in range(1, len(levels) + 1):
         path = _path(levels[:depth])
         nodes = (leaves.groupBy((_path(levels[:depth - 1]) if depth > 1 else F.lit("")).alias("parent"), path.alias("path"))
@@ -71,9 +85,16 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None,
                  .withColumn("capacity", F.col("tokens") * float(max_epochs)))
         natural = F.pow(F.col("tokens").cast("double"), F.lit(float(flatten)))
         nodes = nodes.withColumn("weight", natural if table is None else F.coalesce(F.try_element_at(table, F.col("path")), natural))
-        nodes = nodes.where("weight > 0")
-        nodes = (nodes.withColumn("budget", total.cast("double")) if above is None
-                 else nodes.join(above.withColumnRenamed("path", "parent"), "parent"))
+        tree.append(nodes.where("weight > 0"))
+    above = None
+    for depth, nodes in enumerate(tree, 1):
+        if above is not None:
+            nodes = nodes.join(above.withColumnRenamed("path", "parent"), "parent")
+        elif min_epochs > 0:
+            least = stored(_least_budget(tree, min_epochs), "least-budget")
+            nodes = nodes.join(least, "parent").withColumn("budget", F.greatest(total.cast("double"), "least"))
+        else:
+            nodes = nodes.withColumn("budget", total.cast("double"))
         above = stored(_share_out(nodes), f"budgets-{depth}")
     return (leaves.select(_path(levels).alias("path"), "tokens").join(above, "path"))
 
@@ -89,7 +110,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "sou
     weight of 0 leaves a subtree out.  ``budget`` is in tokens, by default all
     tokens there are.  No leaf repeats more than ``max_epochs`` times; if all
     together can't reach the budget, everything comes that often.  Every leaf
-    gives at least ``min_epochs`` passes, even beyond its budget.
+    gives at least ``min_epochs`` passes: the budget rises until each one's share
+    covers them, so that the others repeat and the weights still hold.
 
     A leaf's prefix ends before the document that would pass its budget.  Null
     level values form a node of their own.  Documents without text cost nothing
@@ -102,7 +124,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "sou
     leaves = slim.groupBy(*[column(x) for x in levels]).agg(F.sum("tokens").alias("tokens"))
     # Whole passes, and what is left for one more. The sum of shares may be a
     # hair below a whole number of passes.
-    plan = stored(leaf_budgets(leaves, levels, budget, weights or {}, flatten, max_epochs)
+    plan = stored(leaf_budgets(leaves, levels, budget, weights or {}, flatten, min_epochs, max_epochs)
                   .withColumn("passes", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
                   .select("path", F.greatest("passes", F.lit(min_epochs)).alias("passes"),
                           F.when(F.col("passes") >= min_epochs, F.col("budget") - F.col("passes") * F.col("tokens"))

@@ -111,6 +111,15 @@ def test_mixture_meets_weights(spark, none):
     assert mixing.mix_sources(none.withColumn("domain", F.lit(None).cast("string"))).count() == 0
 
 
+def test_mixture_of_whole_sources_meets_weights(spark):
+    rows = [(i, "x" * 400, "d", "en", "a" if i < 600 else "b" if i < 700 else "c") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, domain string, lang string, source string")
+    mixed = [(r.doc_id, r.source) for r in mixing.mix_sources(docs, min_epochs=1).collect()]
+    given, weight = Counter(source for _, source in mixed), {"a": 600 ** 0.7, "b": 100 ** 0.7, "c": 100 ** 0.7}
+    assert {i for i, _ in mixed} == set(range(800)) and given["a"] == 600
+    assert all(abs(given[x] / len(mixed) - weight[x] / sum(weight.values())) < 0.005 for x in weight)
+
+
 def test_secrets_equal_the_patterns(spark, docs, none):
     # Made-up credentials.
     texts = ["token=token: abcdefghijkl1234", "é PassWord : 'abcdefghijkl' AKIAABCDEFGHIJKLMN 0123456789abcdef0",
