@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +46,10 @@ def ascii_lower(text: Column) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared work folder and read back."""
     return materialize(df, work_path(df.sparkSession, name))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Small pieces of each batch, so that what is made of long texts stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, exact_dedup, mixing, near_dedup, quality, secrets, sharding, topk, warc
+from quarry.llm import bpe, exact_dedup, fill_in_middle, mixing, near_dedup, quality, secrets, sharding, topk, warc
 from quarry.sources.tables import read_table
 
 #: A document counts as good from this probability.
@@ -83,3 +83,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors most alike to each fiftieth one, by inner product."""
     return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def fill_in_middle_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was rearranged, with digests of the output and of the text rebuilt from it."""
+    docs = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       _sha256(F.col("output")).alias("output_sha256"), _sha256(restored).alias("restored_sha256"))
