@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, exact_dedup, fill_in_middle, mixing, near_dedup, quality, secrets, sharding, topk, warc
+from quarry.llm import bpe, exact_dedup, fill_in_middle, lexical_search, mixing, near_dedup, quality, secrets, sharding, topk, warc
 from quarry.sources.tables import read_table
 
 #: A document counts as good from this probability.
@@ -91,3 +91,8 @@ def fill_in_middle_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
     return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
                        _sha256(F.col("output")).alias("output_sha256"), _sha256(restored).alias("restored_sha256"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
