@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, exact_dedup, fill_in_middle, lexical_search, mixing, near_dedup, quality, secrets, sharding, topk, warc
+from quarry.llm import bpe, exact_dedup, fill_in_middle, lexical_search, mixing, near_dedup, quality, secrets, sharding, substring_dedup, topk, warc
 from quarry.sources.tables import read_table
 
 #: A document counts as good from this probability.
@@ -96,3 +96,9 @@ def fill_in_middle_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark item by their words."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 or more words that occur earlier."""
+    left = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
