@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.records import address
@@ -175,8 +175,6 @@ def late_flow_share(records: DataFrame, delay_seconds: int = 600) -> DataFrame:
     dropped, dropped_share``.  The running maximum runs over one row per
     minute; the per-minute table is joined back to the records.
     """
-    from pyspark.sql import Window
-
     minute = F.timestamp_seconds(F.floor(F.unix_seconds(parse_export_time("_c1")) / 60) * 60)
     timed = (typed_flows(records, keep=["_c1"]).withColumn("export_minute", minute)
              .where(F.col("export_minute").isNotNull()))
@@ -192,3 +190,41 @@ def late_flow_share(records: DataFrame, delay_seconds: int = 600) -> DataFrame:
             .groupBy("export_minute")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(dropped).alias("dropped"))
             .withColumn("dropped_share", F.col("dropped") / F.col("records")))
+
+
+def minute_octets(flows: DataFrame) -> DataFrame:
+    """``window_start, octets``: the readable octets of each minute, 0 where none are."""
+    total = F.coalesce(F.sum(F.col("octets").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)")
+    return (flows.groupBy(window_col().alias("window")).agg(total.alias("octets"))
+            .select(F.col("window.start").alias("window_start"), "octets"))
+
+
+#: Minutes that one task compares with those before them.
+SPIKE_MINUTES = 1440
+
+
+def octet_spikes(totals: DataFrame, history_minutes: int = 60, least_minutes: int = 10,
+                 deviations: float = 3.0) -> DataFrame:
+    """Minutes with far more octets than those shortly before.
+
+    ``totals`` has one row per minute with traffic (``window_start, octets``).
+    A minute is compared with the minutes present among the ``history_minutes``
+    before it, if they are at least ``least_minutes``: it is a spike above their
+    mean plus ``deviations`` standard deviations.
+
+    Each day is judged by a task of its own, which also gets the last minutes of
+    the day before.
+    """
+    minute = (F.unix_seconds("window_start") / 60).cast("bigint")
+    day = lambda m: F.floor(m / SPIKE_MINUTES)
+    days = F.array_distinct(F.array(day(minute), day(minute + history_minutes)))
+    dealt = totals.select("window_start", "octets", minute.alias("minute"), F.explode(days).alias("day"))
+    before = Window.partitionBy("day").orderBy("minute").rangeBetween(-history_minutes, -1)
+    count, value = F.count(F.lit(1)).over(before), F.col("octets").cast("double")
+    judged = dealt.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "octets",
+        F.avg(value).over(before).alias("baseline_avg"), F.stddev_pop(value).over(before).alias("baseline_stddev"),
+        count.alias("minutes"), (F.col("day") == day(F.col("minute"))).alias("own"))
+    return (judged.where(F.col("own") & (F.col("minutes") >= least_minutes)
+                         & (F.col("octets").cast("double") > F.col("baseline_avg") + deviations * F.col("baseline_stddev")))
+            .drop("minutes", "own"))

@@ -156,12 +156,6 @@ def _partition(spark: SparkSession, stored: str, well_formed: bool, schema) -> D
     return spark.read.schema(data_schema).parquet(folder)
 
 
-def dump_quarantine(spark: SparkSession, parsed_dump_path: str) -> DataFrame:
-    """The malformed elements stored by ``parse_wiki_dump`` under its work
-    folder (``.../parsed``): ``page_seq, xml``."""
-    return spark.read.parquet(f"{parsed_dump_path}/well_formed=false").select("page_seq", "xml")
-
-
 def few_link_pages_from_dump(spark: SparkSession, data_dir: str, max_links: int = 5,
                              export_path: str | None = None) -> DataFrame:
     """Pages of the dump whose latest text has at most ``max_links`` links,

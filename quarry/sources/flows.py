@@ -31,38 +31,38 @@ CSV_OPTIONS = {
 # On read, an unquoted empty field is handed over as the null marker and a
 # quoted empty field as the empty string.  The marker is a control-character
 # string that never occurs as a whole field, so only unquoted empty fields
-# become null.  Fields may hold line breaks, so a record may span lines.
+# become null.
 NULL_MARKER = "\u0001null\u0001"
 
-READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": NULL_MARKER, "multiLine": "true",
-                "emptyValue": ""}
+READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": NULL_MARKER, "emptyValue": ""}
 
 
-def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Flow CSV files as a batch DataFrame of ``_c0`` .. ``_c29``."""
-    return spark.read.schema(FLOW_SCHEMA).options(**READ_OPTIONS).csv(path)
+def _read_options(multi_line: bool) -> dict[str, str]:
+    return {**READ_OPTIONS, "multiLine": str(multi_line).lower()}
+
+
+def read_flow_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Flow CSV files as a batch DataFrame of ``_c0`` .. ``_c29``.
+
+    Each line is a record, so a quote that is never closed spoils its own record
+    only, and several tasks share a large file.  Files whose fields may hold line
+    breaks, such as those this library lands, need ``multi_line``.
+    """
+    return spark.read.schema(FLOW_SCHEMA).options(**_read_options(multi_line)).csv(path)
 
 
 def read_flow_csv_stream(spark: SparkSession, path: str,
                          max_files_per_trigger: int | None = None,
-                         recursive: bool = False) -> DataFrame:
+                         recursive: bool = False, multi_line: bool = False) -> DataFrame:
     """Flow CSV files arriving in a folder, as a streaming DataFrame.
 
+    ``multi_line`` is as in ``read_flow_csv``.
     With ``recursive`` files in sub-folders count too, so a whole folder of
     files can be published at once with one rename.
     """
-    reader = spark.readStream.schema(FLOW_SCHEMA).options(**READ_OPTIONS)
+    reader = spark.readStream.schema(FLOW_SCHEMA).options(**_read_options(multi_line))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)
-
-
-def write_flow_csv(df: DataFrame, path: str, max_records: int | None = None,
-                   mode: str = "append") -> None:
-    """Write flow records as headerless CSV (batch)."""
-    writer = df.select(*FLOW_COLUMNS).write.mode(mode).options(**CSV_OPTIONS)
-    if max_records:
-        writer = writer.option("maxRecordsPerFile", max_records)
-    writer.csv(path)

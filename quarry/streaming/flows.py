@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from quarry.functions.times import parse_export_time
+from quarry.functions.times import parse_epoch_millis, parse_export_time
 from quarry.operators import flows as FL
 from quarry.operators import packets as PK
 from quarry.plans.flows import PACKET_FIELDS_SQL, PACKET_FLOWS_SQL
@@ -34,9 +34,9 @@ from quarry.sources.flows import (
     CSV_OPTIONS, FLOW_SCHEMA, read_flow_csv, read_flow_csv_stream,
 )
 from quarry.sources.tables import read_table, table_glob
-from quarry.streaming.schemas import OCTET_PARTS, PACKET_VALIDITY
+from quarry.streaming.schemas import MINUTE_OCTETS, OCTET_PARTS, PACKET_VALIDITY
 from quarry.streaming.runner import (
-    batch_sink, land_files, read_batches, read_result, replay_minutes,
+    batch_sink, disk_state_session, land_files, read_batches, read_result, replay_minutes,
     STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart,
     run_keyed_batches, run_streams, stage_by_minute,
 )
@@ -67,7 +67,7 @@ def land_flow_files(spark: SparkSession, data_dir: str,
     """
     work = work_path(spark, "land_flow_files")
     land_flow_records(spark, data_dir, f"{work}/landing", f"{work}/checkpoint", max_records)
-    return read_flow_csv(spark, f"{work}/landing")
+    return read_flow_csv(spark, f"{work}/landing", multi_line=True)
 
 
 def _landing(spark: SparkSession, data_dir: str, files: int | None = None) -> str:
@@ -77,14 +77,15 @@ def _landing(spark: SparkSession, data_dir: str, files: int | None = None) -> st
     return f"{landing}/files"
 
 
-def watch_flows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def watch_flows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                multi_line: bool = False) -> DataFrame:
     """The flows of CSV exports arriving in ``folder``, as a stream that any
     operator of ``quarry.operators.flows`` takes."""
-    return FL.typed_flows(read_flow_csv_stream(spark, folder, max_files_per_trigger))
+    return FL.typed_flows(read_flow_csv_stream(spark, folder, max_files_per_trigger, multi_line=multi_line))
 
 
 def _landed_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watch_flows(spark, _landing(spark, data_dir))
+    return watch_flows(spark, _landing(spark, data_dir), multi_line=True)
 
 
 # ---------------------------------------------------------------------------
@@ -157,7 +158,7 @@ def restart_run(spark: SparkSession, data_dir: str, files: int = RESTART_FILES)
     work = work_path(spark, "window_avg_octets_restart")
     landing = _landing(spark, data_dir, files)
     return run_complete_with_restart(
-        lambda max_files: FL.window_avg_octets(watch_flows(spark, landing, max_files)),
+        lambda max_files: FL.window_avg_octets(watch_flows(spark, landing, max_files, multi_line=True)),
         f"{work}/result", f"{work}/checkpoint")
 
 
@@ -166,7 +167,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 5
     """Print each trigger's per-minute average table, newest windows first,
     untruncated and at most ``num_rows`` rows; returns the final table."""
     work = work_path(spark, "stream_console_preview")
-    agg = FL.window_avg_octets(watch_flows(spark, _landing(spark, data_dir), max_files_per_trigger))
+    agg = FL.window_avg_octets(watch_flows(spark, _landing(spark, data_dir), max_files_per_trigger, multi_line=True))
     out = f"{work}/result"
 
     def show_and_store(batch: DataFrame, batch_id: int) -> None:
@@ -256,7 +257,7 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
                     rows_per_file=rows_per_file)
     make_dirs(spark, watched)
     session = replay_session(spark)
-    stream = (FL.typed_flows(read_flow_csv_stream(session, watched, recursive=True))
+    stream = (FL.typed_flows(read_flow_csv_stream(session, watched, recursive=True, multi_line=True))
               .withWatermark("event_time", WATERMARK_DELAY))
     agg = build(stream)
     out = f"{work}/batches"
@@ -309,6 +310,31 @@ def window_avg_octets_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_update(batches, "window_start", "window_start", "window_end", "avg_octets")
 
 
+# ---------------------------------------------------------------------------
+# Alerts.
+
+def _octet_totals(batch: DataFrame) -> DataFrame:
+    return FL.minute_octets(FL.typed_flows(batch))
+
+
+def octet_spikes(spark: SparkSession, data_dir: str, history_minutes: int = 60, least_minutes: int = 10,
+                 deviations: float = 3.0) -> DataFrame:
+    """Minutes whose octets rise far above those of the hour before.
+
+    Reads the flow records as a stream that drops re-sent ones, however late
+    they come.  Each micro-batch stores only its totals per minute; the alerts
+    are judged on their sums, so late flows count in the minute they belong to.
+    """
+    work = work_path(spark, "octet_spikes")
+    session = disk_state_session(spark)
+    records = session.readStream.schema(FLOW_SCHEMA).parquet(table_glob(data_dir, "flow_records"))
+    counted = records.select("_c0", "_c3", "_c9", "_c10", "_c15").where(parse_epoch_millis("_c3").isNotNull())
+    run_keyed_batches(counted.dropDuplicates(["_c0"]), f"{work}/totals", f"{work}/checkpoint", _octet_totals)
+    totals = (read_batches(spark, f"{work}/totals", MINUTE_OCTETS)
+              .groupBy("window_start").agg(F.sum("octets").cast("decimal(38,0)").alias("octets")))
+    return FL.octet_spikes(totals, history_minutes, least_minutes, deviations)
+
+
 # ---------------------------------------------------------------------------
 # Datagrams.
 
@@ -391,7 +417,7 @@ def packet_validity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "land_flow_files", "packet_validity_per_batch", "packet_window_avg_octets",
+    "land_flow_files", "octet_spikes", "packet_validity_per_batch", "packet_window_avg_octets",
     "per_batch_octet_stats", "repeated_pairs", "repeated_pairs_append", "restart_run",
     "stream_console_preview", "window_avg_octets", "window_avg_octets_restart",
     "window_avg_octets_update", "window_flow_counts_append", "window_max_octets",
@@ -425,6 +451,21 @@ def start_live_packet_batches(spark: SparkSession, watched: str, schema, out_pat
 _BATCH_START = "make_timestamp((epoch_ms(received_at) // 60000) * 60000000)"
 _EVENT_MINUTE = "(epoch_ms(event_time) // 60000) * 60000"
 
+OCTET_SPIKES_SQL = """
+WITH record AS (
+       SELECT DISTINCT _c0, trim(_c3, ' ') AS start, trim(_c15, ' ') AS octets FROM flow_records),
+     minute AS (
+       SELECT epoch_ms(TRY_CAST(start AS BIGINT) // 60000 * 60000) AS window_start,
+              coalesce(sum(TRY_CAST(octets AS BIGINT)) FILTER (WHERE regexp_full_match(octets, '[0-9]{1,18}')), 0) AS octets
+       FROM record WHERE regexp_full_match(start, '[0-9]{1,15}') GROUP BY 1),
+     judged AS (
+       SELECT *, count(*) OVER hour AS minutes, avg(octets::DOUBLE) OVER hour AS baseline_avg,
+              stddev_pop(octets::DOUBLE) OVER hour AS baseline_stddev
+       FROM minute WINDOW hour AS (ORDER BY window_start RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING))
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, octets::DECIMAL(38,0) AS octets, baseline_avg, baseline_stddev
+FROM judged WHERE minutes >= 10 AND octets > baseline_avg + 3 * baseline_stddev
+"""
+
 # Landing changes no record: the folder reads back as the table itself.
 LAND_FLOW_FILES_SQL = "SELECT * FROM flow_records"
 

@@ -186,6 +186,20 @@ def read_batches(spark: SparkSession, out_path: str, schema: T.StructType) -> Da
     return spark.read.parquet(out_path)
 
 
+def disk_state_session(spark: SparkSession) -> SparkSession:
+    """A session for streams that remember many keys: same cluster, its own SQL settings.
+
+    State lives on the executors' disks instead of in their heaps, and each
+    micro-batch saves only its changes to the checkpoint.
+    """
+    session = spark.newSession()
+    store = "spark.sql.streaming.stateStore"
+    session.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    session.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    session.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+    return session
+
+
 STAGED_ROWS_PER_FILE = 1_000_000
 
 

@@ -11,6 +11,11 @@ OCTET_PARTS = T.StructType([
     T.StructField("max_octets", T.LongType()),
 ])
 
+MINUTE_OCTETS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("octets", T.DecimalType(38, 0)),
+])
+
 PACKET_VALIDITY = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
     T.StructField("packets", T.LongType()),
