@@ -97,6 +97,22 @@ def revision_columns(r: Column, element: T.StructType) -> list[Column]:
     ]
 
 
+def refreshed_pages(stored: DataFrame, newer: DataFrame, position_col: str) -> DataFrame:
+    """``stored`` pages with those of ``newer`` in place of the same id, and its new ones.
+
+    A page is replaced as a whole, with all revisions.  If ``newer`` repeats an
+    id, the page last by ``position_col`` counts; stored rows of one id are copies.
+    """
+    columns = ["id", "title", "revision"]
+    page = F.struct(*columns)
+    place = newer.select(F.struct(position_col).alias("place")).schema["place"].dataType
+    both = (newer.select(page.alias("page"), F.struct(position_col).alias("place"))
+            .unionByName(stored.select(page.alias("page"), F.lit(None).cast(place).alias("place"))))
+    # A missing place ranks below all others.
+    return (both.where(F.col("page.id").isNotNull()).groupBy("page.id")
+            .agg(F.max_by("page", F.struct(F.col("place").isNotNull(), "place")).alias("page")).select("page.*"))
+
+
 FLAT_COLUMNS = ["page_id", "title", "revision_id", "revision_ts", "contributor_id",
                 "username", "ip", "is_minor", "text"]
 
@@ -158,6 +174,17 @@ def latest_revisions(pages: DataFrame, page_struct: str | None = None) -> DataFr
     )
 
 
+def latest_texts(pages: DataFrame) -> DataFrame:
+    """``page_id, title, text``: the text of every page's latest revision, where it has one."""
+    def key(r: Column) -> Column:
+        return F.struct(parse_iso_utc(r["timestamp"]), r["id"], F.nullif(r["text"], F.lit("")).alias("text"))
+
+    latest = F.array_max(F.transform("revision", key))
+    return (pages.select(F.col("id").alias("page_id"), F.struct(latest.alias("revision"), "title").alias("best"))
+            .groupBy("page_id").agg(F.max("best").alias("best"))
+            .select("page_id", "best.title", "best.revision.text").where(F.col("text").isNotNull()))
+
+
 def with_link_count(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``link_count``: non-overlapping, case-sensitive ``http`` matches."""
     return df.withColumn("link_count", count_occurrences(text_col, LINK_NEEDLE))
@@ -286,6 +313,55 @@ def link_hosts(revisions: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("pages"))
 
 
+def editor_retention(revisions: DataFrame) -> DataFrame:
+    """How many contributors who began in one month were active in each later one.
+
+    Columns: ``cohort_month, months_since, active_editors, cohort_size``.  An
+    account's months are gathered before the shuffle, so one that edits all the
+    time counts no more than its months.
+    """
+    months = (registered(revisions).where(F.col("revision_ts").isNotNull())
+              .groupBy("contributor_id").agg(F.collect_set(utc_month("revision_ts")).alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = (months.groupBy("cohort_month", since.cast("bigint").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_editors")))
+    # One row per cohort and month is left; all of a cohort are active in its first.
+    return active.withColumn("cohort_size", F.max("active_editors").over(Window.partitionBy("cohort_month")))
+
+
+def page_histories(pages: DataFrame) -> DataFrame:
+    """``page_id, history``: each page's revisions in order of time, id and position.
+
+    Revisions without an id or a readable time are left out.  A text is held as a
+    digest (null without any), so even a long history is small; copies of a page
+    collapse into one.
+    """
+    def entry(r: Column, position: Column) -> Column:
+        return F.struct(parse_iso_utc(r["timestamp"]).alias("revision_ts"), r["id"].alias("revision_id"), position.alias("position"),
+                        r["contributor"]["id"].alias("contributor_id"), F.sha2(F.nullif(r["text"], F.lit("")), 256).alias("digest"))
+
+    dated = F.filter(F.transform("revision", entry), lambda e: e["revision_ts"].isNotNull() & e["revision_id"].isNotNull())
+    return (pages.select(F.col("id").alias("page_id"), F.array_sort(dated).alias("history"))
+            .groupBy("page_id").agg(F.any_value("history").alias("history")))
+
+
+def page_reverts(histories: DataFrame) -> DataFrame:
+    """Revisions that restore an earlier text of their page, and how many they undid.
+
+    Each revision is compared only with the last one before it of the same text,
+    so a long history takes no more than sorting.
+    """
+    revisions = (histories.select("page_id", F.posexplode("history").alias("at", "r"))
+                 .select("page_id", "at", "r.*").where(F.col("digest").isNotNull()))
+    same_text = Window.partitionBy("page_id", "digest").orderBy("at")
+    undone = F.col("at") - F.lag("at").over(same_text) - 1
+    return (revisions.select("page_id", "revision_id", "revision_ts", "contributor_id",
+                             F.lag("revision_id").over(same_text).alias("restored_revision_id"),
+                             undone.cast("bigint").alias("undone_revisions"))
+            .where(F.col("undone_revisions") > 0))
+
+
 SESSION_GAP_SECONDS = 3600
 
 

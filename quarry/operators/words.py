@@ -17,6 +17,7 @@ from quarry.functions.text import (
     TOKENIZERS, contains_literal, empty_pieces, is_blank, split_words, word_count,
 )
 from quarry.operators.ranking import rank_all, top_k, top_k_per_group
+from quarry.sources.sinks import materialize
 
 def word_order() -> list:
     """Count descending, then word ascending by code point."""
@@ -68,6 +69,23 @@ def top_words_per_file(lines: DataFrame, k: int = 10, tokenizer: str = "whitespa
     return top.select(file_col, "rank", "word", "count")
 
 
+def distinctive_words(words: DataFrame, work_dir: str, k: int = 10, file_col: str = "source_file") -> DataFrame:
+    """The ``k`` words most characteristic of every file: ``rank, word, count, files, score``.
+
+    ``words`` has a row for each ``word`` of a file.  A word scores by how often
+    the file has it and how few files do; words of all files score nothing and
+    are left out.  Counts per file are stored once, as three steps read them.
+    """
+    counts = materialize(words.groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("count")), f"{work_dir}/counts")
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.select(F.count_distinct(file_col).alias("total"))
+    scored = (counts.join(files, "word").crossJoin(F.broadcast(total))  # a single row
+              .where(F.col("files") < F.col("total"))
+              .withColumn("score", F.col("count") * F.ln(F.col("total") / F.col("files"))))
+    top = top_k_per_group(scored, [file_col], k, [F.desc(F.round("score", 6)), F.asc("word")])
+    return top.select(file_col, "rank", "word", "count", "files", "score")
+
+
 def file_line_stats(lines: DataFrame, file_col: str = "source_file",
                     line_col: str = "line") -> DataFrame:
     """Per file: lines, null lines, blank lines, characters and words."""

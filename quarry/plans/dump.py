@@ -21,7 +21,7 @@ from quarry.operators import wiki as WK
 from quarry.plans.wiki import _export_repeat_revisions
 from quarry.session import list_dir_names, work_path
 from quarry.sources.sinks import materialize, report_count, write_csv_single
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import publish_table, read_table, table_path
 from quarry.sources.xml import page_schema, parse_page_elements, read_dump_elements
 
 MINOR_MARKER = "<minor />"
@@ -122,6 +122,23 @@ def dump_table_reconciliation(spark: SparkSession, data_dir: str,
                                 WK.flatten_revisions(stored))
 
 
+def refresh_pages_from_dump_file(stored: DataFrame, dump_path: str, table: str) -> DataFrame:
+    """Bring ``stored`` pages up to date from a newer dump and publish them at ``table``.
+
+    ``stored`` holds nested pages, such as the newest version of ``table`` itself
+    (``quarry.sources.tables.read_published``).  Pages of the dump replace those
+    of the same id; pages without a numeric id are passed over.  One large dump
+    file is read by many tasks.  Returns the flat revisions of the new version;
+    refreshing again from the same file changes nothing.
+    """
+    spark = stored.sparkSession
+    found = parse_page_elements(read_dump_elements(spark, dump_path, position_col="position"))
+    newer = found.where("well_formed").select("page.*", "position")
+    pages = publish_table(WK.refreshed_pages(stored, newer, "position"), table)
+    named = [F.nullif(name, F.lit("")).alias(name) if name in ("username", "ip") else name for name in WK.FLAT_COLUMNS]
+    return WK.flatten_revisions(pages).select(*named)
+
+
 def _store_parsed(spark: SparkSession, parsed: DataFrame, table_path: str | None,
                   quarantine_path: str | None) -> DataFrame:
     work = work_path(spark, "parse_wiki_dump")

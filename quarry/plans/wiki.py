@@ -175,8 +175,20 @@ def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return WK.link_hosts(revisions(spark, data_dir, ("id", "text")))
 
 
+def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the contributors who began in one month, how many edited in each later one."""
+    return WK.editor_retention(revisions(spark, data_dir, ("id", "timestamp", "contributor.id")))
+
+
+def page_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions of the stored page table that restore an earlier text."""
+    fields = ("id", "timestamp", "contributor.id", "text")
+    stored = spark.read.schema(page_schema(fields)).parquet(table_path(data_dir, "wiki_stored_pages"))
+    return WK.page_reverts(WK.page_histories(stored))
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over a view named wiki_pages.
+# Reference SQL (DuckDB) over views named after the tables.
 
 _TS = ("CASE WHEN regexp_full_match(r.timestamp, "
        "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "
@@ -303,3 +315,23 @@ SELECT contributor_id, min(revision_ts) AS session_start, max(revision_ts) AS se
        count(*)::BIGINT AS revisions
 FROM s GROUP BY contributor_id, session
 """
+
+EDITOR_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT contributor_id AS c, date_trunc('month', revision_ts)::DATE AS month
+                FROM ({_REVS}) WHERE contributor_id IS NOT NULL AND revision_ts IS NOT NULL),
+     begun AS (SELECT c, min(month) AS cohort_month FROM active GROUP BY c),
+     size AS (SELECT cohort_month, count(*) AS cohort_size FROM begun GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::BIGINT AS months_since, count(*) AS active_editors, any_value(cohort_size) AS cohort_size
+FROM active JOIN begun USING (c) JOIN size USING (cohort_month) GROUP BY cohort_month, month
+"""
+
+PAGE_REVERTS_SQL = f"""
+WITH page AS (SELECT id, any_value(revision) AS revision FROM wiki_stored_pages GROUP BY id),
+     listed AS (SELECT id AS page_id, unnest(revision) AS r, generate_subscripts(revision, 1) AS position FROM page),
+     dated AS (SELECT page_id, r.id AS revision_id, {_TS} AS revision_ts, r.contributor.id AS contributor_id, nullif(r.text, '') AS text, position FROM listed),
+     placed AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY revision_ts, revision_id, position) AS place
+                FROM dated WHERE revision_id IS NOT NULL AND revision_ts IS NOT NULL),
+     compared AS (SELECT *, lag(revision_id) OVER same_text AS restored_revision_id, (place - lag(place) OVER same_text) - 1 AS undone_revisions
+                  FROM placed WHERE text IS NOT NULL WINDOW same_text AS (PARTITION BY page_id, text ORDER BY place))
+SELECT page_id, revision_id, revision_ts, contributor_id, restored_revision_id, undone_revisions FROM compared WHERE undone_revisions > 0
+"""

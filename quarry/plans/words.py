@@ -18,7 +18,8 @@ from quarry.operators import words as W
 from quarry.session import work_path
 from quarry.sources.sinks import materialize, write_word_lookup
 from quarry.sources.tables import (
-    external_text_table, load_text_table, read_lines, read_table, save_word_counts, scratch_database,
+    external_text_table, load_text_table, read_folder_lines, read_lines, read_table, save_word_counts,
+    scratch_database,
 )
 
 DEFAULT_LOOKUP_WORDS = ("the", "The", "of", "quot", "amp", "no_such_word")
@@ -41,6 +42,12 @@ def top_words_in_files(spark: SparkSession, path: str, k: int = 100,
     return W.top_words(W.word_counts(read_lines(spark, path), tokenizer), k)
 
 
+def distinctive_words_in_files(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most characteristic of each plain text file under ``folder``."""
+    words = W.tokenize(read_folder_lines(spark, folder), keep=["source_file"])
+    return W.distinctive_words(words, work_path(spark, "distinctive_words"), k)
+
+
 def top_words_space_split(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent words when lines split only at single spaces."""
     return top_words(spark, data_dir, k, tokenizer="space")
@@ -287,3 +294,14 @@ WITH w AS (
 SELECT pair[1] AS first, pair[2] AS second, count(*)::BIGINT AS count
 FROM p GROUP BY 1, 2 ORDER BY count DESC, first, second LIMIT 100
 """
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH counts AS (SELECT source_file, word, count(*) AS count
+                FROM (SELECT source_file, unnest(regexp_split_to_array(line, {_WS})) AS word FROM corpus_lines WHERE line IS NOT NULL)
+                WHERE word <> '' GROUP BY source_file, word),
+     spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word),
+     scored AS (SELECT *, count * ln((SELECT count(DISTINCT source_file) FROM counts) / files) AS score FROM counts JOIN spread USING (word)),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY round(score, 6) DESC, word) AS rank
+                FROM scored WHERE files < (SELECT count(DISTINCT source_file) FROM counts))
+SELECT source_file, rank, word, count, files, score FROM ranked WHERE rank <= 10
+"""

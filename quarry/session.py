@@ -85,6 +85,8 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = hadoop_fs(spark, src)
     _, jdst = hadoop_fs(spark, dst)
     fs.mkdirs(jdst.getParent())
+    if fs.exists(jdst):  # a folder would be moved into it
+        raise FileExistsError(dst)
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
 

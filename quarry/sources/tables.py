@@ -12,6 +12,9 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.session import hadoop_fs, list_dir_names, rename_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,6 +40,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_folder_lines(spark: SparkSession, folder: str, file_col: str = "source_file") -> DataFrame:
+    """The lines of all text files under ``folder``, each with its file's path relative to it."""
+    fs, jpath = hadoop_fs(spark, folder)
+    bare = lambda path: re.sub("^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+    root = bare(fs.makeQualified(jpath).toString()).rstrip("/")
+    # File paths come URL-encoded, though with a plain plus sign.
+    found = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inside = F.substring(F.regexp_replace(found, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), len(root) + 2, 2 ** 31 - 1)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return lines.select(inside.alias(file_col), F.col("value").alias("line"))
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path``.
+
+    The version appears as a whole, by one rename, and earlier ones stay for jobs
+    that still read them; ``df`` may itself come from the table.
+    """
+    spark = df.sparkSession
+    staged = f"{path}/.staged-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    rename_path(spark, staged, f"{path}/version-{max(_versions(spark, path), default=0) + 1:09d}")
+    return read_published(spark, path)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(name[8:]) for name in list_dir_names(spark, path) if re.fullmatch("version-[0-9]+", name)]
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that ``publish_table`` stores."""
+    return spark.read.parquet(f"{path}/version-{max(_versions(spark, path)):09d}")
+
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 

@@ -86,8 +86,7 @@ PARSE_OPTIONS = {
 }
 
 
-def page_schema_with_corrupt(schema: T.StructType = PAGE) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+XML_DECLARATION = r"^\s*<\?xml[^>]*\?>"
 
 
 def _with_text_ids(kind: T.DataType) -> T.DataType:
@@ -100,21 +99,30 @@ def _with_text_ids(kind: T.DataType) -> T.DataType:
 
 
 def parse_page_elements(elements: DataFrame, xml_col: str = "xml",
-                        schema: T.StructType = PAGE) -> DataFrame:
+                        schema: T.StructType = PAGE, row_tag: str = "page") -> DataFrame:
     """Parse one ``<page>`` element per row.
 
-    Adds ``page`` (the parsed struct, null when malformed) and ``well_formed``.
-    Every other input column is kept.  An id that is not a number is null and
-    leaves its page well-formed.
+    Adds ``page`` (the parsed struct, null when malformed) and ``well_formed``:
+    a value is one element, beside which only white space and comments may
+    stand.  Every other input column is kept.  An id that is not a number is
+    null and leaves its page well-formed.
     """
-    parsed = F.from_xml(F.col(xml_col), page_schema_with_corrupt(_with_text_ids(schema)), PARSE_OPTIONS)
+    # The parser stops after a value's first element.  Inside an element of its
+    # own, whatever else the value holds comes to light.
+    document = F.concat(F.lit("<document>"), F.regexp_replace(F.col(xml_col), XML_DECLARATION, ""), F.lit("</document>"))
+    whole = T.StructType([
+        T.StructField(row_tag, T.ArrayType(_with_text_ids(schema))),
+        T.StructField("_VALUE", T.StringType()),
+        T.StructField("xs_any", T.ArrayType(T.StringType())),
+        T.StructField(CORRUPT, T.StringType()),
+    ])
     keep = [c for c in elements.columns]
-    out = elements.select(*keep, parsed.alias("_parsed"))
-    well_formed = F.col(f"_parsed.{CORRUPT}").isNull() & F.col("_parsed").isNotNull()
-    fields = [F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields]
+    out = elements.select(*keep, F.from_xml(document, whole, PARSE_OPTIONS).alias("_parsed"))
+    alone = (F.size(f"_parsed.{row_tag}") == 1) & F.col("_parsed.xs_any").isNull() & ~F.coalesce(F.col("_parsed._VALUE"), F.lit("")).rlike("\\S")
+    well_formed = F.coalesce(F.col(f"_parsed.{CORRUPT}").isNull() & alone, F.lit(False))
     return out.select(
         *keep,
-        F.when(well_formed, F.struct(*fields)).try_cast(schema).alias("page"),
+        F.when(well_formed, F.get(f"_parsed.{row_tag}", F.lit(0))).try_cast(schema).alias("page"),
         well_formed.alias("well_formed"),
     )
 
@@ -132,7 +140,7 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str = "page",
     if split:
         if schema is None:
             raise ValueError("split reading needs a declared schema")
-        parsed = parse_page_elements(read_dump_elements(spark, path, row_tag), schema=schema)
+        parsed = parse_page_elements(read_dump_elements(spark, path, row_tag), schema=schema, row_tag=row_tag)
         return parsed.where("well_formed").select("page.*")
     reader = (spark.read.format("xml").option("rowTag", row_tag)
               .option("ignoreSurroundingSpaces", "false"))
@@ -141,9 +149,12 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str = "page",
     return reader.load(path)
 
 
-def read_dump_elements(spark: SparkSession, path: str, row_tag: str = "page") -> DataFrame:
+def read_dump_elements(spark: SparkSession, path: str, row_tag: str = "page", position_col: str | None = None) -> DataFrame:
     """Raw ``<row_tag>`` elements of XML dump files, one per row, as ``xml``.
 
+    ``position_col`` names a column to add that sorts the elements as they stand
+    in the files.
+
     The files are read as text records ending in ``</row_tag>``; text splits
     let every task take its own byte range of one large file.  A record may
     also hold the start of an element that was cut off before its end tag;
@@ -163,4 +174,9 @@ def read_dump_elements(spark: SparkSession, path: str, row_tag: str = "page") ->
     elements = F.transform(starts, lambda body, i: F.when(
         i == last, F.concat(F.lit(open_tag), body, F.lit(close_tag)))
         .otherwise(F.concat(F.lit(open_tag), body)))
-    return chunks.select(F.explode(elements).alias("xml"))
+    if position_col is None:
+        return chunks.select(F.explode(elements).alias("xml"))
+    # Tasks may take the parts of a file in any order, but read each from its start.
+    read = chunks.select(F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record")).alias("chunk"), elements.alias("elements"))
+    return (read.select("chunk", F.posexplode("elements").alias("piece", "xml"))
+            .select("xml", F.struct("chunk", "piece").alias(position_col)))

@@ -89,22 +89,18 @@ def run_complete(stream: DataFrame, out_path: str, checkpoint: str,
     return read_result(spark, out_path, stream)
 
 
-def run_complete_with_restart(open_stream: Callable[[int | None], DataFrame], out_path: str,
-                              checkpoint: str) -> tuple[DataFrame, int]:
-    """Run a complete-mode stream, stop it after its first micro-batch, and
-    restart it from the checkpoint until the input is used up.
+def run_with_restart(open_stream: Callable[[int | None], DataFrame], write: Callable[[DataFrame, int], None],
+                     checkpoint: str, output_mode: str = "complete") -> int:
+    """Run a stream, stop it after its first micro-batch, and restart it from
+    the checkpoint until the input is used up.
 
     ``open_stream`` takes the number of files for each micro-batch: one until
     the stop, so that something is left to do, and no limit (None) afterwards.
-    Returns the final table and the number of input rows both runs
+    ``write`` stores each micro-batch.  Returns the number of input rows both runs
     processed; with exactly-once sources that equals the input size.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
     def start(stream: DataFrame, trigger: dict) -> StreamingQuery:
-        return (stream.writeStream.outputMode("complete").foreachBatch(write)
+        return (stream.writeStream.outputMode(output_mode).foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
     first = start(open_stream(1), {"processingTime": "1 second"})
@@ -112,13 +108,18 @@ def run_complete_with_restart(open_stream: Callable[[int | None], DataFrame], ou
         first.awaitTermination(0.2)
     first.stop()
     _raise_if_failed(first)
-    rows = sum(p["numInputRows"] for p in first.recentProgress)
-    rest = open_stream(None)
-    second = start(rest, {"availableNow": True})
+    second = start(open_stream(None), {"availableNow": True})
     second.awaitTermination()
     _raise_if_failed(second)
-    rows += sum(p["numInputRows"] for p in second.recentProgress)
-    return read_result(rest.sparkSession, out_path, rest), rows
+    return sum(p["numInputRows"] for query in (first, second) for p in query.recentProgress)
+
+
+def run_complete_with_restart(open_stream: Callable[[int | None], DataFrame], out_path: str,
+                              checkpoint: str) -> tuple[DataFrame, int]:
+    """``run_with_restart`` in complete mode: the final table and the rows processed."""
+    rows = run_with_restart(open_stream, lambda batch, _: batch.write.mode("overwrite").parquet(out_path), checkpoint)
+    like = open_stream(None)
+    return read_result(like.sparkSession, out_path, like), rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -186,6 +187,16 @@ def read_batches(spark: SparkSession, out_path: str, schema: T.StructType) -> Da
     return spark.read.parquet(out_path)
 
 
+def latest_values(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """The last values stored for each key of an update-mode stream.
+
+    Such a stream stores only the keys that a micro-batch changed; ``batches`` is
+    what ``read_batches`` returns.
+    """
+    values = [name for name in batches.columns if name not in (*keys, "batch")]
+    return batches.groupBy(*keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
+
+
 def disk_state_session(spark: SparkSession) -> SparkSession:
     """A session for streams that remember many keys: same cluster, its own SQL settings.
 

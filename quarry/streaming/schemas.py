@@ -24,3 +24,8 @@ PACKET_VALIDITY = T.StructType([
     T.StructField("bad_time", T.LongType()),
     T.StructField("valid", T.LongType()),
 ])
+
+WORD_COUNT = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("count", T.LongType()),
+])

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["corpus_lines", "wiki_pages", "wiki_xml", "flow_records", "flow_packets"]
+TABLES = ["corpus_lines", "wiki_pages", "wiki_xml", "wiki_stored_pages", "flow_records", "flow_packets"]
 
 
 def data_root() -> str:

@@ -190,3 +190,47 @@ def test_reconciliation_matches_sets_of_contents(spark, data_dir):
     got = {r[0]: list(r[1:]) for r in P.dump_table_reconciliation(spark, data_dir).collect()}
     assert got == want
     assert all(sum(v[i] for v in got.values()) for i in (0, 1, 2, 3)) or data_dir.endswith("odd")
+
+
+def test_only_white_space_and_comments_may_follow_the_element(spark):
+    # Made-up values that hold more than one element, or less.
+    page = "<page><id>1</id><title> a &lt;b </title></page>"
+    good = [page, f" {page}\n<!-- end -->\n", f"<?xml version='1.0'?>{page}"]
+    bad = [f"{page} junk", page * 2, f"junk{page}", f"{page}<other/>", page[:-7], f"{page}</page>", "", None]
+    parsed = parse_page_elements(spark.createDataFrame([(x,) for x in good + bad], "xml string")).collect()
+    assert [r.well_formed for r in parsed] == [True] * len(good) + [False] * len(bad)
+    assert all((r.page is not None) == r.well_formed for r in parsed) and parsed[0].page.title == " a <b "
+
+
+def _flat(pages):
+    """Flat revisions of {id: (title, revisions as brute_force lists them)}."""
+    return [(i, title, *r) for i, (title, revisions) in pages.items() for r in revisions]
+
+
+def test_refresh_from_one_dump_file(spark, data_dir, expected, tmp_path):
+    from quarry.sources.tables import read_published
+    from quarry.sources.xml import PAGE
+
+    pages = {}
+    for i, title, revisions in duck(data_dir).execute("SELECT id, title, revision FROM wiki_stored_pages").fetchall():
+        pages[i] = title, [(r["id"], _ts(r["timestamp"]), (r["contributor"] or {}).get("id"), (r["contributor"] or {}).get("username") or None,
+                            (r["contributor"] or {}).get("ip") or None, r["minor"] is not None, r["text"] or None) for r in revisions]
+    elements, flat, bad = expected
+    by_seq = {}
+    for seq, page_id, title, *revision in flat:
+        by_seq.setdefault(seq, (page_id, title, []))[2].append(tuple(revision))
+    for _, (page_id, title, revisions) in sorted(by_seq.items()):
+        pages[page_id] = title, revisions
+    path = tmp_path / "dump.xml"
+    path.write_text("<mediawiki>\n" + "\n".join(x for seq, x in sorted(elements) if seq not in bad) + "\n</mediawiki>\n", encoding="utf-8")
+    table = str(tmp_path / "pages")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(path.stat().st_size // 8))
+    try:
+        stored = spark.read.schema(PAGE).parquet(f"{data_dir}/wiki_stored_pages.parquet")
+        assert_same_rows(rows(P.refresh_pages_from_dump_file(stored, str(path), table)), _flat(pages))
+        again = P.refresh_pages_from_dump_file(read_published(spark, table), str(path), table)
+        assert_same_rows(rows(again), _flat(pages))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(p.name for p in (tmp_path / "pages").iterdir() if not p.name.startswith(".")) == ["version-000000001", "version-000000002"]

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows, sql_rows
+from conftest import assert_same_rows, duck, rows, sql_rows
 from quarry.operators import words as W
 from quarry.plans import words as P
 
@@ -171,3 +171,20 @@ def test_top_words_of_text_files_equal_the_table_form(spark, sf_dir, tmp_path):
     path = str(tmp_path / "text")
     P.corpus(spark, sf_dir).where("line IS NOT NULL").select("line").write.text(path)
     assert rows(P.top_words_in_files(spark, path)) == rows(P.top_words(spark, sf_dir))
+
+
+def test_distinctive_words_of_plain_files(spark, data_dir, tmp_path):
+    lines = duck(data_dir).execute("SELECT source_file, line FROM corpus_lines WHERE line IS NOT NULL").fetchall()
+    files = {}
+    for name, line in lines:
+        files.setdefault(name, []).append(line)
+    # A folder and a file whose names need escaping in a URL.
+    root = tmp_path / "texts 1+1%"
+    for name, own in files.items():
+        path = root / "é +b" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(x + "\n" for x in own).encode())
+    got = [(r[0].removeprefix("é +b/"), *r[1:]) for r in rows(P.distinctive_words_in_files(spark, str(root)))]
+    want = sql_rows(data_dir, P.DISTINCTIVE_WORDS_SQL)
+    assert len(got) == 10 * len(files) and sorted(r[:5] for r in got) == sorted(r[:5] for r in want)
+    assert {r[:2]: r[5] for r in got} == pytest.approx({r[:2]: r[5] for r in want})
