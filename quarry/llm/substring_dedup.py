@@ -9,6 +9,7 @@ finds the stretches worth looking up at all, which are few.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -154,48 +155,46 @@ def _indexed(docs: DataFrame, window: int, gram: int, blocks: int, stretches: bo
     return docs.mapInArrow(run, _ENTRIES)
 
 
-def _repeated(entries: DataFrame, blocks: int, earlier: bool) -> DataFrame:
-    """The repeated positions of each text, from what all tasks found and asked."""
-    def answer(parts: list[tuple]) -> pa.RecordBatch:
-        known, asked = ([np.concatenate([np.empty(0, kind), *[np.frombuffer(p[i], kind) for p in parts if p[0] is flag]])
-                         for i, kind in ((1, np.uint64), (2, np.int64), (3, np.uint64))] for flag in (True, False))
-        order, _, repeated = _compare(*asked, earlier)
-        ids, places = (np.r_[known[i], asked[i][order[repeated]]] for i in (1, 2))
-        order = np.lexsort((places, ids))
-        ids, places = ids[order], places[order]
-        tags, positions = places >> np.uint64(POSITION_BITS), places & np.uint64((1 << POSITION_BITS) - 1)
-        starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])][:len(ids)])
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(ids)], pa.int32()), pa.array(positions.astype(np.int32)))
-        return pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.array(tags[starts].astype(np.int64)), lists], names=["id", "tag", "starts"])
+def _by_first(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The rows of sorted batches, those with the same first value together."""
+    for _, rows in itertools.groupby((list(row) for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns])), lambda row: row[0]):
+        yield list(rows)
+
 
+def _repeated(entries: DataFrame, blocks: int, earlier: bool) -> DataFrame:
+    """The repeated places, from what all tasks found and asked, packed by parts of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
-        for batch in batches:
-            for block, *entry in zip(*[c.to_pylist() for c in batch.columns]):
-                if block != current and parts:
-                    yield answer(parts)
-                    parts = []
-                current = block
-                parts.append(entry)
-        if parts:
-            yield answer(parts)
+        for rows in _by_first(batches):
+            known, asked = ([np.concatenate([np.empty(0, kind), *[np.frombuffer(row[i], kind) for row in rows if row[1] is flag]])
+                             for i, kind in ((2, np.uint64), (3, np.int64), (4, np.uint64))] for flag in (True, False))
+            order, _, repeated = _compare(*asked, earlier)
+            ids, places = (np.r_[known[i], asked[i][order[repeated]]] for i in (1, 2))
+            part = ids % blocks
+            order = np.argsort(part, kind="stable")
+            split = [x for x in np.split(order, np.searchsorted(part[order], np.arange(1, blocks))) if len(x)]
+            yield pa.RecordBatch.from_arrays([pa.array([int(part[x[0]]) for x in split], pa.int32()),
+                                              *[pa.array([v[x].tobytes() for x in split], pa.binary()) for v in (ids, places)]], names=["part", "ids", "places"])
 
-    return entries.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(run, "id bigint, tag bigint, starts array<int>")
+    return entries.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(run, "part int, ids binary, places binary")
 
 
-def _stretches(repeated: DataFrame, before: int, after: int) -> DataFrame:
+def _stretches(repeated: DataFrame, blocks: int, before: int, after: int) -> DataFrame:
     """Each text's repeated positions, widened and merged: first word, end, first word, end..."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = []
-            for starts in batch.column(2):
-                at = np.sort(starts.values.to_numpy())
-                apart = np.flatnonzero(np.diff(at) > before + after)
-                merged.append(np.stack([np.maximum(at[np.r_[0, apart + 1]] - before, 0), at[np.r_[apart, len(at) - 1]] + after], 1).ravel())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(merged, pa.list_(pa.int32()))], names=["id", "tag", "stretches"])
-
-    grouped = repeated.groupBy("id", "tag").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return stored(grouped.mapInArrow(run, "id bigint, tag bigint, stretches array<int>"), "stretches")
+        for rows in _by_first(batches):
+            ids, places = (np.concatenate([np.frombuffer(row[i], kind) for row in rows]) for i, kind in ((1, np.int64), (2, np.uint64)))
+            order = np.lexsort((places, ids))
+            ids, tags, at = ids[order], places[order] >> np.uint64(POSITION_BITS), (places[order] & np.uint64((1 << POSITION_BITS) - 1)).astype(np.int64)
+            # Where a text begins, and where a stretch does.
+            text = np.r_[True, (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])]
+            start = np.flatnonzero(text | np.r_[True, np.diff(at) > before + after])
+            numbers = np.stack([np.maximum(at[start] - before, 0), at[np.r_[start[1:], len(at)] - 1] + after], 1).ravel()
+            text = np.flatnonzero(text)
+            lists = pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(start, np.r_[text, len(at)]), pa.int32()), pa.array(numbers, pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[text]), pa.array(tags[text].astype(np.int64)), lists], names=["id", "tag", "stretches"])
+
+    dealt = repeated.repartition(blocks, "part").sortWithinPartitions("part")
+    return stored(dealt.mapInArrow(run, "id bigint, tag bigint, stretches array<int>"), "stretches")
 
 
 def _joined(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
@@ -223,9 +222,9 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, id_col: str = "doc_
     texts = docs.select(column(id_col).cast("bigint").alias("id"), tag.alias("tag"), text.cast("binary").alias("text")).where("id IS NOT NULL")
     blocks = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
     # A window around an anchor begins up to ``words - gram`` words before it.
-    shared = _stretches(_repeated(_indexed(texts, words, gram, blocks, False), blocks, False), words - gram, words)
+    shared = _stretches(_repeated(_indexed(texts, words, gram, blocks, False), blocks, False), blocks, words - gram, words)
     looked_up = _joined(texts, shared, "inner").select("id", "tag", "text", "stretches")
-    factors = _stretches(_repeated(_indexed(looked_up, words, gram, blocks, True), blocks, True), 0, words)
+    factors = _stretches(_repeated(_indexed(looked_up, words, gram, blocks, True), blocks, True), blocks, 0, words)
 
     kept = other_columns(docs, text_col, "n_words", "n_removed")
     rows = docs.select(F.struct(*[column(name) for name in kept]).alias("row"), column(id_col).cast("bigint").alias("id"), tag.alias("tag"), text.alias("text"))
