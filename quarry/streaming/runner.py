@@ -208,6 +208,8 @@ def disk_state_session(spark: SparkSession) -> SparkSession:
     session.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     session.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+    # Without this, every state partition reserves megabytes of disk up front.
+    session.conf.set(f"{store}.rocksdb.allowFAllocate", "false")
     return session
 
 
