@@ -77,6 +77,10 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None,
     named = {("/" + "/".join("-" if x is None else "=" + str(x).replace("/", "//") for x in path)): float(w)
              for path, w in weights.items()}
     table = F.create_map(*[F.lit(x) for pair in named.items() for x in pair]) if named else None
+    # What is left out has no tokens to give, so relatives make up for it.
+    left_out = [path for path, weight in named.items() if weight <= 0]
+    for depth in range(1, len(levels) + 1) if left_out else ():
+        leaves = leaves.where(~_path(levels[:depth]).isin(left_out))
     tree = []
     for depth in range(1, len(levels) + 1):
         path = _path(levels[:depth])
@@ -85,7 +89,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None,
                  .withColumn("capacity", F.col("tokens") * float(max_epochs)))
         natural = F.pow(F.col("tokens").cast("double"), F.lit(float(flatten)))
         nodes = nodes.withColumn("weight", natural if table is None else F.coalesce(F.try_element_at(table, F.col("path")), natural))
-        tree.append(nodes.where("weight > 0"))
+        tree.append(nodes)
     above = None
     for depth, nodes in enumerate(tree, 1):
         if above is not None:
@@ -108,7 +112,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "sou
     weight among siblings; others weigh their own tokens to the power
     ``flatten`` (1 keeps the natural shares, 0 makes siblings equal), and a
     weight of 0 leaves a subtree out.  ``budget`` is in tokens, by default all
-    tokens there are.  No leaf repeats more than ``max_epochs`` times; if all
+    that those taking part have.  No leaf repeats more than ``max_epochs`` times; if all
     together can't reach the budget, everything comes that often.  Every leaf
     gives at least ``min_epochs`` passes: the budget rises until each one's share
     covers them, so that the others repeat and the weights still hold.
@@ -138,9 +142,11 @@ def mix_sources(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "sou
     ranged = (slim.join(plan.where("rest > 0"), "path").withColumn("place", place(F.col("_id")))
               .withColumn("range", F.shiftright("place", 63 - RANGE_BITS)))
     so_far = Window.partitionBy("path").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
-    last = (ranged.groupBy("path", "range").agg(F.sum("tokens").alias("n"))
+    # Stored, so that its size is known: a row for each leaf, by which documents
+    # outside the range drop out before the shuffle.
+    last = stored(ranged.groupBy("path", "range").agg(F.sum("tokens").alias("n"))
             .withColumn("upto", F.sum("n").over(so_far)).join(plan, "path")
-            .where("upto > rest AND upto - n <= rest").select("path", "range", (F.col("upto") - F.col("n")).alias("before")))
+            .where("upto > rest AND upto - n <= rest").select("path", "range", (F.col("upto") - F.col("n")).alias("before")), "leaf-ranges")
     within = Window.partitionBy("path").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     ends = (ranged.join(last, ["path", "range"]).withColumn("upto", F.col("before") + F.sum("tokens").over(within))
             .groupBy("path").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("place"),

@@ -29,9 +29,12 @@ WORD = r"[A-Za-z0-9+/_=-]{8,}"
 #: Where small letters, capitals and digits change; a capital may begin a word.
 CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
 
-#: Characters that the models know, and the weight, in samples, of how common each is.
+#: Characters that the models know.
 ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
-BACK_OFF = 8.0
+#: How far each model goes by how common a character is at all, rather than by
+#: what it follows; and how far that goes by chance alone.  Shares, unlike sample
+#: counts, weigh the same in a corpus of any size.
+RANDOM_SHARE, ORDINARY_SHARE, CHANCE_SHARE = 0.5, 0.02, 0.05
 
 _SPANS = "CAST(array() AS array<struct<start:int,rank:int,end:int,value:string>>)"
 
@@ -78,12 +81,15 @@ def markov_ratios(samples: DataFrame) -> DataFrame:
     steps = (samples.sparkSession.range(1).select(F.explode(letters).alias("here"))
              .select("here", F.explode(letters).alias("next")).join(counts, ["here", "next"], "left").fillna(0, ["r", "o"]))
 
-    def chance(n: str) -> Column:
+    def chance(n: str, share: float) -> Column:
         total = lambda *by: F.sum(n).over(Window.partitionBy(*by))
-        common = (total("next") + 0.5) / (total(F.lit(0)) + 0.5 * len(ALPHABET))
-        return (F.col(n) + BACK_OFF * common) / (total("here") + BACK_OFF)
+        part = lambda x, whole, otherwise: F.when(whole > 0, x / whole).otherwise(otherwise)
+        equal = F.lit(1 / len(ALPHABET))
+        common = (1 - CHANCE_SHARE) * part(total("next"), total(F.lit(0)), equal) + CHANCE_SHARE * equal
+        return (1 - share) * part(F.col(n), total("here"), common) + share * common
 
-    return steps.select("here", "next", (F.ln(chance("r")) - F.ln(chance("o"))).alias("ratio"))
+    ratio = F.ln(chance("r", RANDOM_SHARE)) - F.ln(chance("o", ORDINARY_SHARE))
+    return steps.select("here", "next", ratio.alias("ratio"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float = 12.0) -> DataFrame:

@@ -24,7 +24,7 @@ from quarry.llm.common import column, other_columns, small_batches, stored, text
 #: Text that one reference block indexes, in bytes.
 BLOCK_BYTES = 32_000_000
 #: Words that a task indexes by itself before it asks the reference blocks.
-LOCAL_WORDS = 2_000_000
+LOCAL_WORDS = 1_000_000
 #: Broadcast stretches up to this many numbers (about 64 MB); join by shuffling beyond.
 BROADCAST_NUMBERS = 8_000_000
 #: The bits of a place that hold the position in the text; those above tell texts under one id apart.
@@ -175,7 +175,7 @@ def _repeated(entries: DataFrame, blocks: int, earlier: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([int(part[x[0]]) for x in split], pa.int32()),
                                               *[pa.array([v[x].tobytes() for x in split], pa.binary()) for v in (ids, places)]], names=["part", "ids", "places"])
 
-    return entries.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(run, "part int, ids binary, places binary")
+    return entries.repartitionById(blocks, "block").sortWithinPartitions("block").mapInArrow(run, "part int, ids binary, places binary")
 
 
 def _stretches(repeated: DataFrame, blocks: int, before: int, after: int) -> DataFrame:
@@ -193,7 +193,7 @@ def _stretches(repeated: DataFrame, blocks: int, before: int, after: int) -> Dat
             lists = pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(start, np.r_[text, len(at)]), pa.int32()), pa.array(numbers, pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(ids[text]), pa.array(tags[text].astype(np.int64)), lists], names=["id", "tag", "stretches"])
 
-    dealt = repeated.repartition(blocks, "part").sortWithinPartitions("part")
+    dealt = repeated.repartitionById(blocks, "part").sortWithinPartitions("part")
     return stored(dealt.mapInArrow(run, "id bigint, tag bigint, stretches array<int>"), "stretches")
 
 

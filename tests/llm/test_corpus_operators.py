@@ -107,6 +107,11 @@ def test_mixture_meets_weights(spark, none):
     part = mixing.mix_sources(docs, weights={("big",): 1.0, ("small",): 1.0, ("big", "en", "s0"): 0.0}, budget=40_000)
     counts = Counter((r.domain, r.source) for r in part.collect())
     assert ("big", "s0") not in counts and sum(n for (d, _), n in counts.items() if d == "big") == pytest.approx(200, abs=8)
+    # What a source left out could have given goes to the other domain.
+    part = share(weights={("big",): 1.0, ("small",): 1.0, ("big", "en", "s0"): 0.0, ("big", "en", "s1"): 0.0}, budget=100_000, max_epochs=1)
+    assert part == pytest.approx({"big": 400, "small": 200}, abs=8)
+    part = share(weights={("big",): 4.0, ("small",): 1.0, ("big", "en", "s0"): 0.0, ("big", "en", "s1"): 0.0}, budget=60_000, max_epochs=1)
+    assert part == pytest.approx({"big": 400, "small": 200}, abs=8)
     assert len({r.doc_id for r in mixing.mix_sources(docs, flatten=0.0, min_epochs=1).collect()}) == 1000
     assert mixing.mix_sources(none.withColumn("domain", F.lit(None).cast("string"))).count() == 0
 
@@ -163,7 +168,14 @@ def test_random_strings_stay_found_in_a_large_corpus(spark):
                        f"token={noise[i % 10]}", random.bytes(20).hex()]) for i in range(50)]
     rows = (spark.createDataFrame([(t,) for t in texts], "text string").crossJoin(spark.range(200)).select("text")
             .union(spark.createDataFrame([(f"see {x} here",) for x in noise[10:]], "text string")).withColumn("doc_id", F.monotonically_increasing_id()))
-    assert secrets.find_secrets(rows).where("exists(spans, s -> s.kind = 'random')").count() >= 25
+    assert secrets.find_secrets(rows).where("exists(spans, s -> s.kind = 'random')").count() >= 45
+
+
+def test_markov_ratios_do_not_depend_on_corpus_size(spark):
+    samples = spark.createDataFrame([("aB3xQ9zR+", True), ("7fKp2mXw", True), ("session_manager", False), ("2024-01-15", False)], "value string, random boolean")
+    ratios = lambda df: {(r.here, r.next): r.ratio for r in secrets.markov_ratios(df).collect()}
+    many = samples.crossJoin(spark.range(1_000)).select("value", "random")
+    assert ratios(many) == pytest.approx(ratios(samples))
 
 
 def test_bpe_equals_the_library(docs, none):
