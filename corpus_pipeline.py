@@ -8,9 +8,10 @@ folder of the stored tables, and returns documents; the last returns tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import bpe, exact_dedup, mixing, near_dedup, quality
-from quarry.llm.common import stored
+from quarry.llm.common import column, stored
 from quarry.llm.queries import GOOD, source_domain
 from quarry.sources.tables import read_table
 
@@ -34,8 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once; other sources come again until the weights hold."""
-    mixed = mixing.mix_sources(docs.withColumn("domain", source_domain()), min_epochs=1)
-    return mixed.select(docs.columns)
+    # As one column, the documents' own columns can't clash with those of the mixture.
+    rows = docs.select(F.struct(*[column(name) for name in docs.columns]).alias("document"), "doc_id", "lang", "source",
+                       source_domain().alias("domain"), mixing.estimated_tokens().alias("tokens"))
+    return mixing.mix_sources(rows, min_epochs=1, tokens=F.col("tokens")).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
