@@ -142,8 +142,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "sou
     ranged = (slim.join(plan.where("rest > 0"), "path").withColumn("place", place(F.col("_id")))
               .withColumn("range", F.shiftright("place", 63 - RANGE_BITS)))
     so_far = Window.partitionBy("path").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
-    # Stored, so that its size is known: a row for each leaf, by which documents
-    # outside the range drop out before the shuffle.
+    # A row for each leaf: the range in which its budget runs out.
     last = stored(ranged.groupBy("path", "range").agg(F.sum("tokens").alias("n"))
             .withColumn("upto", F.sum("n").over(so_far)).join(plan, "path")
             .where("upto > rest AND upto - n <= rest").select("path", "range", (F.col("upto") - F.col("n")).alias("before")), "leaf-ranges")
