@@ -16,8 +16,9 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import column, text_or_empty
+from quarry.llm.common import column, stored, text_or_empty
 from quarry.session import hadoop_fs, make_dirs, work_path
 from quarry.sources.sinks import materialize
 
@@ -35,6 +36,8 @@ RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, pay
           "payload_digest string, payload binary")
 #: Neighbouring records are fetched in one read of at most about this many bytes.
 READ_BYTES = 4_000_000
+#: Compressed bytes that one task reads, about; fewer while cores would be idle.
+TASK_BYTES = 64_000_000
 
 
 def url_key(url: str | None) -> str:
@@ -130,6 +133,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 _CAPTURES = pa.schema([("url_key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("start", pa.int64()), ("size", pa.int64())])
 _BLOCKS = pa.schema([("first_key", pa.string()), ("last_key", pa.string()), ("file", pa.string()), ("start", pa.int64()), ("size", pa.int64()), ("captures", pa.int32())])
+_PLACES = pa.schema([("file", pa.string()), ("key", pa.string())])
 _RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                       ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
 
@@ -181,47 +185,68 @@ def _block_reader(root: str) -> Callable[[str, int, int], list[list]]:
     return read
 
 
-def indexed_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """All captures, read from the index blocks."""
+def find_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
+    """Captures of all ``urls``, each capture once, found by binary search.
+
+    A key is looked up among the index files, then in the directory of one file,
+    then in one block.  Only blocks that may hold a wanted key are read, each
+    while its neighbours in the sort order are looked up.  URLs without a
+    capture give no row; a null URL finds the pages that had none.
+    """
+    spark = urls.sparkSession
     read = _block_reader(_qualified(spark, folder))
+    directory = spark.read.schema(BLOCK).parquet(f"{folder}/directory")
+    # One row for each task that wrote the index.
+    files = sorted(map(tuple, directory.groupBy("file").agg(F.min("first_key"), F.max("last_key")).select(
+        "min(first_key)", "max(last_key)", "file").collect()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, start, size in zip(*[c.to_pylist() for c in batch.columns]):
-                yield _rows(read(name, start, size), _CAPTURES)
-
-    blocks = spark.read.schema(BLOCK).parquet(f"{folder}/directory").select("file", "start", "size")
-    return blocks.repartitionByRange("file", "start").mapInArrow(run, CAPTURE)
-
+            placed = [(file, key) for key in {url_key(url) for url in batch.column(0).to_pylist()} for _, _, file in _around(files, key)]
+            if placed:
+                yield _rows(placed, _PLACES)
 
-def find_captures(spark: SparkSession, folder: str, urls: Sequence[str | None]) -> DataFrame:
-    """Captures of a few ``urls``, by binary search in directory and blocks."""
-    read, keys = _block_reader(_qualified(spark, folder)), sorted({url_key(url) for url in urls})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, blocks, held, lines = None, [], None, []
         for batch in batches:
-            for first, last, name, start, size in zip(*[c.to_pylist() for c in batch.columns]):
-                wanted = keys[bisect.bisect_left(keys, first):bisect.bisect_right(keys, last)]
-                lines = read(name, start, size) if wanted else []
-                found = [tuple(x) for key in wanted for x in lines[bisect.bisect_left(lines, key, key=lambda x: x[0]):
-                                                                   bisect.bisect_right(lines, key, key=lambda x: x[0])]]
-                if found:
-                    yield _rows(found, _CAPTURES)
-
-    # Parquet's statistics of the sorted directory rule out most of it first.
-    span = (F.col("last_key") >= keys[0]) & (F.col("first_key") <= keys[-1]) if keys else F.lit(False)
-    return (spark.read.schema(BLOCK).parquet(f"{folder}/directory").where(span)
-            .select("first_key", "last_key", "file", "start", "size").mapInArrow(run, CAPTURE))
+            found = []
+            for file, key, *block in zip(*[c.to_pylist() for c in batch.columns]):
+                if file != current:
+                    current, blocks, held = file, [], None
+                if key is None:  # a file's directory comes before the keys to look up in it
+                    blocks.append(block)
+                    continue
+                for near in _around(blocks, key):
+                    if near is not held:
+                        held, lines = near, read(file, *near[2:])
+                    found += lines[bisect.bisect_left(lines, key, key=itemgetter(0)):bisect.bisect_right(lines, key, key=itemgetter(0))]
+            if found:
+                yield _rows(found, _CAPTURES)
+
+    wanted = urls.select(column(url_col).cast("string")).mapInArrow(place, "file string, key string").distinct()
+    return (wanted.unionByName(directory.select("file", "first_key", "last_key", "start", "size"), allowMissingColumns=True)
+            .repartitionByRange("file").sortWithinPartitions("file", "key", "first_key", "last_key")
+            .select("file", "key", "first_key", "last_key", "start", "size").mapInArrow(search, CAPTURE))
+
+
+def _around(spans: list, key: str) -> list:
+    """Of sorted (first key, last key, ...), those that may hold ``key``."""
+    return spans[bisect.bisect_left(spans, key, key=itemgetter(1)):bisect.bisect_right(spans, key, key=itemgetter(0))]
 
 
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """The records that ``captures`` point to.
 
     Captures are sorted by their place in the archives, so neighbours come with
-    one range read.
+    one range read.  The bytes they point to, not their own few, set the number
+    of tasks.
     """
-    root = _qualified(captures.sparkSession, folder)
-    placed = captures.select("archive", "start", "size").repartitionByRange("archive", "start").sortWithinPartitions("archive", "start")
+    spark = captures.sparkSession
+    root = _qualified(spark, folder)
+    captures = stored(captures.select("archive", "start", "size"), "wanted-captures")
+    size = captures.agg(F.sum("size")).first()[0] or 0
+    tasks = max(size // TASK_BYTES, min(size // READ_BYTES, spark.sparkContext.defaultParallelism)) + 1
+    placed = captures.repartitionByRange(tasks, "archive", "start").sortWithinPartitions("archive", "start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +272,7 @@ def _fetch(root: str, wanted: list[tuple[str, int, int]]) -> pa.RecordBatch:
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None, min_revisit_bytes: int = 0) -> DataFrame:
-    """Archive ``pages``, index them, and read every record back through the index.
+    """Archive ``pages``, index them, and look every page's URL up to read its records back.
 
     ``folder`` must be new and reachable from all executors; by default it lies
     in the shared work folder.  Returns page_id, url, record_type, refers_to,
@@ -256,4 +281,4 @@ def archive_pages(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     """
     folder = folder or work_path(pages.sparkSession, "warc")
     build_index(write_archives(pages, folder, min_revisit_bytes), folder)
-    return read_captures(indexed_captures(pages.sparkSession, folder), folder)
+    return read_captures(find_captures(pages, folder), folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import bpe, chat, exact_dedup, mixing, near_dedup, quality, secrets, sharding, topk, warc
+from quarry.llm import bpe, chat, exact_dedup, mixing, near_dedup, quality, queries, secrets, sharding, topk, warc
 from quarry.llm.components import connected_components
 from quarry.session import work_path
 
@@ -221,12 +222,39 @@ def test_warc_round_trip_and_lookup(spark):
     assert {i: r.refers_to for i, r in got.items()} == {3: None, 5: 3, 7: None, 8: 7, 9: None}
     assert all(got[i].payload_bytes == len((h or "").encode()) for i, _, h in pages)
     assert got[3].payload == "<p>é</p>".encode() and got[5].payload is None and got[9].payload == b"q\r\n\r\nr"
-    found = warc.find_captures(spark, folder, ["http://example.org/z", "http://nowhere.example/"])
+    found = warc.find_captures(spark.createDataFrame([("http://example.org/z",), ("http://nowhere.example/",)], "url string"), folder)
     assert [r.page_id for r in warc.read_captures(found, folder).collect()] == [3]
     assert gzip.decompress(gzip.compress(warc.warc_record(1, "u", b"x", None, "now"))).startswith(b"WARC/1.1\r\n")
     assert warc.archive_pages(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_capture_search_equals_a_scan(spark):
+    # Made-up captures: one URL fills several blocks and files, others share their borders.
+    urls = [f"http://h{i % 7}.example/{i % 90}" for i in range(900)] + ["http://hot.example/"] * 500 + [None] * 5
+    captures = [(warc.url_key(url), i, "a", i, 1) for i, url in enumerate(urls)]
+    folder = work_path(spark, "index-test")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        warc.build_index(spark.createDataFrame(captures, warc.CAPTURE), folder, block_captures=20)
+        assert spark.read.parquet(f"{folder}/directory").select("file").distinct().count() > 4
+        for wanted in (set(urls), {"http://hot.example/", "http://h3.example/3", "http://absent.example/"}, {None}, set()):
+            asked = spark.createDataFrame([(url,) for url in wanted] * 2, "url string")
+            assert sorted(r.page_id for r in warc.find_captures(asked, folder).collect()) == [i for i, url in enumerate(urls) if url in wanted]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_archived_pages_equal_brute_force(spark, sf_dir):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{sf_dir}/pages.parquet").collect()}
+    first = {}
+    for i in sorted(pages):
+        first.setdefault(pages[i], i)
+    want = {(i, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode(), "response" if first[html] == i else "revisit",
+             None if first[html] == i else first[html]) for i, html in pages.items()}
+    got = list(map(tuple, queries.archived_pages(spark, sf_dir).collect()))
+    assert len(got) == len(pages) and set(got) == want
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in random.normal(size=40)]) for i in range(300)]
