@@ -8,6 +8,7 @@ import hashlib
 import os
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -255,6 +256,45 @@ def test_archived_pages_equal_brute_force(spark, sf_dir):
     assert len(got) == len(pages) and set(got) == want
 
 
+def test_group_and_shard_jobs_equal_brute_force(spark, sf_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    lower = {i: text.encode().lower() for i, text in texts.items()}
+    equal = defaultdict(list)
+    for i, text in lower.items():
+        equal[text].append(i)
+    assert set(map(tuple, queries.exact_duplicate_groups(spark, sf_dir).collect())) == {
+        (i, max(equal[t]), len(equal[t]), i == max(equal[t]), hashlib.sha256(t).hexdigest()) for i, t in lower.items()}
+
+    sets, leader = {}, {i: i for i in texts}
+    for i, text in lower.items():
+        words = re.findall(rb"[^\x20\x09-\x0D]+", text)
+        sets[i] = set(zip(words, words[1:])) or ({tuple(words)} if words else set())
+
+    def top(i):
+        while leader[i] != i:
+            i = leader[i]
+        return i
+
+    order = sorted((i for i in sets if sets[i]), key=lambda i: len(sets[i]))
+    for at, i in enumerate(order):
+        for j in order[at + 1:]:
+            if 100 * len(sets[i]) < 80 * len(sets[j]):
+                break  # and all later sets are larger still
+            both = len(sets[i] & sets[j])
+            if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+                a, b = sorted((top(i), top(j)))
+                leader[b] = a
+    assert set(map(tuple, queries.near_duplicate_groups(spark, sf_dir).collect())) == {(i, len(sets[i]), top(i), top(i) == i) for i in texts}
+
+    shards = queries.document_shards(spark, sf_dir).collect()
+    assert {(r.doc_id, r.size, r.text_crc32) for r in shards} == {(i, len(t.encode()) + 16, zlib.crc32(t.encode())) for i, t in texts.items()}
+    slots = defaultdict(list)
+    for r in shards:
+        slots[r.shard].append(r.slot)
+    assert sorted(slots) == list(range(40)) and all(sorted(x) == list(range(len(x))) for x in slots.values())
+    assert len(shards) == len(texts) and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in random.normal(size=40)]) for i in range(300)]
