@@ -13,6 +13,7 @@ tenth of all flows) does not pile up in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -228,3 +229,70 @@ def octet_spikes(totals: DataFrame, history_minutes: int = 60, least_minutes: in
     return (judged.where(F.col("own") & (F.col("minutes") >= least_minutes)
                          & (F.col("octets").cast("double") > F.col("baseline_avg") + deviations * F.col("baseline_stddev")))
             .drop("minutes", "own"))
+
+
+BILLING_SECONDS = 300
+INTERVALS_PER_DAY = 86400 // BILLING_SECONDS
+
+
+def interface_billing_rates(records: DataFrame, percentile: int = 95) -> DataFrame:
+    """Daily percentile of each router interface's traffic rate, in bits per second.
+
+    Every record counts once, however often it was sent.  Its octets belong to the
+    five-minute interval in which the flow began; intervals without traffic count
+    as zero.  Columns: ``interface, day`` (UTC), ``in_bps``, ``out_bps`` and
+    ``billed_bps``, the greater of the two.
+    """
+    flows = (records.select("_c0", "_c3", "_c12", "_c13", "_c15").dropDuplicates(["_c0"])
+             .select(parse_digits("_c3", 15).alias("ms"), parse_digits("_c15", 18).cast("decimal(38,0)").alias("octets"),
+                     address("_c12").alias("input"), address("_c13").alias("output"))
+             .where(F.col("ms").isNotNull() & F.col("octets").isNotNull()))
+    zero = F.lit(0).cast("decimal(38,0)")
+    end = lambda name, into, out: F.struct(F.col(name).alias("interface"), into.alias("into"), out.alias("out"))
+    interval = F.floor(F.col("ms") / (1000 * BILLING_SECONDS))
+    traffic = (flows.select(interval.alias("interval"), F.explode(F.array(end("input", F.col("octets"), zero), end("output", zero, F.col("octets")))).alias("x"))
+               .select("interval", "x.*").where(F.col("interface").isNotNull())
+               .groupBy("interface", "interval").agg(F.sum("into").alias("into"), F.sum("out").alias("out")))
+    # The rank counted from the busiest interval; a day has at most 288 of them.
+    above = INTERVALS_PER_DAY - math.ceil(INTERVALS_PER_DAY * percentile / 100)
+
+    def rate(name: str) -> Column:
+        busiest = F.sort_array(F.collect_list(F.col(name).cast("double")), asc=False)
+        return F.coalesce(F.get(busiest, F.lit(above)), F.lit(0.0)) * 8 / BILLING_SECONDS
+
+    day = F.date_from_unix_date(F.floor(F.col("interval") / INTERVALS_PER_DAY).cast("int"))
+    return (traffic.groupBy("interface", day.alias("day")).agg(rate("into").alias("in_bps"), rate("out").alias("out_bps"))
+            .withColumn("billed_bps", F.greatest("in_bps", "out_bps")))
+
+
+def minute_contacts(flows: DataFrame) -> DataFrame:
+    """``src, dst, minute`` (epoch minutes): who contacted whom in which minute."""
+    minute = F.floor(F.unix_seconds("event_time") / 60).cast("bigint")
+    return addressed(flows).select("src", "dst", minute.alias("minute")).distinct()
+
+
+def scan_alerts(contacts: DataFrame, min_destinations: int = 20, minutes: int = 10) -> DataFrame:
+    """Sources that contact many different destinations within some minutes.
+
+    ``contacts`` is what ``minute_contacts`` returns, repeated rows allowed.  Windows
+    are ``minutes`` long and start every minute.  Columns: ``window_start,
+    window_end, src, destinations``.
+
+    A contact lies in the windows that start up to ``minutes - 1`` before it, less
+    those that an earlier contact of the same pair lies in already.  So each contact
+    only tells where its destination starts and stops counting, and running sums of
+    that, one row per source and minute, give exact counts of distinct destinations.
+    """
+    pair = Window.partitionBy("src", "dst").orderBy("minute")
+    begins = F.greatest(F.col("minute") - (minutes - 1), F.lag("minute").over(pair) + 1)
+    changes = (contacts.distinct().select("src", begins.alias("begins"), (F.col("minute") + 1).alias("ends"))
+               .select("src", F.explode(F.array(F.struct(F.col("begins").alias("start"), F.lit(1).alias("change")),
+                                                F.struct(F.col("ends").alias("start"), F.lit(-1).alias("change")))).alias("x"))
+               .groupBy("src", "x.start").agg(F.sum("x.change").alias("change")))
+    source = Window.partitionBy("src").orderBy("start")
+    # Nobody counts for longer than ``minutes`` without a change, so gaps stay short.
+    steady = (changes.select("src", "start", F.sum("change").over(source).alias("destinations"), F.lead("start").over(source).alias("next"))
+              .where(F.col("destinations") >= min_destinations))
+    return (steady.select("src", "destinations", F.explode(F.sequence("start", F.col("next") - 1)).alias("start"))
+            .select(F.timestamp_seconds(F.col("start") * 60).alias("window_start"),
+                    F.timestamp_seconds((F.col("start") + minutes) * 60).alias("window_end"), "src", "destinations"))

@@ -14,13 +14,13 @@ absorbs very active accounts (a bot can own a large share of all edits).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import count_occurrences
+from quarry.functions.text import count_occurrences, is_blank, lines_of
 from quarry.functions.times import parse_iso_utc, utc_month
 from quarry.sources.sinks import materialize
 
@@ -330,6 +330,19 @@ def editor_retention(revisions: DataFrame) -> DataFrame:
     return active.withColumn("cohort_size", F.max("active_editors").over(Window.partitionBy("cohort_month")))
 
 
+def _ordered_history(**content: Callable[[Column], Column]) -> Column:
+    """A page's revisions as an array in order of time, id and position.
+
+    Revisions without an id or a readable time are left out; ``content`` names
+    further fields and how to take them from a revision.
+    """
+    def entry(r: Column, position: Column) -> Column:
+        return F.struct(parse_iso_utc(r["timestamp"]).alias("revision_ts"), r["id"].alias("revision_id"), position.alias("position"),
+                        r["contributor"]["id"].alias("contributor_id"), *[take(r).alias(name) for name, take in content.items()])
+
+    return F.array_sort(F.filter(F.transform("revision", entry), lambda e: e["revision_ts"].isNotNull() & e["revision_id"].isNotNull()))
+
+
 def page_histories(pages: DataFrame) -> DataFrame:
     """``page_id, history``: each page's revisions in order of time, id and position.
 
@@ -337,12 +350,8 @@ def page_histories(pages: DataFrame) -> DataFrame:
     digest (null without any), so even a long history is small; copies of a page
     collapse into one.
     """
-    def entry(r: Column, position: Column) -> Column:
-        return F.struct(parse_iso_utc(r["timestamp"]).alias("revision_ts"), r["id"].alias("revision_id"), position.alias("position"),
-                        r["contributor"]["id"].alias("contributor_id"), F.sha2(F.nullif(r["text"], F.lit("")), 256).alias("digest"))
-
-    dated = F.filter(F.transform("revision", entry), lambda e: e["revision_ts"].isNotNull() & e["revision_id"].isNotNull())
-    return (pages.select(F.col("id").alias("page_id"), F.array_sort(dated).alias("history"))
+    history = _ordered_history(digest=lambda r: F.sha2(F.nullif(r["text"], F.lit("")), 256))
+    return (pages.select(F.col("id").alias("page_id"), history.alias("history"))
             .groupBy("page_id").agg(F.any_value("history").alias("history")))
 
 
@@ -362,6 +371,36 @@ def page_reverts(histories: DataFrame) -> DataFrame:
             .where(F.col("undone_revisions") > 0))
 
 
+def text_authorship(pages: DataFrame) -> DataFrame:
+    """Who first wrote the lines of each page's current text.
+
+    Every line that is not blank is credited to the page's first revision that
+    has exactly this line.  Columns: ``page_id, contributor_id`` (null for all
+    editors without an account together), ``lines`` and ``chars``.
+
+    A revision can be a line's first only if the revision before lacks the line.
+    Only such lines of the current text leave the page's row, so the shuffle
+    grows with the current texts and not with whole histories.  Copies of a page
+    fall together: they give the same lines at the same places.
+    """
+    history = pages.select(F.col("id").alias("page_id"), _ordered_history(text=lambda r: r["text"]).alias("history"))
+    lines = lambda text: F.coalesce(lines_of(text), F.array().cast("array<string>"))
+    newest = F.get("history", F.size("history") - 1)
+    current = history.select("page_id", "history", F.filter(lines(newest["text"]), lambda x: ~is_blank(x)).alias("current"))
+
+    def introduced(r: Column, at: Column) -> Column:
+        own = F.array_except(F.array_intersect(lines(r["text"]), F.col("current")), lines(F.get("history", at - 1)["text"]))
+        author = F.struct(at.alias("at"), r["contributor_id"].alias("contributor_id"))
+        return F.transform(own, lambda x: F.struct(x.alias("line"), author.alias("author"), F.lit(None).cast("int").alias("place")))
+
+    nobody = F.lit(None).cast("struct<at:int,contributor_id:bigint>")
+    places = F.transform("current", lambda x, at: F.struct(x.alias("line"), nobody.alias("author"), at.alias("place")))
+    found = current.select("page_id", F.explode(F.concat(F.flatten(F.transform("history", introduced)), places)).alias("x")).select("page_id", "x.*")
+    credited = found.groupBy("page_id", "line").agg(F.min("author").alias("author"), F.size(F.collect_set("place")).cast("bigint").alias("times"))
+    return (credited.groupBy("page_id", F.col("author.contributor_id").alias("contributor_id"))
+            .agg(F.sum("times").alias("lines"), F.sum(F.col("times") * F.length("line")).alias("chars")))
+
+
 SESSION_GAP_SECONDS = 3600
 
 

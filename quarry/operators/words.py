@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -218,3 +218,47 @@ __all__ = [
     "sorted_vocabulary", "tokenize", "top_long_words", "top_words", "top_words_per_file",
     "word_counts", "word_lookup",
 ]
+
+
+def letter_word_counts(lines: DataFrame, longer_than: int = 3) -> DataFrame:
+    """``word, count`` of the words made of ASCII letters alone, in lower case."""
+    words = tokenize(lines, "non_word").select(F.lower("word").alias("word"))
+    return (words.where(F.col("word").rlike(r"^[a-z]+\z") & (F.length("word") > longer_than))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+
+
+def spelling_suggestions(counts: DataFrame, ratio: int = 10) -> DataFrame:
+    """Probable misspellings, each with the far more frequent word one edit away.
+
+    ``counts`` holds ``word, count``.  An edit inserts, removes or replaces one
+    character or swaps two neighbours.  A suggestion occurs at least ``ratio``
+    (above 1) times as often; the most frequent one counts, then the
+    alphabetically first.  Columns: ``word, count, suggestion, suggestion_count``.
+
+    Words meet under keys that spell out one edit (``w?rd`` for a replaced letter),
+    so all words under a key are one edit apart and only its most frequent one
+    matters: no pairs are listed.  A key has few words, at most as many as letters
+    fit its gap.  The keys of a word take the square of its length.
+    """
+    word, size = F.col("word"), F.length("word")
+    before, after = (lambda i: F.substring(word, F.lit(1), i - 1)), (lambda i: F.substring(word, i, size))
+    key = lambda text, asks, offers: F.struct(text.alias("key"), F.lit(asks).alias("asks"), F.lit(offers).alias("offers"))
+    places, pairs = F.sequence(F.lit(1), size), F.slice(F.sequence(F.lit(1), size), F.lit(1), size - 1)
+    letter = lambda i: F.substring(word, i, F.lit(1))
+    keys = F.concat(
+        F.transform(places, lambda i: key(F.concat(before(i), F.lit("?"), after(i + 1)), True, True)),
+        F.transform(pairs, lambda i: key(F.concat(before(i), F.lit("<"), F.least(letter(i), letter(i + 1)),
+                                                  F.greatest(letter(i), letter(i + 1)), F.lit(">"), after(i + 2)), True, True)),
+        # A word asks for longer ones under "+" and offers itself to them under "-".
+        F.array(key(F.concat(F.lit("+"), word), True, False), key(F.concat(F.lit("-"), word), False, True)),
+        F.transform(places, lambda i: key(F.concat(F.lit("+"), before(i), after(i + 1)), False, True)),
+        F.transform(places, lambda i: key(F.concat(F.lit("-"), before(i), after(i + 1)), True, False)))
+    # Words too rare to be anyone's suggestion offer nothing.
+    meeting = (counts.where(size > 0).select("word", "count", F.explode(keys).alias("k")).select("word", "count", "k.*")
+               .where(F.col("asks") | (F.col("count") >= ratio)))
+    offer = F.when(F.col("offers") & (F.col("count") >= ratio), F.struct((-F.col("count")).alias("rank"), F.col("word").alias("word")))
+    best = F.min(offer).over(Window.partitionBy("key"))
+    return (meeting.select("word", "count", "asks", best.alias("best"))
+            .where(F.col("asks") & (F.col("count") * ratio <= -F.col("best.rank")))
+            .groupBy("word", "count").agg(F.min("best").alias("best"))
+            .select("word", "count", F.col("best.word").alias("suggestion"), (-F.col("best.rank")).alias("suggestion_count")))

@@ -95,6 +95,11 @@ def source_hour_octets(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.source_hour_octets(flows(spark, data_dir))
 
 
+def interface_billing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily 95th-percentile traffic rate of every router interface, as networks bill it."""
+    return FL.interface_billing_rates(records(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -230,3 +235,17 @@ SELECT t.export_minute, count(*)::BIGINT AS records,
        (count(*) FILTER (WHERE {_W1} + INTERVAL 60 SECOND <= m.wm))::DOUBLE / count(*) AS dropped_share
 FROM t JOIN m USING (export_minute) GROUP BY t.export_minute
 """
+
+INTERFACE_BILLING_RATES_SQL = """
+WITH record AS (SELECT DISTINCT _c0, trim(_c3, ' ') AS ms, trim(_c12, ' ') AS input, trim(_c13, ' ') AS output, trim(_c15, ' ') AS octets FROM flow_records),
+     flow AS (SELECT ms::BIGINT // 300000 AS slot, octets::BIGINT AS octets, input, output FROM record
+              WHERE regexp_full_match(ms, '[0-9]{1,15}') AND regexp_full_match(octets, '[0-9]{1,18}')),
+     side AS (SELECT input AS interface, slot, octets AS received, 0 AS sent FROM flow UNION ALL SELECT output, slot, 0, octets FROM flow),
+     active AS (SELECT DISTINCT interface, slot // 288 AS day FROM side WHERE interface <> ''),
+     slots AS (SELECT interface, day, day * 288 + i AS slot FROM active, range(288) AS r(i)),
+     rate AS (SELECT interface, day, slot, coalesce(sum(received), 0)::DOUBLE * 8 / 300 AS received, coalesce(sum(sent), 0)::DOUBLE * 8 / 300 AS sent
+              FROM slots LEFT JOIN side USING (interface, slot) GROUP BY ALL)
+SELECT interface, DATE '1970-01-01' + day::INTEGER AS day, list_sort(list(received))[274] AS in_bps, list_sort(list(sent))[274] AS out_bps,
+       greatest(in_bps, out_bps) AS billed_bps
+FROM rate GROUP BY interface, day
+"""

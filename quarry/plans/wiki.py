@@ -187,6 +187,13 @@ def page_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     return WK.page_reverts(WK.page_histories(stored))
 
 
+def text_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every stored page's current text, by the contributor who first wrote them."""
+    fields = ("id", "timestamp", "contributor.id", "text")
+    stored = spark.read.schema(page_schema(fields)).parquet(table_path(data_dir, "wiki_stored_pages"))
+    return WK.text_authorship(stored)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named after the tables.
 
@@ -325,13 +332,26 @@ SELECT cohort_month, date_diff('month', cohort_month, month)::BIGINT AS months_s
 FROM active JOIN begun USING (c) JOIN size USING (cohort_month) GROUP BY cohort_month, month
 """
 
-PAGE_REVERTS_SQL = f"""
+# The stored pages' revisions, numbered in order of time, id and position.
+_PLACED = f"""
 WITH page AS (SELECT id, any_value(revision) AS revision FROM wiki_stored_pages GROUP BY id),
      listed AS (SELECT id AS page_id, unnest(revision) AS r, generate_subscripts(revision, 1) AS position FROM page),
-     dated AS (SELECT page_id, r.id AS revision_id, {_TS} AS revision_ts, r.contributor.id AS contributor_id, nullif(r.text, '') AS text, position FROM listed),
+     dated AS (SELECT page_id, r.id AS revision_id, {_TS} AS revision_ts, r.contributor.id AS contributor_id, r.text AS text, position FROM listed),
      placed AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY revision_ts, revision_id, position) AS place
-                FROM dated WHERE revision_id IS NOT NULL AND revision_ts IS NOT NULL),
+                FROM dated WHERE revision_id IS NOT NULL AND revision_ts IS NOT NULL)
+"""
+
+PAGE_REVERTS_SQL = f"""{_PLACED},
      compared AS (SELECT *, lag(revision_id) OVER same_text AS restored_revision_id, (place - lag(place) OVER same_text) - 1 AS undone_revisions
-                  FROM placed WHERE text IS NOT NULL WINDOW same_text AS (PARTITION BY page_id, text ORDER BY place))
+                  FROM placed WHERE text <> '' WINDOW same_text AS (PARTITION BY page_id, text ORDER BY place))
 SELECT page_id, revision_id, revision_ts, contributor_id, restored_revision_id, undone_revisions FROM compared WHERE undone_revisions > 0
 """
+
+TEXT_AUTHORSHIP_SQL = f"""{_PLACED},
+     line AS (SELECT page_id, place, contributor_id, unnest(string_split(text, chr(10))) AS line FROM placed),
+     newest AS (SELECT page_id, max(place) AS place FROM placed GROUP BY page_id),
+     present AS (SELECT page_id, line FROM line JOIN newest USING (page_id, place) WHERE regexp_matches(line, '[^ \\t\\n\\x0B\\f\\r]')),
+     author AS (SELECT page_id, line, arg_min({{'id': contributor_id}}, place).id AS contributor_id FROM line GROUP BY page_id, line)
+SELECT page_id, contributor_id, count(*) AS lines, sum(length(line))::BIGINT AS chars
+FROM present JOIN author USING (page_id, line) GROUP BY page_id, contributor_id
+"""

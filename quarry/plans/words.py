@@ -165,6 +165,11 @@ def top_words_external_table(spark: SparkSession, text_dir: str, k: int = 100) -
         return materialize(W.top_words(counts, k), f"{work}/result")
 
 
+def spelling_suggestions(spark: SparkSession, data_dir: str, ratio: int = 10) -> DataFrame:
+    """Probable misspellings among words of four or more letters, whatever their case."""
+    return W.spelling_suggestions(W.letter_word_counts(corpus(spark, data_dir).select("line")), ratio)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the exact word jobs.
 
@@ -305,3 +310,12 @@ WITH counts AS (SELECT source_file, word, count(*) AS count
                 FROM scored WHERE files < (SELECT count(DISTINCT source_file) FROM counts))
 SELECT source_file, rank, word, count, files, score FROM ranked WHERE rank <= 10
 """
+
+SPELLING_SUGGESTIONS_SQL = f"""
+WITH counts AS (SELECT lower(word) AS word, count(*) AS count
+                FROM (SELECT unnest(regexp_split_to_array(line, {_NW})) AS word FROM corpus_lines WHERE line IS NOT NULL)
+                WHERE regexp_full_match(word, '[A-Za-z]{{4,}}') GROUP BY 1)
+SELECT a.word, a.count, arg_min(b.word, (-b.count, b.word)) AS suggestion, max(b.count) AS suggestion_count
+FROM counts a JOIN counts b ON b.count >= 10 * a.count AND abs(length(a.word) - length(b.word)) <= 1 AND damerau_levenshtein(a.word, b.word) = 1
+GROUP BY a.word, a.count
+"""

@@ -34,7 +34,7 @@ from quarry.sources.flows import (
     CSV_OPTIONS, FLOW_SCHEMA, read_flow_csv, read_flow_csv_stream,
 )
 from quarry.sources.tables import read_table, table_glob
-from quarry.streaming.schemas import MINUTE_OCTETS, OCTET_PARTS, PACKET_VALIDITY
+from quarry.streaming.schemas import MINUTE_CONTACTS, MINUTE_OCTETS, OCTET_PARTS, PACKET_VALIDITY
 from quarry.streaming.runner import (
     batch_sink, disk_state_session, land_files, read_batches, read_result, replay_minutes,
     STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart,
@@ -335,6 +335,24 @@ def octet_spikes(spark: SparkSession, data_dir: str, history_minutes: int = 60,
     return FL.octet_spikes(totals, history_minutes, least_minutes, deviations)
 
 
+def _contacts(batch: DataFrame) -> DataFrame:
+    return FL.minute_contacts(FL.typed_flows(batch))
+
+
+def scan_alerts(spark: SparkSession, data_dir: str, min_destinations: int = 20) -> DataFrame:
+    """Sources that contact at least ``min_destinations`` addresses within ten minutes.
+
+    Reads the flow records as a stream.  Each micro-batch stores who contacted whom
+    in which minute; the alerts are judged on all of that, so neither re-sent nor
+    late flows change a count.
+    """
+    work = work_path(spark, "scan_alerts")
+    records = spark.readStream.schema(FLOW_SCHEMA).parquet(table_glob(data_dir, "flow_records"))
+    run_keyed_batches(records, f"{work}/contacts", f"{work}/checkpoint", _contacts)
+    contacts = read_batches(spark, f"{work}/contacts", MINUTE_CONTACTS).select("src", "dst", "minute")
+    return FL.scan_alerts(contacts, min_destinations)
+
+
 # ---------------------------------------------------------------------------
 # Datagrams.
 
@@ -418,7 +436,7 @@ def packet_validity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "land_flow_files", "octet_spikes", "packet_validity_per_batch", "packet_window_avg_octets",
-    "per_batch_octet_stats", "repeated_pairs", "repeated_pairs_append", "restart_run",
+    "per_batch_octet_stats", "repeated_pairs", "repeated_pairs_append", "restart_run", "scan_alerts",
     "stream_console_preview", "window_avg_octets", "window_avg_octets_restart",
     "window_avg_octets_update", "window_flow_counts_append", "window_max_octets",
     "window_octet_stats",
@@ -466,6 +484,14 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, octets::DEC
 FROM judged WHERE minutes >= 10 AND octets > baseline_avg + 3 * baseline_stddev
 """
 
+SCAN_ALERTS_SQL = """
+WITH contact AS (
+       SELECT DISTINCT trim(_c3, ' ')::BIGINT // 60000 AS minute, trim(_c9, ' ') AS src, trim(_c10, ' ') AS dst FROM flow_records
+       WHERE regexp_full_match(trim(_c3, ' '), '[0-9]{1,15}') AND trim(_c9, ' ') <> '' AND trim(_c10, ' ') <> '')
+SELECT epoch_ms((minute - i) * 60000) AS window_start, epoch_ms((minute - i + 10) * 60000) AS window_end, src, count(DISTINCT dst) AS destinations
+FROM contact, range(10) AS r(i) GROUP BY 1, 2, src HAVING count(DISTINCT dst) >= 20
+"""
+
 # Landing changes no record: the folder reads back as the table itself.
 LAND_FLOW_FILES_SQL = "SELECT * FROM flow_records"
 

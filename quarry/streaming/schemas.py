@@ -16,6 +16,12 @@ MINUTE_OCTETS = T.StructType([
     T.StructField("octets", T.DecimalType(38, 0)),
 ])
 
+MINUTE_CONTACTS = T.StructType([
+    T.StructField("src", T.StringType()),
+    T.StructField("dst", T.StringType()),
+    T.StructField("minute", T.LongType()),
+])
+
 PACKET_VALIDITY = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
     T.StructField("packets", T.LongType()),
