@@ -36,36 +36,44 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
 #: counts, weigh the same in a corpus of any size.
 RANDOM_SHARE, ORDINARY_SHARE, CHANCE_SHARE = 0.5, 0.02, 0.05
 
-_SPANS = "CAST(array() AS array<struct<start:int,rank:int,end:int,value:string>>)"
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
-    """Non-overlapping matches from the left, with code point offsets.
-
-    What lies between the matches tells where they start.
-    """
+    """Non-overlapping matches from the left, each with the length of the gap before it."""
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    start = lambda acc, x: acc["at"] + F.length(x["gap"])
-    spans = F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.expr(_SPANS).alias("spans")),
-        lambda acc, x: F.when(x["match"].isNull(), acc).otherwise(F.struct(
-            (start(acc, x) + F.length(x["match"])).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(start(acc, x).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                                                    (start(acc, x) + F.length(x["match"])).alias("end"), x["match"].alias("value")))).alias("spans"))),
-        lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.expr(_SPANS))
+    matches = F.transform(found, lambda x, place: F.struct(
+        F.lit(KINDS.index(kind)).alias("rank"), place.alias("place"), F.length(x["gap"]).alias("gap"), x["match"].alias("value")))
+    # Behind the last match lies one more gap.
+    return F.when(text.rlike(pattern), F.filter(matches, lambda m: m["value"].isNotNull())).otherwise(F.array())
 
 
 def _secret_value(assignment: Column) -> Column:
     return F.regexp_extract(assignment, ASSIGN, 2)
 
 
+def _spans(scanned: DataFrame) -> DataFrame:
+    """``row, rank, start, end, value`` of all matches that count, in code points.
+
+    Short named values are left out, and so are strings that another span touches.
+    """
+    matches = scanned.select("row", F.explode("matches").alias("m")).select("row", "m.*").repartition("row")
+    so_far = lambda window: window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far(Window.partitionBy("row", "rank").orderBy("place"))).cast("int")
+    spans = (matches.select("row", "rank", "value", end.alias("end")).withColumn("start", F.col("end") - F.length("value"))
+             .where((F.col("rank") != 0) | (F.length(_secret_value(F.col("value"))) >= 12)))
+    # Of the spans that start before a string ends, does any end after it starts?
+    string = F.col("rank") == KINDS.index("random")
+    by_place = Window.partitionBy("row").orderBy(F.when(string, F.col("end")).otherwise(F.col("start")), F.desc("rank"))
+    reach = F.max(F.when(~string, F.col("end"))).over(so_far(by_place))
+    return (spans.withColumn("touched", string & F.coalesce(reach > F.col("start"), F.lit(False)))
+            .where("NOT touched").select("row", "rank", "start", "end", "value"))
+
+
 def _steps(strings: DataFrame, *keep: str) -> DataFrame:
     """One row for each pair of neighbouring characters of ``value``."""
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at")
-    return (strings.where(F.length("value") > 1).select(*keep, "value", at)
-            .select(*keep, F.substring("value", F.col("at"), F.lit(1)).alias("here"),
-                    F.substring("value", F.col("at") + 1, F.lit(1)).alias("next")))
+    letters, size = F.split("value", "", -1), F.length("value")
+    pairs = F.arrays_zip(F.slice(letters, F.lit(1), size - 1).alias("here"), F.slice(letters, F.lit(2), size).alias("next"))
+    return strings.where(size > 1).select(*keep, F.explode(pairs).alias("step")).select(*keep, "step.here", "step.next")
 
 
 def markov_ratios(samples: DataFrame) -> DataFrame:
@@ -110,14 +118,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row gives one row, repeated ids included.
     """
     text = F.col("text")
-    base = F.concat(F.filter(_matches(text, ASSIGN, "assign"), lambda s: F.length(_secret_value(s["value"])) >= 12),
-                    _matches(text, ACCESS, "access"), _matches(text, HEX, "hex"))
+    patterns = zip(KINDS, (ASSIGN, ACCESS, HEX, STRING))
     scanned = stored(
         docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-        .select(F.monotonically_increasing_id().alias("row"), "id", base.alias("base"), _matches(text, STRING, "random").alias("strings")), "scanned")
+        .select(F.monotonically_increasing_id().alias("row"), "id", F.concat(*[_matches(text, p, kind) for kind, p in patterns]).alias("matches")), "scanned")
+    spans = stored(_spans(scanned), "spans")
+    named = F.col("rank") < KINDS.index("random")
 
-    secrets = scanned.select(F.explode("base").alias("s")).select(
-        F.when(F.col("s.rank") == 0, _secret_value(F.col("s.value"))).otherwise(F.col("s.value")).alias("value"), F.lit(True).alias("random"))
+    secrets = spans.where(named).select(
+        F.when(F.col("rank") == 0, _secret_value(F.col("value"))).otherwise(F.col("value")).alias("value"), F.lit(True).alias("random"))
     unnamed = F.when(text.rlike(ASSIGN), F.regexp_replace(text, ASSIGN, " ")).otherwise(text)
     words = (docs.select(text_or_empty(text_col).alias("text"))
              .select(F.explode(F.regexp_extract_all(unnamed, F.lit(WORD), F.lit(0))).alias("value"))
@@ -125,15 +134,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .withColumn("random", F.lit(False)))
     ratios = stored(markov_ratios(secrets.unionByName(words)), "markov-ratios")
 
-    apart = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    strings = scanned.select("row", F.explode(apart).alias("s")).select("row", "s", F.col("s.value").alias("value"))
-    # At most a few thousand rows: the square of the alphabet.
-    likely = (_steps(strings, "row", "s").join(F.broadcast(ratios), ["here", "next"])
-              .groupBy("row", "s.start").agg(F.sum("ratio").alias("ratio"), F.first("s").alias("s")).where(F.col("ratio") >= least_ratio)
-              .groupBy("row").agg(F.collect_list("s").alias("more")))
-    any_secret = not secrets.isEmpty()
-    every = F.sort_array(F.concat("base", F.coalesce("more", F.expr(_SPANS)))) if any_secret else F.sort_array("base")
-    named = F.transform(every, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.element_at(
-        F.array(*map(F.lit, KINDS)), s["rank"] + 1).alias("kind"), s["value"].alias("value")))
-    found = scanned.join(likely, "row", "left") if any_secret else scanned
-    return found.select(F.col("id").alias(id_col), named.alias("spans"))
+    if secrets.isEmpty():
+        found = spans.where(named)
+    else:
+        # At most a few thousand rows: the square of the alphabet.
+        likely = (_steps(spans.where(~named), "row", "start").join(F.broadcast(ratios), ["here", "next"])
+                  .groupBy("row", "start").agg(F.sum("ratio").alias("ratio")))
+        # No named span starts where an untouched string does.
+        found = spans.join(likely, ["row", "start"], "left").where(named | (F.col("ratio") >= least_ratio))
+    kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("rank") + 1)
+    listed = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", kind.alias("kind"), "value"))).alias("spans"))
+    every = F.transform(F.coalesce("spans", F.array()), lambda s: F.struct(*[s[name].alias(name) for name in ("start", "end", "kind", "value")]))
+    return scanned.select("row", "id").join(listed, "row", "left").select(F.col("id").alias(id_col), every.alias("spans"))

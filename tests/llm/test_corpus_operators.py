@@ -140,6 +140,16 @@ def test_secrets_equal_the_patterns(spark, docs, none):
     assert secrets.find_secrets(docs).count() == len(TEXTS) and secrets.find_secrets(none).count() == 0
 
 
+def test_strings_that_touch_a_secret_are_left_out(spark):
+    # Made-up matches: (kind, gap before, value); a string touches the hex span in rows 1 and 2.
+    rows = [(1, [(3, 5, "x" * 20), (2, 20, "a" * 16)]), (2, [(2, 0, "a" * 16), (3, 15, "x" * 20)]), (3, [(2, 0, "a" * 16), (3, 16, "x" * 20), (2, 20, "b" * 16)]),
+            (4, [(0, 3, "token=short"), (3, 3, "x" * 20)])]
+    matches = [(row, [(rank, place, gap, value) for place, (rank, gap, value) in enumerate(found)]) for row, found in rows]
+    got = secrets._spans(spark.createDataFrame(matches, "row bigint, matches array<struct<rank:int,place:int,gap:int,value:string>>"))
+    assert sorted((r.row, r["rank"], r.start, r.end) for r in got.collect()) == [
+        (1, 2, 20, 36), (2, 2, 0, 16), (3, 2, 0, 16), (3, 2, 36, 52), (3, 3, 16, 36), (4, 3, 3, 23)]
+
+
 def test_markov_models_tell_random_strings(spark):
     random = np.random.default_rng(1)
     letters = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
