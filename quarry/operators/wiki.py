@@ -401,6 +401,62 @@ def text_authorship(pages: DataFrame) -> DataFrame:
             .agg(F.sum("times").alias("lines"), F.sum(F.col("times") * F.length("line")).alias("chars")))
 
 
+#: Groups of pages; the edits of each are judged by what all others taught.
+PAGE_GROUPS = 10
+
+
+def undone_edits(pages: DataFrame) -> DataFrame:
+    """Every dated revision, whether it was undone, and the signs it gave when made.
+
+    A revision was undone if a later one restored a text from before it.
+    ``signs`` tell of its editor, size, pace and text, compared with earlier
+    revisions of the page only.  Columns: ``page_id, revision_id, was_undone, signs``.
+    """
+    history = _ordered_history(digest=lambda r: F.sha2(F.nullif(r["text"], F.lit("")), 256), size=lambda r: F.coalesce(F.length(r["text"]), F.lit(0)),
+                               is_minor=lambda r: r["minor"].isNotNull())
+    revisions = (pages.select(F.col("id").alias("page_id"), history.alias("history")).groupBy("page_id").agg(F.any_value("history").alias("history"))
+                 .select("page_id", F.posexplode("history").alias("at", "r")).select("page_id", "at", "r.*"))
+    within = lambda *keys: Window.partitionBy("page_id", *keys).orderBy("at")
+    placed = revisions.withColumn("restored", F.when(F.col("digest").isNotNull(), F.lag("at").over(within("digest"))))
+    farthest = F.min("restored").over(within().rowsBetween(1, Window.unboundedFollowing))
+    editor = (F.when(F.col("contributor_id").isNull(), "anonymous")
+              .when(F.lag("at").over(within("contributor_id")).isNull(), "new to the page").otherwise("known to the page"))
+    growth = F.round(F.log2((F.col("size") + 1) / (F.lag("size").over(within()) + 1)))
+    pause = F.unix_seconds("revision_ts") - F.unix_seconds(F.lag("revision_ts").over(within()))
+    sign = lambda name, value: F.concat(F.lit(name + " "), F.coalesce(value.cast("string"), F.lit("none")))
+    signs = F.array(sign("editor", editor), sign("growth", F.greatest(F.lit(-4), F.least(F.lit(4), growth.cast("int")))),
+                    sign("pause", F.floor(F.log10(pause + 1))), sign("restores", F.col("restored").isNotNull()), sign("minor", F.col("is_minor")))
+    # The first revision has nothing to be compared with.
+    signs = F.when(F.col("at") == 0, F.array(F.lit("first"))).otherwise(signs)
+    return placed.select("page_id", "revision_id", F.coalesce(farthest < F.col("at"), F.lit(False)).alias("was_undone"), signs.alias("signs"))
+
+
+def edit_undo_risk(edits: DataFrame) -> DataFrame:
+    """How likely each edit is to be undone: ``page_id, revision_id, was_undone, risk``.
+
+    ``edits`` is what ``undone_edits`` returns; it is read twice.  A naive Bayes model
+    weighs each sign by how much more often undone edits show it than others.  Pages
+    fall into groups, and a page is judged by the edits of the other groups alone, so
+    nothing that happened to it later tells on it.  What is learnt are a few dozen
+    counts for each group.  Without edits to learn from, the risk is a half.
+    """
+    edits = edits.withColumn("group", F.pmod(F.xxhash64("page_id"), F.lit(PAGE_GROUPS)).cast("int"))
+    counts = (edits.select("group", "was_undone", F.explode(F.concat("signs", F.array(F.lit("any")))).alias("sign"))
+              .groupBy("group", "sign").agg(F.count_if("was_undone").alias("undone"), F.count_if(~F.col("was_undone")).alias("stayed")))
+    others = F.filter(F.sequence(F.lit(0), F.lit(PAGE_GROUPS - 1)), lambda g: g != F.col("group"))
+    taught = (counts.select("sign", "undone", "stayed", F.explode(others).alias("group"))
+              .groupBy("group", "sign").agg(F.sum("undone").alias("undone"), F.sum("stayed").alias("stayed")))
+    odds = F.ln((F.col("undone") + 1) / (F.col("stayed") + 1))
+    every = F.max(F.when(F.col("sign") == "any", odds)).over(Window.partitionBy("group"))
+    weights = (taught.select("group", "sign", F.when(F.col("sign") == "any", odds).otherwise(odds - every).alias("weight"))
+               .groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("sign", "weight"))).alias("weights")))
+    # One row for each group of pages.
+    judged = edits.join(F.broadcast(weights), "group", "left")
+    total = F.aggregate(F.concat("signs", F.array(F.lit("any"))), F.lit(0.0),
+                        lambda acc, sign: acc + F.coalesce(F.try_element_at("weights", sign), F.lit(0.0)))
+    return judged.select("page_id", "revision_id", "was_undone", (1 / (1 + F.exp(-total))).alias("risk"))
+
+
 SESSION_GAP_SECONDS = 3600
 
 

@@ -194,6 +194,13 @@ def text_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
     return WK.text_authorship(stored)
 
 
+def edit_undo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of being undone for every revision of the stored pages, learnt from those that were."""
+    fields = ("id", "timestamp", "contributor.id", "minor", "text")
+    stored = spark.read.schema(page_schema(fields)).parquet(table_path(data_dir, "wiki_stored_pages"))
+    return WK.edit_undo_risk(materialize(WK.undone_edits(stored), work_path(spark, "undone_edits")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named after the tables.
 
@@ -355,3 +362,9 @@ TEXT_AUTHORSHIP_SQL = f"""{_PLACED},
 SELECT page_id, contributor_id, count(*) AS lines, sum(length(line))::BIGINT AS chars
 FROM present JOIN author USING (page_id, line) GROUP BY page_id, contributor_id
 """
+
+UNDONE_EDITS_SQL = f"""{_PLACED},
+     restored AS (SELECT page_id, place, lag(place) OVER (PARTITION BY page_id, text ORDER BY place) AS source FROM placed WHERE text <> '')
+SELECT page_id, revision_id, EXISTS (SELECT 1 FROM restored r WHERE r.page_id = p.page_id AND r.source < p.place AND p.place < r.place) AS was_undone
+FROM placed p
+"""

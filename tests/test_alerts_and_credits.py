@@ -1,4 +1,4 @@
-"""Scan alerts, billing rates, line credits and spelling: reference SQL and made-up rows."""
+"""Scan alerts, billing rates, line credits, undone edits and spelling: reference SQL and made-up rows."""
 
 from __future__ import annotations
 
@@ -34,6 +34,34 @@ def test_line_credits_of_made_up_pages(spark):
     assert_same_rows(got, [(1, 1, 2, 2), (1, None, 2, 2), (1, 3, 1, 2), (3, None, 2, 3)])
 
 
+def _ranked_right(edits):
+    """Share of pairs of an undone edit and another in which the undone one has the higher risk."""
+    undone, others = ([r[3] for r in edits if r[2] is flag] for flag in (True, False))
+    return sum((a > b) + (a == b) / 2 for a in undone for b in others) / (len(undone) * len(others))
+
+
+def test_undone_edits_have_higher_risk(spark, data_dir):
+    got = rows(wiki.edit_undo_risk(spark, data_dir))
+    assert_same_rows([r[:3] for r in got], sql_rows(data_dir, wiki.UNDONE_EDITS_SQL))
+    assert all(0 <= r[3] <= 1 for r in got)
+    if sum(r[2] for r in got) >= 20:
+        assert _ranked_right(got) >= 0.8
+
+
+def test_risk_ignores_what_happens_later_to_a_page(spark):
+    def page(page_id, texts):
+        return page_id, "P", [(i, f"2020-01-01T00:00:{i:02d}Z", (i % 3 or None, None, None), None, text) for i, text in enumerate(texts)]
+
+    others = [page(i, ["a b", "", "a b", "a b c"]) for i in range(2, 30)]
+    risks = []
+    for later in ([], ["start", "x"]):
+        edits = WK.undone_edits(spark.createDataFrame([page(1, ["start", "more", "spam"] + later), *others], PAGE))
+        risks.append({r.revision_id: (r.was_undone, r.risk) for r in WK.edit_undo_risk(edits).where("page_id = 1").collect()})
+    before, after = risks
+    assert [before[i][1] for i in range(3)] == [after[i][1] for i in range(3)]
+    assert [before[i][0] for i in range(3)] == [False] * 3 and [after[i][0] for i in range(5)] == [False, True, True, False, False]
+
+
 def test_billing_leaves_out_the_busiest_intervals(spark):
     def flow(seq, interval, octets, **ends):
         values = {"_c0": str(seq), "_c3": f" {interval * 300_000 + 7} ", "_c15": str(octets), "_c12": ends.get("into"), "_c13": ends.get("out")}
