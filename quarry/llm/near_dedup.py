@@ -157,23 +157,57 @@ class _Links:
             self.pairs.append((x, y))
 
 
+def _rarest(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(element, set) for the rarest elements of each set, sorted by element.
+
+    Two sets with ``percent`` of their union in common share at least that part of
+    each, so they also share one of the elements listed here.
+    """
+    sizes = np.array([len(x) for x in sets])
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    elements = rank[place]
+    elements = elements[np.lexsort((elements, owners))]
+    within = np.arange(len(elements)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    listed = within <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
+    elements, owners = elements[listed], owners[listed]
+    order = np.argsort(elements, kind="stable")
+    return elements[order], owners[order]
+
+
+def _held(values: np.ndarray, owners: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The owners of every wanted value, from sorted ``values``."""
+    first, last = np.searchsorted(values, wanted, "left"), np.searchsorted(values, wanted, "right")
+    n = last - first
+    return owners[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+
 def confirmed_links(left: list[np.ndarray], left_ids: np.ndarray, right: list[np.ndarray], right_ids: np.ndarray,
                     percent: int) -> list[tuple[int, int]]:
     """Links between two lists of full shingle sets, without redundant ones.
 
-    Counts each set's common elements with all sets of the other list at once,
-    through an index from elements to the sets that hold them.
+    A set is compared only if it shares one of its rarest elements with a set of
+    the other list that it isn't connected with yet.  Then its common elements with
+    all of them are counted at once, through an index from elements to sets.
     """
     links = _Links(np.r_[left_ids, right_ids])
     sizes = np.array([len(x) for x in right])
     values, owners = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
-    for x, own in zip(left, left_ids.tolist()):
-        first, last = np.searchsorted(values, x, "left"), np.searchsorted(values, x, "right")
-        n = last - first
-        held = owners[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        both = np.bincount(held, minlength=len(right))
+    rare, holders = _rarest([*left, *right], percent)
+    from_right = holders >= len(left)
+    by_left = np.argsort(holders[~from_right], kind="stable")
+    rare_left = np.split(rare[~from_right][by_left], np.cumsum(np.bincount(holders[~from_right], minlength=len(left)))[:-1])
+    rare, holders = rare[from_right], holders[from_right] - len(left)
+    for x, own, wanted in zip(left, left_ids.tolist(), rare_left):
+        near = right_ids[np.unique(_held(rare, holders, wanted))].tolist()
+        top = links.top(own)
+        if all(links.top(other) == top for other in near):
+            continue
+        both = np.bincount(_held(values, owners, x), minlength=len(right))
         for j in np.flatnonzero(100 * both >= percent * (len(x) + sizes - both)).tolist():
             links.add(own, int(right_ids[j]))
     return links.pairs

@@ -127,6 +127,29 @@ def test_mixture_of_whole_sources_meets_weights(spark):
     assert all(abs(given[x] / len(mixed) - weight[x] / sum(weight.values())) < 0.005 for x in weight)
 
 
+def test_confirmed_links_connect_what_brute_force_connects():
+    # Made-up sets: a crowd that shares half its elements, with some near copies.
+    random = np.random.default_rng(5)
+    common, sets = np.arange(40, dtype=np.uint64), []
+    for i in range(120):
+        own = sets[random.integers(len(sets))].copy() if i % 3 == 2 else np.r_[common, random.integers(100, 10 ** 6, random.integers(1, 60), np.uint64)]
+        own[random.integers(0, len(own), 1 + i % 9)] = 10 ** 7 + i
+        sets.append(np.unique(own))
+    linked = lambda x, y: 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))
+
+    def components(pairs):
+        links = near_dedup._Links(np.arange(len(sets)))
+        for a, b in pairs:
+            links.add(a, b)
+        return [links.top(x) for x in range(len(sets))]
+
+    ids = np.arange(len(sets))
+    for left, right in ((ids, ids), (ids[:50], ids[50:])):
+        want = [(a, b) for a in left.tolist() for b in right.tolist() if a != b and linked(sets[a], sets[b])]
+        got = near_dedup.confirmed_links([sets[i] for i in left], left, [sets[i] for i in right], right, 80)
+        assert want and components(got) == components(want) and set(got) <= set(want)
+
+
 def test_secrets_equal_the_patterns(spark, docs, none):
     # Made-up credentials.
     texts = ["token=token: abcdefghijkl1234", "é PassWord : 'abcdefghijkl' AKIAABCDEFGHIJKLMN 0123456789abcdef0",
