@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with columnar branch-and-bound.
 
-Vectors lie in blocks, dimension by dimension.  For each query the scores of a
-block grow a few dimensions at a time; what the remaining dimensions can still
-add is at most the product of the two remaining norms.  Candidates that cannot
-reach the k-th best lower bound any more are dropped and the rest compacted.
+Vectors lie in blocks, dimension by dimension.  For a group of queries the scores
+of a block grow a few dimensions at a time; what the remaining dimensions can
+still add is at most the product of the two remaining norms.  Candidates that
+cannot reach the k-th best lower bound of any query are dropped and the rest
+compacted.
 """
 
 from __future__ import annotations
@@ -28,25 +29,43 @@ def quantised(vector: Column, scale: int = 256) -> Column:
     return F.when(~bad, F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("bigint")))
 
 
-def best_of_block(query: np.ndarray, own: int, block: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors of a block (dimensions x vectors).
+def _rest_norms(vectors: np.ndarray) -> np.ndarray:
+    """Norms of what each column (a vector) still holds after every round of dimensions."""
+    squares = np.square(vectors, dtype=np.float64)
+    ends = range(DIMENSION_BLOCK, len(vectors), DIMENSION_BLOCK)
+    return np.sqrt(np.array([squares[end:].sum(0) for end in ends]))
 
-    Exact: a vector is dropped only if its upper bound lies below k lower
-    bounds.  Ties go to the smaller id; ``own`` is left out.
+
+def _kth_largest(values: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest value of each row, as a column; minus infinity where a row is shorter."""
+    at = values.shape[1] - k
+    return np.partition(values, at, axis=1)[:, at:at + 1] if at >= 0 else np.full((len(values), 1), -np.inf)
+
+
+def best_of_block(queries: np.ndarray, own: np.ndarray, block: np.ndarray, ids: np.ndarray,
+                  k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query, ids and scores of the k best vectors of a block (both dimensions x vectors).
+
+    Exact: a vector is dropped only if for every query its upper bound lies below
+    k lower bounds.  Ties go to the smaller id; the query's ``own`` id is left out.
     """
-    alive = np.flatnonzero(ids != own)
-    scores = np.zeros(len(alive), block.dtype)
-    rest_query = np.sqrt(np.cumsum(np.square(query[::-1], dtype=np.float64))[::-1])
-    for start in range(0, len(query), DIMENSION_BLOCK):
+    query_norms, norms = _rest_norms(queries), _rest_norms(block)
+    mine = own[:, None] == ids
+    scores = queries[:DIMENSION_BLOCK].T @ block[:DIMENSION_BLOCK]
+    for i, start in enumerate(range(DIMENSION_BLOCK, len(queries), DIMENSION_BLOCK)):
+        rest = np.outer(query_norms[i] * (1 + 1e-9), norms[i]) + 1
+        keep = (scores + rest >= _kth_largest(np.where(mine, -np.inf, scores - rest), k)).any(0)
+        if not keep.all():
+            ids, block, norms, mine, scores = ids[keep], block[:, keep], norms[:, keep], mine[:, keep], scores[:, keep]
         end = start + DIMENSION_BLOCK
-        scores = scores + query[start:end] @ block[start:end, alive]
-        if end < len(query) and len(alive) > k:
-            rest = np.sqrt(np.square(block[end:, alive], dtype=np.float64).sum(0)) * (rest_query[end] * (1 + 1e-9)) + 1
-            floor = np.partition(scores - rest, len(alive) - k)[len(alive) - k]
-            keep = scores + rest >= floor
-            alive, scores = alive[keep], scores[keep]
-    order = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive][order], scores[order]
+        scores = scores + queries[start:end].T @ block[start:end]
+    best = (scores >= _kth_largest(np.where(mine, -np.inf, scores), k)) & ~mine
+    found = []
+    for row, among in zip(scores, best):
+        at = np.flatnonzero(among)
+        at = at[np.lexsort((ids[at], -row[at]))[:k]]
+        found.append((ids[at], row[at]))
+    return found
 
 
 def _matrix(vectors: pa.Array, dims: int) -> np.ndarray:
@@ -84,7 +103,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
 
     asked = (packed(usable.where("asks"), groups, 1, "query").drop("block")
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    pairs = packed(usable, blocks, 2, "block").join(asked, "block").drop("block")
+    # Each block gets its own copy of the queries, which is far more than their size
+    # suggests: a broadcast would hold all copies at once.
+    pairs = packed(usable, blocks, 2, "block").join(asked.hint("merge"), "block").drop("block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +117,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
                 if largest ** 2 * dims < 2 ** 52:  # then doubles hold every score exactly, and are faster
                     queries, block = queries.astype(np.float64), block.astype(np.float64)
                 query_ids, ids = row["query_ids"].to_numpy(), row["block_ids"].to_numpy()
-                found = [best_of_block(queries[:, j], q, block, ids, k) for j, q in enumerate(query_ids)]
+                found = best_of_block(queries, query_ids, block, ids, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
                      pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))], names=["query_id", "id", "score"])

@@ -340,6 +340,15 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_broadcasts_no_copies_of_the_queries(spark):
+    df = spark.range(400).selectExpr("id AS vec_id", "array(id / 400D, 1D - id / 400D) AS embedding")
+    best = topk.top_k(df, F.col("vec_id") % 50 == 0, block_rows=20)
+    # The join is chosen anew while the query runs, from sizes that don't count the copies.
+    best.write.format("noop").mode("overwrite").save()
+    assert len(best.collect()) == 40
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_on_held_out_labels(spark, sf_dir, docs, none):
     table = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
