@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.records import address
@@ -65,16 +65,30 @@ def window_col(size: str = MINUTE, slide: str | None = None, time_col: str = "ev
     return F.window(time_col, size, slide) if slide else F.window(time_col, size)
 
 
+#: Optional column of flows that arrive in order: windows ending by this time
+#: were closed when the flow arrived, so it no longer counts in them.
+CLOSED_UNTIL = "closed_until"
+
+
+def _by_window(flows: DataFrame, size: str, slide: str | None, *keys: str) -> GroupedData:
+    """Flows grouped by the windows they count in, and by ``keys``."""
+    window = window_col(size, slide)
+    if CLOSED_UNTIL not in flows.columns:
+        return flows.groupBy(window.alias("window"), *keys)
+    still_open = F.coalesce(F.col("window.end") > F.col(CLOSED_UNTIL), F.lit(True))
+    return flows.withColumn("window", window).where(still_open).groupBy("window", *keys)
+
+
 def window_flow_counts(flows: DataFrame, size: str = MINUTE, slide: str | None = None) -> DataFrame:
     """``window_start, window_end, flows`` per event-time window."""
-    agg = flows.groupBy(window_col(size, slide).alias("window")).agg(
+    agg = _by_window(flows, size, slide).agg(
         F.count(F.lit(1)).alias("flows"))
     return _flatten(agg, "flows")
 
 
 def window_avg_octets(flows: DataFrame, size: str = MINUTE, slide: str | None = None) -> DataFrame:
     """Mean of the readable octets per window (null when none are readable)."""
-    agg = flows.groupBy(window_col(size, slide).alias("window")).agg(
+    agg = _by_window(flows, size, slide).agg(
         mean_octets().alias("avg_octets"))
     return _flatten(agg, "avg_octets")
 
@@ -87,14 +101,14 @@ def window_max_octets(flows: DataFrame, size: str = MINUTE, slide: str | None =
     compares only readable values written without leading zeros.
     """
     value = F.col("octets").cast("string") if lexicographic else F.col("octets")
-    agg = flows.groupBy(window_col(size, slide).alias("window")).agg(
+    agg = _by_window(flows, size, slide).agg(
         F.max(value).alias("max_octets"))
     return _flatten(agg, "max_octets")
 
 
 def window_octet_stats(flows: DataFrame, size: str = MINUTE, slide: str | None = None) -> DataFrame:
     """Flows, mean and maximum octets per window in one aggregation."""
-    agg = flows.groupBy(window_col(size, slide).alias("window")).agg(
+    agg = _by_window(flows, size, slide).agg(
         F.count(F.lit(1)).alias("flows"),
         mean_octets().alias("avg_octets"),
         F.max("octets").alias("max_octets"))
@@ -115,8 +129,7 @@ def window_pair_counts(flows: DataFrame, size: str = TWO_MINUTES,
     """
     complete = F.when(F.col("event_time").isNotNull(),
                       F.col("src").isNotNull() & F.col("dst").isNotNull())
-    agg = (flows.where(complete)
-           .groupBy(window_col(size, slide).alias("window"), "src", "dst")
+    agg = (_by_window(flows.where(complete), size, slide, "src", "dst")
            .agg(F.count(F.lit(1)).alias("flows")))
     return _flatten(agg, "src", "dst", "flows")
 
@@ -166,6 +179,25 @@ def source_hour_octets(flows: DataFrame) -> DataFrame:
     return agg.select(F.col("window.start").alias("hour_start"), "src", "flows", "octets")
 
 
+def arrival_steps(flows: DataFrame, minute_col: str, delay: str, rows_per_step: int,
+                  least_steps: int) -> DataFrame:
+    """Cut the arrival minutes of flows into consecutive steps of about equal size.
+
+    One row per minute: ``minute_col``, its ``step`` (from 0) and ``closed_until``,
+    the watermark that the minutes before it leave: their greatest event time minus
+    ``delay``.  Steps hold whole minutes and at most about ``rows_per_step`` rows,
+    and there are ``least_steps`` or more where the minutes allow it.  The running
+    sums go over one row per minute.
+    """
+    before = Window.orderBy(minute_col).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_rows").over(Window.partitionBy())
+    steps = F.greatest(F.lit(least_steps), F.ceil(total / F.lit(rows_per_step)))
+    done = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    return (flows.groupBy(minute_col).agg(F.max("event_time").alias("_max"), F.count(F.lit(1)).alias("_rows"))
+            .select(minute_col, F.floor(done * steps / total).cast("bigint").alias("step"),
+                    (F.max("_max").over(before) - F.expr(f"INTERVAL {delay}")).alias(CLOSED_UNTIL)))
+
+
 def late_flow_share(records: DataFrame, delay_seconds: int = 600) -> DataFrame:
     """Per export minute, how many records a watermark would drop.
 

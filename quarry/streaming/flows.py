@@ -9,10 +9,10 @@ Output modes:
 
 - complete: the running aggregate over everything received; the final table
   equals the batch job over the same rows (late rows included).
-- update / append with a ten-minute watermark: rows are replayed one export
-  minute per micro-batch, in the order they were exported, so the watermark
-  drops late rows exactly as a live run would; state for windows behind the
-  watermark is released.
+- update / append with a ten-minute watermark: rows are replayed in the order
+  they were exported and judged by the watermark in force at their export
+  minute, so late rows are dropped exactly as in a live run of one micro-batch
+  a minute; state for windows behind the watermark is released.
 - per batch: no state between micro-batches; each stores its sums under its
   batch id, so retries do not duplicate, and reading adds them up.
 """
@@ -33,11 +33,12 @@ from quarry.session import make_dirs, work_path
 from quarry.sources.flows import (
     CSV_OPTIONS, FLOW_SCHEMA, read_flow_csv, read_flow_csv_stream,
 )
+from quarry.sources.sinks import materialize
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming.schemas import MINUTE_CONTACTS, MINUTE_OCTETS, OCTET_PARTS, PACKET_VALIDITY
 from quarry.streaming.runner import (
     batch_sink, disk_state_session, land_files, read_batches, read_result, replay_minutes,
-    STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart,
+    replay_session, run_complete, run_complete_with_restart,
     run_keyed_batches, run_streams, stage_by_minute,
 )
 
@@ -188,94 +189,66 @@ def stream_console_preview(spark: SparkSession, data_dir: str, num_rows: int = 5
 
 
 # ---------------------------------------------------------------------------
-# Watermarked update / append modes, replayed one export minute per batch.
-
-def quiet_minute_groups(flows: DataFrame, minute_col: str, size: str, slide: str | None,
-                        delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Map every arrival minute to the first minute of its replay batch.
-
-    Replaying minute by minute, the rows of minute i are judged against the
-    watermark W(i) left by the minutes before it.  Replaying minutes a..i as
-    one micro-batch judges them against W(a) <= W(i) instead, which changes
-    nothing unless some row of minute i has a window ending in (W(a), W(i)].
-    So a minute joins the running batch when its latest window end at or
-    before W(i) is also at or before W(a); otherwise it starts a new batch.
-    The result is exactly that of the minute-by-minute replay.
-
-    Works on one summary row per minute: the per-minute maxima, the running
-    watermark and the latest late window end come from Spark aggregations;
-    only the per-minute table (bounded by the length of the replayed period,
-    not by the data volume) reaches the driver.
-    """
-    spark = flows.sparkSession
-    per_minute = flows.groupBy(minute_col).agg(F.max("event_time").alias("_max"))
-    before = Window.orderBy(minute_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_minute.select(
-        minute_col, (F.max("_max").over(before) - F.expr(f"INTERVAL {delay}")).alias("_wm"))
-    ends = (flows.select(minute_col, FL.window_col(size, slide).end.alias("_end"))
-            .join(marks, minute_col)
-            .where(F.col("_end") <= F.col("_wm"))
-            .groupBy(minute_col).agg(F.max("_end").alias("_late")))
-    summary = marks.join(ends, minute_col, "left").orderBy(minute_col).collect()
-    groups = []
-    start = start_wm = None
-    for row in summary:
-        minute, wm, late = row[minute_col], row["_wm"], row["_late"]
-        quiet = late is None or (start_wm is not None and late <= start_wm)
-        if start is None or not quiet:
-            start, start_wm = minute, wm
-        groups.append((minute, start))
-    return spark.createDataFrame(groups, f"{minute_col} bigint, _batch bigint")
+# Watermarked update / append modes, replayed in the order of export.
+
+#: Steps that a replay takes at least, and the records of one at most.
+REPLAY_STEPS = 8
+REPLAY_STEP_RECORDS = 2_000_000
+#: Records of one replayed file at most; a task reads a file.
+REPLAY_FILE_RECORDS = 250_000
 
 
 def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output_mode: str,
-                          name: str = "flow_replay", size: str = FL.MINUTE,
-                          slide: str | None = None, merge_quiet_minutes: bool = True,
-                          rows_per_file: int = STAGED_ROWS_PER_FILE) -> DataFrame:
-    """Replay raw flow records one export minute per micro-batch through
+                          name: str = "flow_replay", merge_quiet_minutes: bool = True,
+                          rows_per_file: int = REPLAY_FILE_RECORDS) -> DataFrame:
+    """Replay raw flow records in the order of their export minutes through
     ``build`` (a function of the typed flow stream) under a ten-minute
-    watermark, in ``output_mode``.  Returns every batch's output rows with
+    watermark, in ``output_mode``.  Returns every micro-batch's output rows with
     their ``batch`` id.
 
-    Batch m holds the records whose export time (``_c1``) falls in minute m;
-    records without a readable export time belong to no batch.  ``size`` and
-    ``slide`` describe the windows ``build`` aggregates over; with
-    ``merge_quiet_minutes`` consecutive minutes that the watermark cannot
-    tell apart share one micro-batch (see ``quiet_minute_groups``), which
-    gives the same output with far fewer micro-batches.
+    A record counts in the windows that were still open when its export minute
+    (``_c1``) began; records without a readable export time belong to no minute.
+    With ``merge_quiet_minutes`` many minutes share one micro-batch, so the time taken
+    follows the number of records and not the length of the period.  Each flow then
+    brings along the watermark that the minutes before its own have left
+    (``closed_until``), and the windows of ``quarry.operators.flows`` go by it.  The
+    stream's own watermark is never ahead of that one: it drops nothing more, emits
+    windows and releases their state.  Without ``merge_quiet_minutes`` each minute is a
+    micro-batch and the stream's watermark alone decides; the result is the same.
     """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
+    session = replay_session(spark)
     minute = F.floor(F.unix_seconds(parse_export_time("_c1")) / 60).cast("bigint")
     timed = records.withColumn("_minute", minute).where(F.col("_minute").isNotNull())
-    if merge_quiet_minutes:
-        groups = quiet_minute_groups(FL.typed_flows(timed, keep=["_minute"]), "_minute",
-                                     size, slide)
-        timed = (timed.join(groups, "_minute").drop("_minute")
-                 .withColumnRenamed("_batch", "_minute"))
-    stage_by_minute(timed, "_minute", staging, fmt="csv", options=CSV_OPTIONS,
-                    rows_per_file=rows_per_file)
     make_dirs(spark, watched)
-    session = replay_session(spark)
-    stream = (FL.typed_flows(read_flow_csv_stream(session, watched, recursive=True, multi_line=True))
-              .withWatermark("event_time", WATERMARK_DELAY))
-    agg = build(stream)
+    arriving = read_flow_csv_stream(session, watched, recursive=True, multi_line=True)
+    if merge_quiet_minutes:
+        steps = materialize(FL.arrival_steps(FL.typed_flows(timed, keep=["_minute"]), "_minute", WATERMARK_DELAY,
+                                             REPLAY_STEP_RECORDS, REPLAY_STEPS), f"{work}/steps")
+        timed = timed.join(steps.select("_minute", "step"), "_minute").drop("_minute")
+        marks = session.read.schema(steps.schema).parquet(f"{work}/steps").drop("step")
+        flows = (FL.typed_flows(arriving.withColumn("_minute", minute), keep=["_minute"])
+                 .join(marks, "_minute").drop("_minute"))
+    else:
+        timed = timed.withColumnRenamed("_minute", "step")
+        flows = FL.typed_flows(arriving)
+    stage_by_minute(timed, "step", staging, fmt="csv", options=CSV_OPTIONS, rows_per_file=rows_per_file)
+    agg = build(flows.withWatermark("event_time", WATERMARK_DELAY))
     out = f"{work}/batches"
     query = (agg.writeStream.outputMode(output_mode).foreachBatch(batch_sink(out))
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(processingTime="0 seconds").start())
     try:
-        n = replay_minutes(spark, staging, "_minute", watched, query)
+        n = replay_minutes(spark, staging, "step", watched, query)
         log.info("%s: replayed %d micro-batches", name, n)
     finally:
         query.stop()
     return read_batches(spark, out, agg.schema)
 
 
-def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str,
-                  size: str = FL.MINUTE, slide: str | None = None):
-    return replay_flow_aggregate(spark, read_table(spark, data_dir, "flow_records"), build,
-                                 output_mode, name, size, slide)
+def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str) -> DataFrame:
+    return replay_flow_aggregate(spark, read_table(spark, data_dir, "flow_records"), build, output_mode, name)
 
 
 def final_update(batches: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -296,8 +269,7 @@ def repeated_pairs_append(spark: SparkSession, data_dir: str, min_count: int = 2
     """Directed pairs repeated in sliding two-minute windows, emitted once
     final under a ten-minute watermark."""
     batches = _replay_flows(spark, data_dir, "repeated_pairs_append",
-                            lambda s: FL.window_pair_counts(s), "append",
-                            FL.TWO_MINUTES, FL.MINUTE)
+                            FL.window_pair_counts, "append")
     return (batches.where(F.col("flows") >= min_count)
             .select("window_start", "window_end", "src", "dst"))
 

@@ -10,9 +10,9 @@
   rows under its own batch id, so a retried batch replaces rather than
   duplicates its output.
 - ``stage_by_minute`` and ``replay_minutes``: replay stored records through
-  a long-running query one arrival minute per micro-batch, the way they
-  arrived.  Each minute's folder is published into the watched folder with
-  one atomic rename and processed before the next minute is published.
+  a long-running query in the order of their arrival, one minute or one step
+  of several minutes per micro-batch.  Each folder is published into the
+  watched folder with one atomic rename and processed before the next one.
 
 All checkpoints and outputs live under the shared folder from
 ``spark.checkpoint.dir`` (see ``quarry.session``).

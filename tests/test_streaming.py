@@ -313,3 +313,18 @@ def test_flows_without_address_move_the_watermark(spark, tmp_path):
     rows = [_flow(1, 1, 1, "a", "b", "1"), _flow(2, 1, 1, "a", "b", "1"), _flow(3, 30, 30, "a", None, "1"), _flow(4, 31, 31, "a", None, "1")]
     _store_flows(spark, str(tmp_path), rows)
     assert len(S.repeated_pairs_append(spark, str(tmp_path)).collect()) == 2
+
+
+def _flows_with_late_ones(spark):
+    """Made up: each minute brings a flow of its own and, from minute 12 on, one that
+    is too late for its minute and for the first of its two-minute windows."""
+    return spark.createDataFrame([_flow(m, m, start, "a", "b", octets) for m in range(40)
+                                  for start, octets in ((m, "1"), (m - 12, "100")) if start >= 0], FLOW_SCHEMA)
+
+
+def test_replay_takes_few_batches_however_long_the_period(spark):
+    replayed = rows(S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_pair_counts, "append"))
+    first = datetime.datetime(2024, 1, 1)
+    assert (sorted((r[0], r[4]) for r in replayed)
+            == [(first + datetime.timedelta(minutes=m), 1 if m < 0 else 3) for m in range(-1, 28)])
+    assert max(r[5] for r in replayed) <= S.REPLAY_STEPS
