@@ -328,3 +328,9 @@ def test_replay_takes_few_batches_however_long_the_period(spark):
     assert (sorted((r[0], r[4]) for r in replayed)
             == [(first + datetime.timedelta(minutes=m), 1 if m < 0 else 3) for m in range(-1, 28)])
     assert max(r[5] for r in replayed) <= S.REPLAY_STEPS
+
+
+def test_replayed_averages_leave_late_flows_out(spark):
+    batches = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update")
+    assert [r[0] for r in rows(S.final_update(batches, "window_start", "avg_octets"))] == [1.0] * 40
+    assert batches.agg(F.max("batch")).first()[0] <= S.REPLAY_STEPS
