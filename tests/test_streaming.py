@@ -334,3 +334,9 @@ def test_replayed_averages_leave_late_flows_out(spark):
     batches = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update")
     assert [r[0] for r in rows(S.final_update(batches, "window_start", "avg_octets"))] == [1.0] * 40
     assert batches.agg(F.max("batch")).first()[0] <= S.REPLAY_STEPS
+
+
+def test_replayed_counts_leave_late_flows_out(spark):
+    counts = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_flow_counts, "append")
+    assert [r[0] for r in rows(counts.select("flows"))] == [1] * 29
+    assert counts.agg(F.max("batch")).first()[0] <= S.REPLAY_STEPS
