@@ -20,6 +20,7 @@ All checkpoints and outputs live under the shared folder from
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,6 +217,12 @@ def disk_state_session(spark: SparkSession) -> SparkSession:
 STAGED_ROWS_PER_FILE = 1_000_000
 
 
+def file_count(df: DataFrame, least: int, rows_per_file: int = STAGED_ROWS_PER_FILE) -> int:
+    """How many files to deal the rows of ``df`` over: ``least``, or more where
+    a file would hold over ``rows_per_file`` rows.  A task writes or reads a file."""
+    return max(least, math.ceil(df.count() / rows_per_file))
+
+
 def stage_by_minute(df: DataFrame, minute_col: str, staging: str, fmt: str = "parquet",
                     options: dict[str, str] | None = None,
                     rows_per_file: int = STAGED_ROWS_PER_FILE) -> None:

@@ -14,6 +14,7 @@ from quarry.operators import flows as FL
 from quarry.sources.flows import CSV_OPTIONS, read_flow_csv
 from quarry.streaming import flows as S
 from quarry.streaming import ingest
+from quarry.streaming.runner import file_count
 
 
 def _lines(records):
@@ -97,3 +98,8 @@ def test_spikes_across_gaps_and_days(spark):
            for r in FL.octet_spikes(totals).withColumn("at", F.unix_seconds("window_start")).collect()}
     assert got.keys() == want.keys() and len(got) >= 3
     assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_more_records_take_more_files(spark):
+    assert file_count(spark.range(1_000), 8) == 8
+    assert file_count(spark.range(1_000), 8, rows_per_file=60) == 17
