@@ -37,8 +37,8 @@ from quarry.sources.sinks import materialize
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming.schemas import MINUTE_CONTACTS, MINUTE_OCTETS, OCTET_PARTS, PACKET_VALIDITY
 from quarry.streaming.runner import (
-    batch_sink, disk_state_session, land_files, read_batches, read_result, replay_minutes,
-    replay_session, run_complete, run_complete_with_restart,
+    batch_sink, disk_state_session, file_count, land_files, read_batches, read_result, replay_minutes,
+    STAGED_ROWS_PER_FILE, replay_session, run_complete, run_complete_with_restart,
     run_keyed_batches, run_streams, stage_by_minute,
 )
 
@@ -71,10 +71,16 @@ def land_flow_files(spark: SparkSession, data_dir: str,
     return read_flow_csv(spark, f"{work}/landing", multi_line=True)
 
 
-def _landing(spark: SparkSession, data_dir: str, files: int | None = None) -> str:
-    """A fresh landing for each run: the stored table may have been rewritten."""
+def _landing(spark: SparkSession, data_dir: str, least_files: int | None = None,
+             max_records: int = STAGED_ROWS_PER_FILE) -> str:
+    """A fresh landing for each run: the stored table may have been rewritten.
+
+    Fields may hold line breaks, so one task reads a whole file: none holds over
+    ``max_records`` records.  With ``least_files`` there are that many or more.
+    """
     landing = work_path(spark, "landing")
-    land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint", files=files)
+    files = least_files and file_count(read_table(spark, data_dir, "flow_records"), least_files, max_records)
+    land_flow_records(spark, data_dir, f"{landing}/files", f"{landing}/checkpoint", max_records, files)
     return f"{landing}/files"
 
 
@@ -142,7 +148,7 @@ def window_octet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                     "flows", "avg_octets", "max_octets"))
 
 
-#: Files that a table is landed in for a run that stops between two of them.
+#: Files that a table is landed in at least for a run that stops between two of them.
 RESTART_FILES = 8
 
 
@@ -154,8 +160,8 @@ def window_avg_octets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_run(spark: SparkSession, data_dir: str, files: int = RESTART_FILES) -> tuple[DataFrame, int]:
-    """Run, stop after one of ``files`` files, restart for all others; returns
-    the result and the number of input rows the two runs processed together."""
+    """Run, stop after one of ``files`` or more files, restart for all
+    others; returns the result and the number of input rows the two runs processed together."""
     work = work_path(spark, "window_avg_octets_restart")
     landing = _landing(spark, data_dir, files)
     return run_complete_with_restart(

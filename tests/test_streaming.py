@@ -12,7 +12,7 @@ from conftest import assert_same_rows, rows, sql_rows
 from quarry.operators import flows as FL
 from quarry.plans import flows as PF
 from quarry.plans import words as PW
-from quarry.sources.flows import FLOW_SCHEMA
+from quarry.sources.flows import FLOW_SCHEMA, read_flow_csv
 from quarry.streaming import flows as S
 from quarry.streaming.runner import batch_sink, run_keyed_batches
 from quarry.streaming.words import word_counts_stream_run
@@ -340,3 +340,10 @@ def test_replayed_counts_leave_late_flows_out(spark):
     counts = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_flow_counts, "append")
     assert [r[0] for r in rows(counts.select("flows"))] == [1] * 29
     assert counts.agg(F.max("batch")).first()[0] <= S.REPLAY_STEPS
+
+
+def test_landed_files_stay_small(spark, sf_dir):
+    for least in (None, 8):
+        counts = [r["count"] for r in read_flow_csv(spark, S._landing(spark, sf_dir, least, max_records=600), multi_line=True)
+                  .groupBy(F.input_file_name()).count().collect()]
+        assert len(counts) > 8 and max(counts) <= 600 and sum(counts) == 10_099
