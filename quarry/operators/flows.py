@@ -26,6 +26,10 @@ MINUTE = "60 seconds"
 TWO_MINUTES = "120 seconds"
 
 
+#: The fields of raw records that ``typed_flows`` reads.
+TYPED_FIELDS = ["_c0", "_c3", "_c9", "_c10", "_c15"]
+
+
 def typed_flows(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """``record_seq, event_time, src, dst, octets`` for rows with a readable
     start time (``_c3``: 1 to 15 digits, epoch milliseconds)."""
@@ -183,18 +187,18 @@ def arrival_steps(flows: DataFrame, minute_col: str, delay: str, rows_per_step:
                   least_steps: int) -> DataFrame:
     """Cut the arrival minutes of flows into consecutive steps of about equal size.
 
-    One row per minute: ``minute_col``, its ``step`` (from 0) and ``closed_until``,
-    the watermark that the minutes before it leave: their greatest event time minus
-    ``delay``.  Steps hold whole minutes and at most about ``rows_per_step`` rows,
+    One row per minute: ``minute_col``, its ``step`` (from 0), its ``flows`` and
+    ``closed_until``, the watermark that the minutes before it leave: their greatest
+    event time minus ``delay``.  Steps hold whole minutes and at most about ``rows_per_step`` rows,
     and there are ``least_steps`` or more where the minutes allow it.  The running
     sums go over one row per minute.
     """
     before = Window.orderBy(minute_col).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.sum("_rows").over(Window.partitionBy())
+    total = F.sum("flows").over(Window.partitionBy())
     steps = F.greatest(F.lit(least_steps), F.ceil(total / F.lit(rows_per_step)))
-    done = F.coalesce(F.sum("_rows").over(before), F.lit(0))
-    return (flows.groupBy(minute_col).agg(F.max("event_time").alias("_max"), F.count(F.lit(1)).alias("_rows"))
-            .select(minute_col, F.floor(done * steps / total).cast("bigint").alias("step"),
+    done = F.coalesce(F.sum("flows").over(before), F.lit(0))
+    return (flows.groupBy(minute_col).agg(F.max("event_time").alias("_max"), F.count(F.lit(1)).alias("flows"))
+            .select(minute_col, F.floor(done * steps / total).cast("bigint").alias("step"), "flows",
                     (F.max("_max").over(before) - F.expr(f"INTERVAL {delay}")).alias(CLOSED_UNTIL)))
 
 

@@ -1,8 +1,8 @@
 """Streaming network-flow jobs.
 
-Flow exports arrive as CSV files in a watched folder.  Each job here first
-lands the stored ``flow_records`` (or ``flow_packets``) table into such a
-folder with an exactly-once streaming copy, then runs the streaming query
+Flow exports arrive as CSV files in a watched folder.  Most jobs here first
+land the stored ``flow_records`` (or ``flow_packets``) table into such a
+folder with an exactly-once streaming copy, then run the streaming query
 over it, so the same code serves live ingestion and backfills.
 
 Output modes:
@@ -221,32 +221,35 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     stream's own watermark is never ahead of that one: it drops nothing more, emits
     windows and releases their state.  Without ``merge_quiet_minutes`` each minute is a
     micro-batch and the stream's watermark alone decides; the result is the same.
+
+    Only the fields that typed flows are made of are staged, as Parquet files.
     """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
     session = replay_session(spark)
     minute = F.floor(F.unix_seconds(parse_export_time("_c1")) / 60).cast("bigint")
-    timed = records.withColumn("_minute", minute).where(F.col("_minute").isNotNull())
+    timed = (records.where(parse_epoch_millis("_c3").isNotNull())
+             .select(*FL.TYPED_FIELDS, minute.alias("_minute")).where(F.col("_minute").isNotNull()))
+    steps = FL.arrival_steps(FL.typed_flows(timed, keep=["_minute"]), "_minute", WATERMARK_DELAY,
+                             REPLAY_STEP_RECORDS, REPLAY_STEPS)
+    if not merge_quiet_minutes:
+        steps = steps.withColumn("step", F.col("_minute")).drop(FL.CLOSED_UNTIL)
+    # One small row per minute, stored: the records are read once more and shuffled once.
+    in_step = F.sum("flows").over(Window.partitionBy("step"))
+    steps = materialize(steps.withColumn("files", F.ceil(in_step / F.lit(rows_per_file))).drop("flows"), f"{work}/steps")
+    staged = timed.join(steps, "_minute").drop("_minute")
+    stage_by_minute(staged, "step", staging, files_col="files")
     make_dirs(spark, watched)
-    arriving = read_flow_csv_stream(session, watched, recursive=True, multi_line=True)
-    if merge_quiet_minutes:
-        steps = materialize(FL.arrival_steps(FL.typed_flows(timed, keep=["_minute"]), "_minute", WATERMARK_DELAY,
-                                             REPLAY_STEP_RECORDS, REPLAY_STEPS), f"{work}/steps")
-        timed = timed.join(steps.select("_minute", "step"), "_minute").drop("_minute")
-        marks = session.read.schema(steps.schema).parquet(f"{work}/steps").drop("step")
-        flows = (FL.typed_flows(arriving.withColumn("_minute", minute), keep=["_minute"])
-                 .join(marks, "_minute").drop("_minute"))
-    else:
-        timed = timed.withColumnRenamed("_minute", "step")
-        flows = FL.typed_flows(arriving)
-    stage_by_minute(timed, "step", staging, fmt="csv", options=CSV_OPTIONS, rows_per_file=rows_per_file)
+    arriving = staged.drop("step", "files")
+    stream = session.readStream.schema(arriving.schema).option("recursiveFileLookup", "true").parquet(watched)
+    flows = FL.typed_flows(stream, keep=[FL.CLOSED_UNTIL] if merge_quiet_minutes else [])
     agg = build(flows.withWatermark("event_time", WATERMARK_DELAY))
     out = f"{work}/batches"
     query = (agg.writeStream.outputMode(output_mode).foreachBatch(batch_sink(out))
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(processingTime="0 seconds").start())
     try:
-        n = replay_minutes(spark, staging, "step", watched, query)
+        n = replay_minutes(spark, staging, "step", watched, query, arriving)
         log.info("%s: replayed %d micro-batches", name, n)
     finally:
         query.stop()

@@ -225,20 +225,23 @@ def file_count(df: DataFrame, least: int, rows_per_file: int = STAGED_ROWS_PER_F
 
 def stage_by_minute(df: DataFrame, minute_col: str, staging: str, fmt: str = "parquet",
                     options: dict[str, str] | None = None,
-                    rows_per_file: int = STAGED_ROWS_PER_FILE) -> None:
+                    rows_per_file: int = STAGED_ROWS_PER_FILE, files_col: str | None = None) -> None:
     """Write ``df`` into one sub-folder per arrival minute (one job, parallel).
 
     ``minute_col`` holds the arrival minute as epoch minutes; it is dropped
     from the files and kept only in the folder name.  A minute is written by
     ``ceil(rows / rows_per_file)`` tasks, spread by a hash of the row, so one
     very busy minute is not written by a single task; the per-minute counts
-    are one row per minute.
+    are one row per minute.  Where ``files_col`` of ``df`` holds that number of
+    tasks already, the rows are not counted again; it is dropped as well.
     """
-    counts = df.groupBy(minute_col).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("bigint").alias("_buckets"))
-    salted = (df.join(counts, minute_col)
-              .withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.col("_buckets")))
-              .drop("_buckets"))
+    if files_col is None:
+        files_col = "_buckets"
+        counts = df.groupBy(minute_col).agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("bigint").alias(files_col))
+        df = df.join(counts, minute_col)
+    values = [name for name in df.columns if name != files_col]
+    salted = df.withColumn("_part", F.pmod(F.xxhash64(*values), F.col(files_col))).drop(files_col)
     (salted.repartition(minute_col, "_part").drop("_part")
      .write.mode("overwrite").format(fmt).options(**(options or {}))
      .partitionBy(minute_col).save(staging))
@@ -276,15 +279,16 @@ def replay_session(spark: SparkSession) -> SparkSession:
 
 
 def replay_minutes(spark: SparkSession, staging: str, minute_col: str, watched: str,
-                   query: StreamingQuery, minutes_per_step: int = 1) -> int:
+                   query: StreamingQuery, staged: DataFrame, minutes_per_step: int = 1) -> int:
     """Publish staged minutes into ``watched`` in time order and process them.
 
     Each minute folder appears with one atomic rename; after every
     ``minutes_per_step`` minutes the query processes what is available, so a
-    step is one micro-batch of whole minutes.  A final empty file triggers
+    step is one micro-batch of whole minutes.  A final file without rows triggers
     one more batch, so windows closed by the last watermark are emitted and
-    their state released.  The query must read ``watched`` with
-    ``recursiveFileLookup`` and be running.  Returns the number of minutes.
+    their state released.  The minutes are Parquet files with the columns of
+    ``staged``.  The query must read ``watched`` with ``recursiveFileLookup`` and
+    be running.  Returns the number of minutes.
     """
     make_dirs(spark, watched)
     minutes = staged_minutes(spark, staging, minute_col)
@@ -294,14 +298,8 @@ def replay_minutes(spark: SparkSession, staging: str, minute_col: str, watched:
             query.processAllAvailable()
             _raise_if_failed(query)
     flush = f"{staging}/flush"
-    make_dirs(spark, flush)
-    create_empty_file(spark, f"{flush}/part-flush")
+    staged.limit(0).write.parquet(flush)
     rename_path(spark, flush, f"{watched}/minute-999999999999")
     query.processAllAvailable()
     _raise_if_failed(query)
     return len(minutes)
-
-
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    fs, jpath = hadoop_fs(spark, path)
-    fs.create(jpath, False).close()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import os
 
 import pytest
@@ -330,6 +331,14 @@ def test_replay_takes_few_batches_however_long_the_period(spark):
     assert max(r[5] for r in replayed) <= S.REPLAY_STEPS
 
 
+def test_replay_stages_only_what_flows_are_made_of(spark):
+    S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update", "narrow_replay")
+    watched = glob.glob(spark.conf.get("spark.checkpoint.dir").removeprefix("file:") + "/quarry/narrow_replay-*/watched")
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(*watched)
+    assert staged.columns == [*FL.TYPED_FIELDS, FL.CLOSED_UNTIL]
+    assert staged.count() == 68
+
+
 def test_replayed_averages_leave_late_flows_out(spark):
     batches = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update")
     assert [r[0] for r in rows(S.final_update(batches, "window_start", "avg_octets"))] == [1.0] * 40
