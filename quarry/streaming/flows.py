@@ -226,7 +226,6 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
-    session = replay_session(spark)
     minute = F.floor(F.unix_seconds(parse_export_time("_c1")) / 60).cast("bigint")
     timed = (records.where(parse_epoch_millis("_c3").isNotNull())
              .select(*FL.TYPED_FIELDS, minute.alias("_minute")).where(F.col("_minute").isNotNull()))
@@ -235,9 +234,10 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     if not merge_quiet_minutes:
         steps = steps.withColumn("step", F.col("_minute")).drop(FL.CLOSED_UNTIL)
     # One small row per minute, stored: the records are read once more and shuffled once.
-    in_step = F.sum("flows").over(Window.partitionBy("step"))
-    steps = materialize(steps.withColumn("files", F.ceil(in_step / F.lit(rows_per_file))).drop("flows"), f"{work}/steps")
-    staged = timed.join(steps, "_minute").drop("_minute")
+    steps = materialize(steps.withColumn("flows", F.sum("flows").over(Window.partitionBy("step"))), f"{work}/steps")
+    session = replay_session(spark, steps.agg(F.max("flows")).first()[0] or 0)
+    files = F.ceil(F.col("flows") / F.lit(rows_per_file)).alias("files")
+    staged = timed.join(steps.select("*", files).drop("flows"), "_minute").drop("_minute")
     stage_by_minute(staged, "step", staging, files_col="files")
     make_dirs(spark, watched)
     arriving = staged.drop("step", "files")

@@ -215,6 +215,8 @@ def disk_state_session(spark: SparkSession) -> SparkSession:
 
 
 STAGED_ROWS_PER_FILE = 1_000_000
+#: Rows of one replayed step for each partition of the state.
+STATE_ROWS = 50_000
 
 
 def file_count(df: DataFrame, least: int, rows_per_file: int = STAGED_ROWS_PER_FILE) -> int:
@@ -254,7 +256,7 @@ def staged_minutes(spark: SparkSession, staging: str, minute_col: str) -> list[t
     return sorted((int(n[len(prefix):]), n) for n in names)
 
 
-def replay_session(spark: SparkSession) -> SparkSession:
+def replay_session(spark: SparkSession, step_rows: int) -> SparkSession:
     """A session for replay queries: same cluster, its own SQL settings.
 
     No-data micro-batches are switched off so every micro-batch is one
@@ -264,8 +266,10 @@ def replay_session(spark: SparkSession) -> SparkSession:
     watermark of the batch before).  Replay queries have one stateful
     operator.
 
-    Every micro-batch visits every state partition.  Where the application
-    names no number of shuffle partitions, the state gets one for each core.
+    Every micro-batch loads and commits every state partition, empty ones too.  So
+    the state gets only as many as the ``step_rows`` rows of the largest step need:
+    at most the application's number of shuffle partitions or, where it names none,
+    one for each core.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
@@ -274,7 +278,7 @@ def replay_session(spark: SparkSession) -> SparkSession:
     chosen = spark.conf.get(partitions)
     if chosen == "200" and not spark.sparkContext.getConf().contains(partitions):
         chosen = str(spark.sparkContext.defaultParallelism)
-    session.conf.set(partitions, chosen)
+    session.conf.set(partitions, str(max(1, min(int(chosen), math.ceil(step_rows / STATE_ROWS)))))
     return session
 
 

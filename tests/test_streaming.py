@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import glob
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quarry.plans import flows as PF
 from quarry.plans import words as PW
 from quarry.sources.flows import FLOW_SCHEMA, read_flow_csv
 from quarry.streaming import flows as S
-from quarry.streaming.runner import batch_sink, run_keyed_batches
+from quarry.streaming.runner import batch_sink, replay_session, run_keyed_batches
 from quarry.streaming.words import word_counts_stream_run
 
 
@@ -332,8 +333,9 @@ def test_replay_takes_few_batches_however_long_the_period(spark):
 
 
 def test_replay_stages_only_what_flows_are_made_of(spark):
-    S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update", "narrow_replay")
-    watched = glob.glob(spark.conf.get("spark.checkpoint.dir").removeprefix("file:") + "/quarry/narrow_replay-*/watched")
+    name = f"narrow_replay_{uuid.uuid4().hex}"
+    S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update", name)
+    watched = glob.glob(spark.conf.get("spark.checkpoint.dir").removeprefix("file:") + f"/quarry/{name}-*/watched")
     staged = spark.read.option("recursiveFileLookup", "true").parquet(*watched)
     assert staged.columns == [*FL.TYPED_FIELDS, FL.CLOSED_UNTIL]
     assert staged.count() == 68
@@ -345,6 +347,15 @@ def test_replayed_averages_leave_late_flows_out(spark):
     assert batches.agg(F.max("batch")).first()[0] <= S.REPLAY_STEPS
 
 
+def test_replay_keeps_small_state_in_few_partitions(spark):
+    name = f"small_state_{uuid.uuid4().hex}"
+    S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_flow_counts, "append", name)
+    state = glob.glob(spark.conf.get("spark.checkpoint.dir").removeprefix("file:") + f"/quarry/{name}-*/checkpoint/state/0/[0-9]*")
+    assert len(state) == 1
+    # Larger steps get more, up to the number that the application names.
+    assert [replay_session(spark, n).conf.get("spark.sql.shuffle.partitions") for n in (0, 120_000, 9_000_000)] == ["1", "3", "8"]
+
+
 def test_replayed_counts_leave_late_flows_out(spark):
     counts = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_flow_counts, "append")
     assert [r[0] for r in rows(counts.select("flows"))] == [1] * 29
