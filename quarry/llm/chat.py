@@ -10,8 +10,10 @@ larger than that goes on in the next sequence, which repeats the open path.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,26 +152,36 @@ def read_conversations(sequences: DataFrame, vocabulary: str | None = None) -> D
         codec = Codec(vocabulary)
         for batch in batches:
             for i in range(batch.num_rows):
-                yield from _read(codec, *[c[i].as_py() for c in batch.columns])
+                ids, turns, conversations = [c[i] for c in batch.columns]
+                yield from _read(codec, ids.values.to_numpy(), turns.as_py(), conversations.as_py())
 
     return sequences.select("token_ids", "turns", "conversations").mapInArrow(run, READ)
 
 
-def _read(codec: Codec, ids: list[int], turns: list[dict], conversations: list[dict], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def _read(codec: Codec, ids: np.ndarray, turns: list[dict], conversations: list[dict], rows: int = 256) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
                         ("loss_text", pa.string()), ("formatted_chars", pa.int64())])
+    # Conversations share turns: each token and each text to learn from is decoded once for all of them.
+    pieces = codec.pieces(ids.tolist())
+    data, ends = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+
+    def decoded(spans: list[tuple[int, int]]) -> str:
+        return b"".join(data[ends[a]:ends[b]] for a, b in spans).decode("utf-8", "replace")
+
+    learned = [t for t in turns if t["loss_end"] > t["loss_start"]]
+    starts = [t["start"] for t in learned]
+    losses = [unescape(decoded([(t["loss_start"], t["loss_end"])])) for t in learned]
     out = []
     for conversation in conversations:
-        spans, losses = [], []
+        spans = []
         if conversation["turn"] >= 0:
             last = turns[conversation["turn"]]
             spans = [(s["start"], s["end"]) for s in last["sees"]] + [(last["start"], last["end"])]
-            losses = [(t["loss_start"], t["loss_end"]) for t in turns
-                      if t["loss_end"] > t["loss_start"] and any(a <= t["start"] and t["end"] <= b for a, b in spans)]
-        text = codec.decode([x for a, b in spans for x in ids[a:b]])
+        text = decoded(spans)
+        loss_text = "".join(x for a, b in spans for x in losses[bisect_left(starts, a):bisect_left(starts, b)])
         out.append({"conv_id": conversation["conv_id"],
                     "turns": [{"role": unescape(r), "text": unescape(t)} for r, t in _TURN.findall(text)],
-                    "loss_text": "".join(unescape(codec.decode(ids[a:b])) for a, b in losses), "formatted_chars": len(text)})
+                    "loss_text": loss_text, "formatted_chars": len(text)})
         if len(out) == rows:
             yield pa.RecordBatch.from_pylist(out, schema)
             out = []

@@ -248,6 +248,29 @@ def test_chat_round_trip(spark, sf_dir):
     assert sum(len(s.conversations) for s in one) == 4 and all(len(s.token_ids) == len(s.position_ids) for s in one)
 
 
+def test_chat_reader_decodes_shared_turns_once():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, token):
+            Counted.looked_up += 1
+            return super().__getitem__(token)
+
+    # Made-up conversations: 50 answers to one long question, a repeated id, a null id and one without turns.
+    question = ("user", "one <two> \\three é " * 40)
+    given = [(i, [question, ("assistant", f"answer {i}"), ("user", ""), ("assistant", "日本" * i)]) for i in range(50)]
+    given += [(7, [question]), (None, [question, ("assistant", "")]), (8, [])]
+    codec = bpe.Codec(bpe.read_vocabulary())
+    packer = chat.TreePacker(codec, 1_000_000, 1_000)
+    assert not [x for i, turns in given for x in packer.add(i, turns)]
+    packed = chat._batch(packer.packed()).to_pylist()[0]
+    codec._bytes = Counted(codec._bytes)
+    read = [r for batch in chat._read(codec, np.array(packed["token_ids"], np.int32), packed["turns"], packed["conversations"]) for r in batch.to_pylist()]
+    assert [(r["conv_id"], [(t["role"], t["text"]) for t in r["turns"]]) for r in read] == given
+    assert [r["loss_text"] for r in read] == ["".join(text for role, text in turns if role == "assistant") for _, turns in given]
+    assert Counted.looked_up <= 2 * len(packed["token_ids"])
+
+
 def test_warc_round_trip_and_lookup(spark):
     # Made-up pages; two share a payload, and some have no URL, html or id.
     pages = [(5, "http://www.Example.org/a?b=1", "<p>é</p>"), (3, "https://example.org/z", "<p>é</p>"), (7, None, None), (8, "not a url [", ""), (9, "http://a.example.org:80/ x\r\ny", "q\r\n\r\nr")]
