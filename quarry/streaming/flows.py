@@ -206,7 +206,7 @@ REPLAY_FILE_RECORDS = 250_000
 
 def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output_mode: str,
                           name: str = "flow_replay", merge_quiet_minutes: bool = True,
-                          rows_per_file: int = REPLAY_FILE_RECORDS) -> DataFrame:
+                          rows_per_file: int = REPLAY_FILE_RECORDS, fields: list[str] = FL.TYPED_FIELDS) -> DataFrame:
     """Replay raw flow records in the order of their export minutes through
     ``build`` (a function of the typed flow stream) under a ten-minute
     watermark, in ``output_mode``.  Returns every micro-batch's output rows with
@@ -222,7 +222,9 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     windows and releases their state.  Without ``merge_quiet_minutes`` each minute is a
     micro-batch and the stream's watermark alone decides; the result is the same.
 
-    Only the fields that typed flows are made of are staged, as Parquet files.
+    Only ``fields`` are staged, as Parquet files: those that ``build`` makes use of,
+    ``_c3`` among them.  By default these are all that typed flows are made of;
+    what is made of others is null.
     """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
@@ -238,9 +240,11 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     session = replay_session(spark, steps.agg(F.max("flows")).first()[0] or 0)
     files = F.ceil(F.col("flows") / F.lit(rows_per_file)).alias("files")
     staged = timed.join(steps.select("*", files).drop("flows"), "_minute").drop("_minute")
-    stage_by_minute(staged, "step", staging, files_col="files")
-    make_dirs(spark, watched)
     arriving = staged.drop("step", "files")
+    unused = set(FL.TYPED_FIELDS) - set(fields)
+    # Record numbers spread the flows of one moment over the files, even where they aren't stored.
+    stage_by_minute(staged.drop(*unused - {"_c0"}), "step", staging, files_col="files", not_stored=unused & {"_c0"})
+    make_dirs(spark, watched)
     stream = session.readStream.schema(arriving.schema).option("recursiveFileLookup", "true").parquet(watched)
     flows = FL.typed_flows(stream, keep=[FL.CLOSED_UNTIL] if merge_quiet_minutes else [])
     agg = build(flows.withWatermark("event_time", WATERMARK_DELAY))
@@ -256,8 +260,9 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     return read_batches(spark, out, agg.schema)
 
 
-def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str) -> DataFrame:
-    return replay_flow_aggregate(spark, read_table(spark, data_dir, "flow_records"), build, output_mode, name)
+def _replay_flows(spark: SparkSession, data_dir: str, name: str, build, output_mode: str,
+                  fields: list[str]) -> DataFrame:
+    return replay_flow_aggregate(spark, read_table(spark, data_dir, "flow_records"), build, output_mode, name, fields=fields)
 
 
 def final_update(batches: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -270,7 +275,7 @@ def final_update(batches: DataFrame, key: str, *columns: str) -> DataFrame:
 def window_flow_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute flow counts emitted once final under a ten-minute watermark."""
     batches = _replay_flows(spark, data_dir, "window_flow_counts_append",
-                            FL.window_flow_counts, "append")
+                            FL.window_flow_counts, "append", ["_c3"])
     return batches.select("window_start", "window_end", "flows")
 
 
@@ -278,7 +283,7 @@ def repeated_pairs_append(spark: SparkSession, data_dir: str, min_count: int = 2
     """Directed pairs repeated in sliding two-minute windows, emitted once
     final under a ten-minute watermark."""
     batches = _replay_flows(spark, data_dir, "repeated_pairs_append",
-                            FL.window_pair_counts, "append")
+                            FL.window_pair_counts, "append", ["_c3", "_c9", "_c10"])
     return (batches.where(F.col("flows") >= min_count)
             .select("window_start", "window_end", "src", "dst"))
 
@@ -287,7 +292,7 @@ def window_avg_octets_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute mean octets as an update-mode stream with a ten-minute
     watermark; the last value emitted for each window."""
     batches = _replay_flows(spark, data_dir, "window_avg_octets_update",
-                            FL.window_avg_octets, "update")
+                            FL.window_avg_octets, "update", ["_c3", "_c15"])
     return final_update(batches, "window_start", "window_start", "window_end", "avg_octets")
 
 

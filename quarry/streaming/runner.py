@@ -21,7 +21,7 @@ All checkpoints and outputs live under the shared folder from
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,7 +227,8 @@ def file_count(df: DataFrame, least: int, rows_per_file: int = STAGED_ROWS_PER_F
 
 def stage_by_minute(df: DataFrame, minute_col: str, staging: str, fmt: str = "parquet",
                     options: dict[str, str] | None = None,
-                    rows_per_file: int = STAGED_ROWS_PER_FILE, files_col: str | None = None) -> None:
+                    rows_per_file: int = STAGED_ROWS_PER_FILE, files_col: str | None = None,
+                    not_stored: Iterable[str] = ()) -> None:
     """Write ``df`` into one sub-folder per arrival minute (one job, parallel).
 
     ``minute_col`` holds the arrival minute as epoch minutes; it is dropped
@@ -236,6 +237,7 @@ def stage_by_minute(df: DataFrame, minute_col: str, staging: str, fmt: str = "pa
     very busy minute is not written by a single task; the per-minute counts
     are one row per minute.  Where ``files_col`` of ``df`` holds that number of
     tasks already, the rows are not counted again; it is dropped as well.
+    ``not_stored`` names columns that only take part in the hash.
     """
     if files_col is None:
         files_col = "_buckets"
@@ -243,7 +245,7 @@ def stage_by_minute(df: DataFrame, minute_col: str, staging: str, fmt: str = "pa
             F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("bigint").alias(files_col))
         df = df.join(counts, minute_col)
     values = [name for name in df.columns if name != files_col]
-    salted = df.withColumn("_part", F.pmod(F.xxhash64(*values), F.col(files_col))).drop(files_col)
+    salted = df.withColumn("_part", F.pmod(F.xxhash64(*values), F.col(files_col))).drop(files_col, *not_stored)
     (salted.repartition(minute_col, "_part").drop("_part")
      .write.mode("overwrite").format(fmt).options(**(options or {}))
      .partitionBy(minute_col).save(staging))

@@ -341,6 +341,20 @@ def test_replay_stages_only_what_flows_are_made_of(spark):
     assert staged.count() == 68
 
 
+def test_replay_stages_only_the_fields_asked_for(spark):
+    # Made-up odd records: one sent twice, one without a number, and one without addresses and octets.
+    odd = [_flow(900, 3, 3, "a", "b", "7")] * 2 + [(None, *_flow(0, 4, 4, "a", "b", "x")[1:]), _flow(901, 5, 5, None, "", None)]
+    records = _flows_with_late_ones(spark).union(spark.createDataFrame(odd, FLOW_SCHEMA))
+    for build, fields in ((FL.window_flow_counts, ["_c3"]), (FL.window_pair_counts, ["_c3", "_c9", "_c10"]),
+                          (FL.window_avg_octets, ["_c3", "_c15"])):
+        name = f"fields_{uuid.uuid4().hex}"
+        some = rows(S.replay_flow_aggregate(spark, records, build, "append", name, fields=fields))
+        assert_same_rows(some, rows(S.replay_flow_aggregate(spark, records, build, "append")))
+        watched = glob.glob(spark.conf.get("spark.checkpoint.dir").removeprefix("file:") + f"/quarry/{name}-*/watched")
+        staged = spark.read.option("recursiveFileLookup", "true").parquet(*watched)
+        assert staged.columns == [*fields, FL.CLOSED_UNTIL]
+
+
 def test_replayed_averages_leave_late_flows_out(spark):
     batches = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update")
     assert [r[0] for r in rows(S.final_update(batches, "window_start", "avg_octets"))] == [1.0] * 40
