window_flow_counts_append: parse export times once per scan

Symptom: Most of the CPU time of a replay went into two passes over the raw records, before any flow was counted.
Evidence: Parsing the export time was the dearest expression of both passes, and each pass did it twice per record: once to drop unreadable times, once to get the minute.
Fix: Check each export time once and take its minute from the text, whose width is fixed. Minutes become numbers only in the table of one row per minute.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 317 -> 176 s, shuffle 0.46 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 945 -> 595 s, shuffle 2.76 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.20 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 537 MB; with hot keys, at 1 GB of input CPU 242 -> 183 s, shuffle 0.44 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -204,6 +204,16 @@ REPLAY_STEP_RECORDS = 2_000_000
 REPLAY_FILE_RECORDS = 250_000
 
 
+def _exported_records(records: DataFrame) -> DataFrame:
+    """Records with a readable start and export time, with the export ``_minute``.
+
+    Readable export times have a fixed width, so the text before the seconds tells
+    minutes apart and sorts them; the time is parsed once, to see that it exists.
+    """
+    return (records.where(parse_epoch_millis("_c3").isNotNull() & parse_export_time("_c1").isNotNull())
+            .select(*FL.TYPED_FIELDS, F.substring("_c1", 1, 16).alias("_minute")))
+
+
 def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output_mode: str,
                           name: str = "flow_replay", merge_quiet_minutes: bool = True,
                           rows_per_file: int = REPLAY_FILE_RECORDS, fields: list[str] = FL.TYPED_FIELDS) -> DataFrame:
@@ -228,13 +238,12 @@ def replay_flow_aggregate(spark: SparkSession, records: DataFrame, build, output
     """
     work = work_path(spark, name)
     staging, watched = f"{work}/staging", f"{work}/watched"
-    minute = F.floor(F.unix_seconds(parse_export_time("_c1")) / 60).cast("bigint")
-    timed = (records.where(parse_epoch_millis("_c3").isNotNull())
-             .select(*FL.TYPED_FIELDS, minute.alias("_minute")).where(F.col("_minute").isNotNull()))
+    timed = _exported_records(records)
     steps = FL.arrival_steps(FL.typed_flows(timed, keep=["_minute"]), "_minute", WATERMARK_DELAY,
                              REPLAY_STEP_RECORDS, REPLAY_STEPS)
     if not merge_quiet_minutes:
-        steps = steps.withColumn("step", F.col("_minute")).drop(FL.CLOSED_UNTIL)
+        start = parse_export_time(F.concat("_minute", F.lit(":00")))
+        steps = steps.withColumn("step", F.floor(F.unix_seconds(start) / 60).cast("bigint")).drop(FL.CLOSED_UNTIL)
     # One small row per minute, stored: the records are read once more and shuffled once.
     steps = materialize(steps.withColumn("flows", F.sum("flows").over(Window.partitionBy("step"))), f"{work}/steps")
     session = replay_session(spark, steps.agg(F.max("flows")).first()[0] or 0)

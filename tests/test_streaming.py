@@ -355,6 +355,21 @@ def test_replay_stages_only_the_fields_asked_for(spark):
         assert staged.columns == [*fields, FL.CLOSED_UNTIL]
 
 
+def test_replay_parses_export_times_once(spark):
+    # Made-up export times: two of one minute, and some that no clock or calendar shows.
+    times = ["2024-01-01 00:03:00", "2024-01-01 00:03:59", "2024-01-01 00:03:60", "2024-01-01 24:00:00", "2024-02-30 00:03:00",
+             "2024-01-01 00:03", " 2024-01-01 00:03:00", "", None]
+    flow = _flow(0, 0, 0, "a", "b", "1")
+    records = spark.createDataFrame([(str(i), time, *flow[2:]) for i, time in enumerate(times)], FLOW_SCHEMA)
+    exported = S._exported_records(records)
+    assert [r[0] for r in rows(exported.select("_minute"))] == ["2024-01-01 00:03"] * 2
+    for merged in (True, False):
+        updates = S.replay_flow_aggregate(spark, records, FL.window_flow_counts, "update", merge_quiet_minutes=merged)
+        assert [r[0] for r in rows(updates.select("flows"))] == [2]
+    minutes = exported.where("_minute IS NOT NULL").groupBy("_minute").count()
+    assert minutes._jdf.queryExecution().optimizedPlan().toString().count("yyyy-MM-dd HH:mm:ssX") == 1
+
+
 def test_replayed_averages_leave_late_flows_out(spark):
     batches = S.replay_flow_aggregate(spark, _flows_with_late_ones(spark), FL.window_avg_octets, "update")
     assert [r[0] for r in rows(S.final_update(batches, "window_start", "avg_octets"))] == [1.0] * 40
